@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import marts, metrics, staging
+from stridelake.operators import dashboard as D
+from stridelake.operators import gear as G
+from stridelake.operators import laps as L
+from stridelake.operators import load as LD
+from stridelake.operators import marts, metrics, quality, staging
 from stridelake.sources.tables import read_table
 
 
@@ -97,3 +101,205 @@ def hr_zone_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.hr_zone_distribution(_t(spark, base_dir, "run_activities"),
                                         _t(spark, base_dir, "gear_records"),
                                         _t(spark, base_dir, "sensor_samples"))
+
+
+def _fct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fct_activities(spark, base_dir)
+
+
+def _load(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return training_load(spark, base_dir, as_of)
+
+
+# ---- filters and overview --------------------------------------------------
+
+_R30 = D.PRESET_30_DAYS
+_R90 = D.PRESET_3_MONTHS
+_R7 = D.PRESET_7_DAYS
+
+
+def preset_date_range(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return D.preset_date_range(spark, as_of)
+
+
+def filter_activities(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                      sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.filter_activities(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def period_kpis(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.period_kpis(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def period_comparison(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                      sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.period_comparison(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def lifetime_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.lifetime_stats(_fct(spark, base_dir))
+
+
+def latest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.latest_activity(_fct(spark, base_dir))
+
+
+def latest_tsb(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return D.latest_tsb(_load(spark, base_dir, as_of))
+
+
+def home_summary(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return D.home_summary(_fct(spark, base_dir), _load(spark, base_dir, as_of))
+
+
+def daily_activity_summary(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                           sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.daily_activity_summary(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def activity_heatmap(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                     sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.activity_heatmap(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def calendar_grid(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                  sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.calendar_grid(D.activity_heatmap(_fct(spark, base_dir), start, end, sports, workouts))
+
+
+def workout_mix(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.workout_mix(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def workout_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.workout_types(_fct(spark, base_dir))
+
+
+def distance_trend_daily(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                         as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return D.distance_trend_daily(fct_daily_training_log(spark, base_dir, as_of), start, end)
+
+
+def distance_trend_weekly(spark: SparkSession, base_dir: str, start=_R90[0], end=_R90[1],
+                          as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return D.distance_trend_weekly(fct_weekly_summary(spark, base_dir, as_of), start, end)
+
+
+def pace_vs_heartrate(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                      sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.pace_vs_heartrate(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def weekly_pace_range(spark: SparkSession, base_dir: str, start=_R90[0], end=_R90[1],
+                      as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return D.weekly_pace_range(pace_trend(spark, base_dir, as_of), start, end)
+
+
+def daily_pace_lookup(spark: SparkSession, base_dir: str, start=_R7[0], end=_R7[1],
+                      as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return D.daily_pace_lookup(pace_trend(spark, base_dir, as_of), start, end)
+
+
+def zone_totals(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1]) -> DataFrame:
+    return D.zone_totals(hr_zone_distribution(spark, base_dir), start, end)
+
+
+def cadence_by_workout(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                       sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.cadence_by_workout(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+# ---- training load page ----------------------------------------------------
+
+def training_load_range(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1]) -> DataFrame:
+    return LD.training_load_range(_load(spark, base_dir), start, end)
+
+
+def ramp_rate(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1]) -> DataFrame:
+    return LD.ramp_rate(_load(spark, base_dir), start, end)
+
+
+def form_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LD.form_status(_load(spark, base_dir))
+
+
+def ramp_status(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1]) -> DataFrame:
+    return LD.ramp_status(_load(spark, base_dir), start, end)
+
+
+def ramp_risk_periods(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                      threshold: float = LD.RAMP_RISK_THRESHOLD) -> DataFrame:
+    return LD.ramp_risk_periods(_load(spark, base_dir), start, end, threshold)
+
+
+def form_snapshot(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1]) -> DataFrame:
+    return LD.form_snapshot(_load(spark, base_dir), start, end)
+
+
+def ramp_weekly_samples(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1]) -> DataFrame:
+    return LD.ramp_weekly_samples(_load(spark, base_dir), start, end)
+
+
+def load_extremes(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1]) -> DataFrame:
+    return LD.load_extremes(_load(spark, base_dir), start, end)
+
+
+# ---- gear ------------------------------------------------------------------
+
+def gear_wear(spark: SparkSession, base_dir: str, max_life_km: float = G.MAX_LIFE_KM) -> DataFrame:
+    return G.gear_wear(dim_gear(spark, base_dir), max_life_km)
+
+
+def gear_weekly_usage(spark: SparkSession, base_dir: str, start=_R90[0], end=_R90[1]) -> DataFrame:
+    return G.gear_weekly_usage(_fct(spark, base_dir), start, end)
+
+
+def gear_week_grid(spark: SparkSession, base_dir: str, start=_R90[0], end=_R90[1]) -> DataFrame:
+    return G.gear_week_grid(G.gear_weekly_usage(_fct(spark, base_dir), start, end))
+
+
+def gear_rotation(spark: SparkSession, base_dir: str, start=_R90[0], end=_R90[1]) -> DataFrame:
+    grid = G.gear_week_grid(G.gear_weekly_usage(_fct(spark, base_dir), start, end))
+    return G.gear_rotation(grid, gear_wear(spark, base_dir))
+
+
+# ---- explorer --------------------------------------------------------------
+
+def activity_list(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                  sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return L.activity_list(_fct(spark, base_dir), start, end, sports, workouts)
+
+
+def activity_splits(spark: SparkSession, base_dir: str, activity_ids=None) -> DataFrame:
+    return L.activity_splits(stg_splits(spark, base_dir), activity_ids)
+
+
+def lap_pacing(spark: SparkSession, base_dir: str, activity_ids=None) -> DataFrame:
+    return L.lap_pacing(L.activity_splits(stg_splits(spark, base_dir), activity_ids))
+
+
+# ---- quality ---------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _t(spark, base_dir, "run_activities")
+    return quality.check_not_null(spark, raw, staging.stg_activities(raw))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_unique(spark, _t(spark, base_dir, "run_activities"))
+
+
+def check_between(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _t(spark, base_dir, "run_activities")
+    return quality.check_between(spark, staging.stg_activities(raw))
+
+
+def negative_distance_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.negative_distance_rows(_fct(spark, base_dir))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _t(spark, base_dir, "run_activities")
+    return quality.quality_report(spark, raw, staging.stg_activities(raw))
