@@ -14,7 +14,10 @@ from stridelake.operators import gear as G
 from stridelake.operators import laps as L
 from stridelake.operators import load as LD
 from stridelake.operators import marts, metrics, quality, staging
-from stridelake.sources.tables import read_table
+from stridelake.plans import ingest
+from stridelake.session import new_run_folder
+from stridelake.sources import files, payloads
+from stridelake.sources.tables import read_raw, read_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -303,3 +306,128 @@ def negative_distance_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = _t(spark, base_dir, "run_activities")
     return quality.quality_report(spark, raw, staging.stg_activities(raw))
+
+
+# ---- landed documents --------------------------------------------------------
+
+def normalize_activity_payloads(spark: SparkSession, base_dir: str, after: int | None = None,
+                                before: int | None = None) -> DataFrame:
+    return payloads.normalize_activity_payloads(_t(spark, base_dir, "activity_payloads"), after, before)
+
+
+def stream_samples_from_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.stream_samples_from_payloads(_t(spark, base_dir, "stream_payloads"))
+
+
+def laps_from_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.laps_from_payloads(_t(spark, base_dir, "activity_payloads"))
+
+
+def normalize_gear_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.normalize_gear_payloads(_t(spark, base_dir, "gear_payloads"))
+
+
+def recent_activities(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    docs = payloads.normalize_activity_payloads(_t(spark, base_dir, "activity_payloads"))
+    return payloads.recent_activities(docs, n)
+
+
+def referenced_gear(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = payloads.normalize_activity_payloads(_t(spark, base_dir, "activity_payloads"))
+    gear = payloads.normalize_gear_payloads(_t(spark, base_dir, "gear_payloads"))
+    return payloads.referenced_gear(docs, gear)
+
+
+def rejected_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.rejected_inputs(_t(spark, base_dir, "activity_payloads"), _t(spark, base_dir, "stream_payloads"),
+                                  _t(spark, base_dir, "gear_payloads"), _t(spark, base_dir, "track_files"))
+
+
+def _written(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write a merged table to a fresh folder under the shared root and read it back."""
+    path = f"{new_run_folder(spark, job)}/{name}.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return ingest.public(spark.read.parquet(path))
+
+
+def upsert_activities(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = payloads.normalize_activity_payloads(_t(spark, base_dir, "activity_payloads"))
+    merged = ingest.upsert_activities(_t(spark, base_dir, "run_activities"), docs)
+    return _written(spark, merged, "upsert_activities", "run_activities")
+
+
+def upsert_stream_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = payloads.stream_sample_rows(_t(spark, base_dir, "stream_payloads"))
+    merged = ingest.upsert_stream_samples(_t(spark, base_dir, "sensor_samples"), rows)
+    return _written(spark, merged, "upsert_stream_samples", "sensor_samples")
+
+
+def upsert_laps(spark: SparkSession, base_dir: str) -> DataFrame:
+    laps = payloads.laps_from_documents(payloads.parse_activity_documents(_t(spark, base_dir, "activity_payloads")))
+    merged = ingest.upsert_laps(_t(spark, base_dir, "lap_splits"), laps)
+    return _written(spark, merged, "upsert_laps", "lap_splits")
+
+
+def upsert_gear(spark: SparkSession, base_dir: str) -> DataFrame:
+    gear = payloads.normalize_gear_payloads(_t(spark, base_dir, "gear_payloads"))
+    merged = ingest.upsert_gear(_t(spark, base_dir, "gear_records"), gear)
+    return _written(spark, merged, "upsert_gear", "gear_records")
+
+
+def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (_t(spark, base_dir, "activity_payloads"), _t(spark, base_dir, "stream_payloads"),
+            _t(spark, base_dir, "gear_payloads"))
+
+
+def backfill_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = ingest.backfill_bronze(spark, read_raw(spark, base_dir), *_landing(spark, base_dir),
+                                    out_dir=new_run_folder(spark, "backfill_bronze"))
+    return ingest.public(tables["run_activities"])
+
+
+def sync_recent_activities(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    tables = ingest.sync_recent_activities(spark, read_raw(spark, base_dir), *_landing(spark, base_dir),
+                                           out_dir=new_run_folder(spark, "sync_recent_activities"), n=n)
+    return ingest.public(tables["run_activities"])
+
+
+# ---- files -------------------------------------------------------------------
+
+def parse_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.parse_export_csv(_t(spark, base_dir, "export_files"))
+
+
+def parse_gpx_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.parse_gpx_tracks(_t(spark, base_dir, "track_files"))
+
+
+def normalize_device_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.normalize_device_records(_t(spark, base_dir, "device_records"))
+
+
+def decode_fit_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record messages with at least one field set, from the decoded device table."""
+    return files.fit_records_from_messages(_t(spark, base_dir, "device_records"))
+
+
+def load_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    merged = ingest.load_export_csv(_t(spark, base_dir, "run_activities"), _t(spark, base_dir, "gear_records"),
+                                    _t(spark, base_dir, "export_files"))
+    return _written(spark, merged, "load_export_csv", "run_activities")
+
+
+def load_gpx_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    merged = ingest.load_gpx_tracks(_t(spark, base_dir, "sensor_samples"), _t(spark, base_dir, "track_files"))
+    return _written(spark, merged, "load_gpx_tracks", "sensor_samples")
+
+
+def load_device_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    merged = ingest.load_device_records(_t(spark, base_dir, "sensor_samples"),
+                                        _t(spark, base_dir, "device_records"))
+    return _written(spark, merged, "load_device_records", "sensor_samples")
+
+
+def init_bronze_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the raw tables in a fresh folder of the shared root (the stored
+    tables under ``base_dir`` are only read, never altered)."""
+    return ingest.init_bronze_tables(spark, new_run_folder(spark, "init_bronze_tables"))
