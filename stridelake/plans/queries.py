@@ -14,7 +14,9 @@ from stridelake.operators import gear as G
 from stridelake.operators import laps as L
 from stridelake.operators import load as LD
 from stridelake.operators import marts, metrics, quality, staging
-from stridelake.plans import ingest
+from stridelake.plans import ingest, warehouse
+from stridelake.sources import sql_tables
+from stridelake.streaming import incremental
 from stridelake.session import new_run_folder
 from stridelake.sources import files, payloads
 from stridelake.sources.tables import read_raw, read_table
@@ -431,3 +433,59 @@ def init_bronze_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the raw tables in a fresh folder of the shared root (the stored
     tables under ``base_dir`` are only read, never altered)."""
     return ingest.init_bronze_tables(spark, new_run_folder(spark, "init_bronze_tables"))
+
+
+# ---- jobs --------------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    _, manifest = warehouse.build_warehouse(spark, read_raw(spark, base_dir),
+                                            new_run_folder(spark, "build_warehouse"), as_of)
+    return manifest
+
+
+def nightly_sync_and_build(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return warehouse.nightly_sync_and_build(spark, read_raw(spark, base_dir), *_landing(spark, base_dir),
+                                            out_root=new_run_folder(spark, "nightly_sync_and_build"), as_of=as_of)
+
+
+def backfill_and_build(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return warehouse.backfill_and_build(spark, read_raw(spark, base_dir), *_landing(spark, base_dir),
+                                        out_root=new_run_folder(spark, "backfill_and_build"), as_of=as_of)
+
+
+def query_tables(spark: SparkSession, base_dir: str, sql: str | None = None, args: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over the raw tables and the built views (registered as
+    temporary views). By default: weekly kilometres per athlete since a date."""
+    return sql_tables.query_tables(spark, base_dir, sql or sql_tables.WEEKLY_KM_SINCE_SQL,
+                                   args if args is not None else {"since": marts.CALENDAR_START})
+
+
+# ---- streams -----------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_folder(spark, job)
+    return f"{root}/state", f"{root}/checkpoint"
+
+
+def incremental_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    state_dir, checkpoint = _stream_dirs(spark, "incremental_activity_stream")
+    state = incremental.incremental_activity_stream(
+        spark, base_dir, _t(spark, base_dir, "run_activities"), _t(spark, base_dir, "lap_splits"),
+        state_dir, checkpoint, file_glob="activity_payloads.parquet")
+    return ingest.public(state.current()["run_activities"])
+
+
+def incremental_stream_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    state_dir, checkpoint = _stream_dirs(spark, "incremental_stream_samples")
+    state = incremental.incremental_stream_samples(
+        spark, base_dir, _t(spark, base_dir, "sensor_samples"), state_dir, checkpoint,
+        file_glob="stream_payloads.parquet")
+    return ingest.public(state.current()["sensor_samples"])
+
+
+def incremental_training_load(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    state_dir, checkpoint = _stream_dirs(spark, "incremental_training_load")
+    state = incremental.incremental_training_load(
+        spark, base_dir, _t(spark, base_dir, "run_activities"), _t(spark, base_dir, "gear_records"),
+        state_dir, checkpoint, as_of, file_glob="activity_payloads.parquet")
+    return state.current()["training_load"]
