@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Export header -> (raw column, type), in output order.
 EXPORT_COLUMNS = (
@@ -37,7 +38,7 @@ EXPORT_DATE_PATTERN = "MMM dd, yyyy, hh:mm:ss a"
 SEMICIRCLE_TO_DEGREES = 180.0 / 2 ** 31
 
 
-@F.pandas_udf("array<array<string>>")
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
 def csv_records(content: pd.Series) -> pd.Series:
     """Split CSV text into records (quotes, doubled quotes, embedded line breaks,
     CRLF or LF line ends); blank lines are not records."""
@@ -198,8 +199,6 @@ def decode_fit_files(spark, path: str, decoder=None) -> DataFrame:
     (by default the ``fitparse`` package, imported on the executors). The
     messages then go through :func:`fit_records_from_messages`.
     """
-    from pyspark.sql import types as T
-
     schema = T.StructType([
         T.StructField("file_path", T.StringType()), T.StructField("record_index", T.IntegerType()),
         T.StructField("athlete_id", T.LongType()), T.StructField("timestamp", T.TimestampType()),
