@@ -74,7 +74,9 @@ class TableState:
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    """Parquet files landed anywhere under ``landing_dir`` (matching ``file_glob``),
+    read with a declared schema; each file is picked up exactly once."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
