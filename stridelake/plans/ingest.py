@@ -181,7 +181,7 @@ def export_rows_for_load(export_files: DataFrame, gear_records: DataFrame) -> tu
     """Parsed export rows converted for run_activities, and the rejected rows.
 
     Distance km -> m, the export date pattern -> UTC timestamp, gear name -> the id
-    of the one gear row of the athlete with that (trimmed) name.
+    of the one gear row of the athlete whose name equals the trimmed Gear cell.
     """
     parsed = FL.parse_export_csv(export_files)
     headers = FL.export_headers(export_files)
@@ -192,7 +192,7 @@ def export_rows_for_load(export_files: DataFrame, gear_records: DataFrame) -> tu
         F.concat(F.col("file_path"), F.lit("#"), F.col("row_number").cast("string")).alias("file_path"),
         F.lit("missing_key").alias("reason"))
     rows = rows.where(~bad_key)
-    names = gear_records.select("athlete_id", F.trim(F.col("name")).alias("_gname"), "gear_id")
+    names = gear_records.select("athlete_id", F.col("name").alias("_gname"), "gear_id")
     unique_names = names.groupBy("athlete_id", "_gname").agg(
         F.count(F.lit(1)).alias("_n"), F.min("gear_id").alias("_gid")).where(F.col("_n") == 1)
     rows = rows.join(unique_names, (rows["athlete_id"] == unique_names["athlete_id"])
@@ -223,6 +223,10 @@ def load_export_csv(run_activities: DataFrame, gear_records: DataFrame, export_f
                     ingested_at: Column | None = None) -> DataFrame:
     """Merge export rows into run_activities in (exported_at, file, row) order."""
     rows, _ = export_rows_for_load(export_files, gear_records)
+    return merge_export_rows(run_activities, rows, ingested_at)
+
+
+def merge_export_rows(run_activities: DataFrame, rows: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     fields = [f for f in S.ACTIVITY_FIELDS if f not in ("start_latlng", "map_polyline")]
     return merge_changes(
         run_activities, rows, ["activity_id"], fields,

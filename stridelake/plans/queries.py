@@ -19,10 +19,15 @@ from stridelake.sources import sql_tables
 from stridelake.streaming import incremental
 from stridelake.session import new_run_folder
 from stridelake.sources import files, payloads
-from stridelake.sources.tables import read_raw, read_table
+from stridelake.sources.tables import read_landing, read_raw, read_table
+
+
+LANDING = ("activity_payloads", "stream_payloads", "gear_payloads", "export_files", "track_files")
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    if name in LANDING:
+        return read_landing(spark, base_dir, name)
     return read_table(spark, base_dir, name)
 
 
@@ -413,9 +418,14 @@ def decode_fit_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    merged = ingest.load_export_csv(_t(spark, base_dir, "run_activities"), _t(spark, base_dir, "gear_records"),
-                                    _t(spark, base_dir, "export_files"))
-    return _written(spark, merged, "load_export_csv", "run_activities")
+    """Merge export rows into run_activities; rows without a key are written as rejects."""
+    folder = new_run_folder(spark, "load_export_csv")
+    rows, rejects = ingest.export_rows_for_load(_t(spark, base_dir, "export_files"),
+                                                _t(spark, base_dir, "gear_records"))
+    rejects.write.mode("errorifexists").parquet(f"{folder}/rejected_inputs.parquet")
+    merged = ingest.merge_export_rows(_t(spark, base_dir, "run_activities"), rows)
+    merged.write.mode("errorifexists").parquet(f"{folder}/run_activities.parquet")
+    return ingest.public(spark.read.parquet(f"{folder}/run_activities.parquet"))
 
 
 def load_gpx_tracks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -127,32 +127,48 @@ def stream_sample_rows(payloads: DataFrame) -> DataFrame:
 
     Keeps ``_pos`` and ``fields_present`` (sample columns whose channel the document
     holds) so that merges can resolve repeats without a separate de-duplication pass.
+    The channel arrays are zipped and inlined, so each generated row carries only
+    its own sample (exploding positions would copy the whole document per row).
     """
-    parsed = parse_stream_documents(payloads).where(F.col("_reject_reason").isNull())
-    exploded = parsed.select("file_path", "activity_id", "athlete_id", "landed_at", "_keys", "_doc",
-                             F.posexplode("_doc.time.data").alias("_pos", "_t"))
+    parsed = parse_stream_documents(payloads)
+    d = F.col("_doc")
+    n = F.size(d["time"]["data"])
+
+    def data(name: str, typ: str) -> Column:
+        return F.coalesce(d[name]["data"], F.array_repeat(F.lit(None).cast(typ), n))
+
+    # Rejected documents zip to nothing; filtering inside the generator keeps each
+    # body parsed once (a separate filter would be pushed below and re-parse it).
+    zipped = F.arrays_zip(
+        F.sequence(F.lit(0), n - 1).alias("_pos"),
+        d["time"]["data"].alias("_t"),
+        data("heartrate", "double").alias("heartrate"),
+        data("cadence", "double").alias("cadence"),
+        data("latlng", "array<double>").alias("latlng"),
+        data("altitude", "double").alias("altitude"),
+        data("velocity_smooth", "double").alias("velocity"),
+        data("distance", "double").alias("distance"),
+    )
+    keep = F.col("_reject_reason").isNull() & (n > 0)
+    present = {col: _has(F.col("_keys"), ch) for col, ch in S.SAMPLE_CHANNEL.items()}
+    exploded = parsed.select("file_path", "activity_id", "athlete_id", "landed_at",
+                             _present_list(present).alias("fields_present"),
+                             F.inline(F.when(keep, zipped)))
     exploded = exploded.where(F.col("_t").isNotNull() & ~F.isnan("_t"))
-    d, pos = F.col("_doc"), F.col("_pos")
-
-    def channel(name: str) -> Column:
-        return nan_to_null(F.get(d[name]["data"], pos))
-
-    latlng = F.get(d["latlng"]["data"], pos)
     values = {
-        "heartrate": channel("heartrate"),
-        "cadence": channel("cadence"),
-        "latitude": nan_to_null(F.get(latlng, 0)),
-        "longitude": nan_to_null(F.get(latlng, 1)),
-        "altitude": channel("altitude"),
-        "velocity": channel("velocity_smooth"),
-        "distance": channel("distance"),
+        "heartrate": nan_to_null("heartrate"),
+        "cadence": nan_to_null("cadence"),
+        "latitude": nan_to_null(F.get(F.col("latlng"), 0)),
+        "longitude": nan_to_null(F.get(F.col("latlng"), 1)),
+        "altitude": nan_to_null("altitude"),
+        "velocity": nan_to_null("velocity"),
+        "distance": nan_to_null("distance"),
     }
-    present = {col: _has(F.col("_keys"), ch) for col, ch in S.SAMPLE_CHANNEL.items()}
     return exploded.select(
         "file_path", "activity_id", "athlete_id", "landed_at",
         F.col("_t").cast("int").alias("time_offset"),
         *[values[c].alias(c) for c in S.SAMPLE_FIELDS],
-        _present_list(present).alias("fields_present"), "_pos",
+        "fields_present", F.col("_pos").cast("int").alias("_pos"),
     )
 
 
