@@ -71,10 +71,14 @@ def filter_condition(start=PRESET_30_DAYS[0], end=PRESET_30_DAYS[1], sports=DEFA
                      workouts=None) -> F.Column:
     """Date range (inclusive), exact sport names, and workout types (null counts
     as 'Regular'; no list or an empty list means all)."""
-    cond = F.col("date_day").between(_d(start), _d(end)) & F.col("sport_type").isin(*list(sports))
+    # The same range on the raw start time as well, so the scan can skip row groups.
+    start_ts = _d(start).cast("timestamp")
+    end_ts = F.date_add(_d(end), 1).cast("timestamp")
+    cond = ((F.col("start_date") >= start_ts) & (F.col("start_date") < end_ts)
+            & F.col("date_day").between(_d(start), _d(end)) & F.col("sport_type").isin(*list(sports)))
     if workouts:
         cond = cond & C.workout_or_regular("workout_type").isin(*list(workouts))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_activities(fct: DataFrame, start=PRESET_30_DAYS[0], end=PRESET_30_DAYS[1],

@@ -33,7 +33,11 @@ def gear_wear(dim_gear: DataFrame, max_life_km: float = MAX_LIFE_KM) -> DataFram
 
 def gear_weekly_usage(fct: DataFrame, start=PRESET_3_MONTHS[0], end=PRESET_3_MONTHS[1]) -> DataFrame:
     """Km per athlete, Monday-based week and gear name (names merge exactly)."""
-    rows = fct.where(F.col("date_day").between(_d(start), _d(end)) & F.col("gear_name").isNotNull())
+    # The range is also stated on start_date so that it reaches the Parquet scan.
+    in_range = ((F.col("start_date") >= _d(start).cast("timestamp"))
+                & (F.col("start_date") < F.date_add(_d(end), 1).cast("timestamp"))
+                & F.col("date_day").between(_d(start), _d(end)))
+    rows = fct.where(in_range & F.col("gear_name").isNotNull())
     return rows.groupBy("athlete_id", C.week_monday("date_day").alias("week"), "gear_name").agg(
         F.sum("distance_km").alias("distance"))
 
