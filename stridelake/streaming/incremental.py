@@ -9,12 +9,15 @@ changes nothing. No watermark is used: edits may arrive at any time.
 
 State layout under ``state_dir`` (a shared folder, never machine-local):
 
-    tables/batch=<id>-<uuid>/<table>.parquet   merged tables written by one batch
-    commits/batch=<id>-<uuid>/                  one row (batch_id, folder) per finished batch
-    rejects/batch=<id>-<uuid>/                  rejected documents of that batch
-
-A batch is visible only after its commit row is written; folders of failed
-attempts are left in place and ignored. Nothing is deleted.
+    tables/batch=<id>-<uuid>/<table>/_bucket=<b>/   the buckets one batch rewrote
+    commits/batch=<id>-<uuid>/                       the manifest: (table, bucket) -> folder
+    rejects/batch=<id>-<uuid>/                       rejected documents of that batch
+
+Tables are hash-bucketed by their key (activity id; athlete id for the load), and
+a micro-batch reads and rewrites only the buckets its documents fall in, so its
+cost follows the batch, not the table. A batch becomes visible only when its
+manifest is written; folders of failed attempts are left in place and ignored.
+Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -32,44 +35,104 @@ from stridelake.sources import payloads as P
 from stridelake.sources import schemas as S
 
 
-class TableState:
-    """Committed versions of a set of tables under one state folder."""
+BUCKETS = 64
+
+
+def bucket_of(column: str, buckets: int = BUCKETS) -> Column:
+    """Hash bucket of a key column (stable across runs and engines' partitioning)."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
 
-    def __init__(self, spark: SparkSession, state_dir: str, base: dict[str, DataFrame]):
+class BucketedState:
+    """Committed versions of keyed tables, each hash-bucketed by one column.
+
+    A micro-batch reads and rewrites only the buckets its changes fall in; every
+    other bucket keeps the folder of the version that last wrote it (or stays in
+    the initial table). The number of buckets is a fixed bound, so the bucket
+    lists a batch collects to the driver never grow with the data.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, base: dict[str, tuple[DataFrame, str]],
+                 buckets: int = BUCKETS):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.base = base
+        self.buckets = buckets
 
-    def latest_folder(self) -> str | None:
+    def manifest(self) -> dict[str, dict[int, str]]:
+        """table -> bucket -> folder ('' for a bucket that is now empty)."""
         try:
             commits = self.spark.read.parquet(f"{self.state_dir}/commits")
         except AnalysisException:
-            return None
-        row = commits.orderBy(F.col("batch_id").desc(), F.col("folder").desc()).select("folder").first()
-        return row["folder"] if row else None
+            return {}
+        last = commits.orderBy(F.col("batch_id").desc(), F.col("tag").desc()).select("batch_id", "tag").first()
+        if last is None:
+            return {}
+        rows = commits.where((F.col("batch_id") == last["batch_id"]) & (F.col("tag") == last["tag"])).collect()
+        out: dict[str, dict[int, str]] = {}
+        for r in rows:
+            out.setdefault(r["table_name"], {})[r["bucket"]] = r["path"]
+        return out
 
-    def current(self) -> dict[str, DataFrame]:
-        folder = self.latest_folder()
-        if folder is None:
-            return dict(self.base)
-        out = dict(self.base)
-        for name in self.base:
-            try:
-                out[name] = self.spark.read.parquet(f"{folder}/{name}.parquet")
-            except AnalysisException:
-                pass
+    def table(self, name: str, buckets: list[int] | None = None,
+              manifest: dict[str, dict[int, str]] | None = None) -> DataFrame:
+        """The current rows of ``name`` (only the given buckets, if any)."""
+        base, column = self.base[name]
+        man = (self.manifest() if manifest is None else manifest).get(name, {})
+        wanted = list(range(self.buckets)) if buckets is None else list(buckets)
+        from_base = [b for b in wanted if b not in man]
+        paths = [man[b] for b in wanted if man.get(b)]
+        parts = []
+        if from_base:
+            parts.append(base.where(bucket_of(column, self.buckets).isin(from_base)))
+        if paths:
+            parts.append(self.spark.read.parquet(*paths))
+        if not parts:
+            return base.limit(0)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
+        return out
+
+    def touched(self, changes: DataFrame, column: str) -> list[int]:
+        """Buckets a set of changes falls in (at most ``buckets`` small ints)."""
+        rows = changes.select(bucket_of(column, self.buckets).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in rows if r["b"] is not None)
+
+    def new_folder(self, batch_id: int) -> str:
+        return f"{self.state_dir}/tables/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+
+    def write(self, folder: str, name: str, df: DataFrame, buckets: list[int]) -> dict[int, str]:
+        """Write the rows of the given buckets, one folder per bucket."""
+        column = self.base[name][1]
+        path = f"{folder}/{name}"
+        df.withColumn("_bucket", bucket_of(column, self.buckets)).write.partitionBy("_bucket") \
+            .mode("errorifexists").parquet(path)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        out = {}
+        for b in buckets:
+            p = jvm.org.apache.hadoop.fs.Path(f"{path}/_bucket={b}")
+            out[b] = f"{path}/_bucket={b}" if p.getFileSystem(conf).exists(p) else ""
         return out
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame], rejects: DataFrame | None = None) -> str:
-        tag = f"batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.state_dir}/tables/{tag}"
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    def commit(self, batch_id: int, folder: str, written: dict[str, dict[int, str]],
+               previous: dict[str, dict[int, str]], rejects: DataFrame | None = None) -> None:
+        """Make a batch visible: one manifest row per (table, bucket) ever written."""
+        tag = folder.rsplit("/", 1)[-1]
         if rejects is not None:
             rejects.write.mode("errorifexists").parquet(f"{self.state_dir}/rejects/{tag}")
-        marker = self.spark.createDataFrame([(int(batch_id), folder)], "batch_id bigint, folder string")
+        rows = []
+        for name in self.base:
+            merged = {**previous.get(name, {}), **written.get(name, {})}
+            rows.extend((int(batch_id), tag, name, int(b), p) for b, p in merged.items())
+        marker = self.spark.createDataFrame(
+            rows, "batch_id bigint, tag string, table_name string, bucket int, path string")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.state_dir}/commits/{tag}")
-        return folder
+
+    def current(self) -> dict[str, DataFrame]:
+        man = self.manifest()
+        return {name: self.table(name, manifest=man) for name in self.base}
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str | None = None,
@@ -97,20 +160,25 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 def incremental_activity_stream(spark: SparkSession, landing_dir: str, run_activities: DataFrame,
                                 lap_splits: DataFrame, state_dir: str, checkpoint_dir: str,
                                 file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                                available_now: bool = True) -> TableState:
+                                available_now: bool = True) -> BucketedState:
     """Merge streamed activity documents (and their splits) into run_activities
     and lap_splits. Returns the state; ``state.current()`` gives the tables."""
-    state = TableState(spark, state_dir, {"run_activities": run_activities, "lap_splits": lap_splits})
+    state = BucketedState(spark, state_dir, {"run_activities": (run_activities, "activity_id"),
+                                             "lap_splits": (lap_splits, "activity_id")})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = state.current()
+        man = state.manifest()
         parsed = P.parse_activity_documents(batch)
         docs = parsed.where(F.col("_reject_reason").isNull()).drop("_splits", "_reject_reason")
-        tables = {
-            "run_activities": ingest.upsert_activities(cur["run_activities"], docs),
-            "lap_splits": ingest.upsert_laps(cur["lap_splits"], P.laps_from_documents(parsed)),
-        }
-        state.commit(batch_id, tables, ingest.rejected_inputs(activity_payloads=batch))
+        touched = state.touched(docs, "activity_id")
+        folder = state.new_folder(batch_id)
+        written = {}
+        if touched:
+            acts = ingest.upsert_activities(state.table("run_activities", touched, man), docs)
+            laps = ingest.upsert_laps(state.table("lap_splits", touched, man), P.laps_from_documents(parsed))
+            written["run_activities"] = state.write(folder, "run_activities", acts, touched)
+            written["lap_splits"] = state.write(folder, "lap_splits", laps, touched)
+        state.commit(batch_id, folder, written, man, ingest.rejected_inputs(activity_payloads=batch))
 
     stream = landing_stream(spark, landing_dir, S.ACTIVITY_PAYLOADS, file_glob, max_files_per_trigger)
     _run(stream, handle, checkpoint_dir, available_now)
@@ -120,15 +188,22 @@ def incremental_activity_stream(spark: SparkSession, landing_dir: str, run_activ
 def incremental_stream_samples(spark: SparkSession, landing_dir: str, sensor_samples: DataFrame,
                                state_dir: str, checkpoint_dir: str, file_glob: str | None = None,
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> TableState:
-    """Merge streamed sensor-stream documents into sensor_samples."""
-    state = TableState(spark, state_dir, {"sensor_samples": sensor_samples})
+                               available_now: bool = True) -> BucketedState:
+    """Merge streamed sensor-stream documents into sensor_samples, rewriting only
+    the activity buckets each micro-batch touches."""
+    state = BucketedState(spark, state_dir, {"sensor_samples": (sensor_samples, "activity_id")})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = state.current()
-        rows = P.stream_sample_rows(batch)
-        tables = {"sensor_samples": ingest.upsert_stream_samples(cur["sensor_samples"], rows)}
-        state.commit(batch_id, tables, ingest.rejected_inputs(stream_payloads=batch))
+        man = state.manifest()
+        accepted = P.parse_stream_documents(batch).where(F.col("_reject_reason").isNull())
+        touched = state.touched(accepted, "activity_id")
+        folder = state.new_folder(batch_id)
+        written = {}
+        if touched:
+            merged = ingest.upsert_stream_samples(state.table("sensor_samples", touched, man),
+                                                  P.stream_sample_rows(batch))
+            written["sensor_samples"] = state.write(folder, "sensor_samples", merged, touched)
+        state.commit(batch_id, folder, written, man, ingest.rejected_inputs(stream_payloads=batch))
 
     stream = landing_stream(spark, landing_dir, S.STREAM_PAYLOADS, file_glob, max_files_per_trigger)
     _run(stream, handle, checkpoint_dir, available_now)
@@ -139,30 +214,40 @@ def incremental_training_load(spark: SparkSession, landing_dir: str, run_activit
                               gear_records: DataFrame, state_dir: str, checkpoint_dir: str,
                               as_of=marts.DEFAULT_AS_OF, file_glob: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> TableState:
-    """Keep run_activities and the training load current; each micro-batch rebuilds
-    the load of the athletes it touched and keeps every other athlete's rows."""
+                              available_now: bool = True) -> BucketedState:
+    """Keep run_activities and the training load current.
+
+    Each micro-batch merges its documents into the activity buckets they touch,
+    then rebuilds the load of the athletes whose activities changed (from all of
+    their activities) and rewrites only those athletes' load buckets.
+    """
     gear = ingest.public(gear_records)
     initial_load = metrics.training_load(ingest.public(run_activities), gear, as_of)
-    state = TableState(spark, state_dir, {"run_activities": run_activities, "training_load": initial_load})
+    state = BucketedState(spark, state_dir, {"run_activities": (run_activities, "activity_id"),
+                                             "training_load": (initial_load, "athlete_id")})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cur = state.current()
+        man = state.manifest()
         docs = P.normalize_activity_payloads(batch)
-        merged = ingest.upsert_activities(cur["run_activities"], docs)
-        touched_ids = docs.select("activity_id").distinct()
-        touched = (docs.select("athlete_id")
-                   .unionByName(cur["run_activities"].join(touched_ids, "activity_id", "left_semi")
-                                .select("athlete_id"))
-                   .where(F.col("athlete_id").isNotNull()).distinct())
-        # Write the merged activities first so the load reads a cut lineage.
-        staged = TableState(spark, f"{state.state_dir}/staging", {}).commit(batch_id, {"run_activities": merged})
-        acts = spark.read.parquet(f"{staged}/run_activities.parquet")
-        fresh = metrics.training_load(
-            ingest.public(acts).join(touched, "athlete_id", "left_semi"), gear, as_of)
-        kept = cur["training_load"].join(touched, "athlete_id", "left_anti")
-        state.commit(batch_id, {"run_activities": acts, "training_load": kept.unionByName(fresh)},
-                     ingest.rejected_inputs(activity_payloads=batch))
+        touched = state.touched(docs, "activity_id")
+        folder = state.new_folder(batch_id)
+        written = {}
+        if touched:
+            before = state.table("run_activities", touched, man)
+            merged = ingest.upsert_activities(before, docs)
+            written["run_activities"] = state.write(folder, "run_activities", merged, touched)
+            changed_ids = docs.select("activity_id").distinct()
+            athletes = (docs.select("athlete_id")
+                        .unionByName(before.join(changed_ids, "activity_id", "left_semi").select("athlete_id"))
+                        .where(F.col("athlete_id").isNotNull()).distinct())
+            # Written first and read back: the load below reads a cut lineage.
+            after_man = {**man, "run_activities": {**man.get("run_activities", {}), **written["run_activities"]}}
+            acts = ingest.public(state.table("run_activities", manifest=after_man))
+            fresh = metrics.training_load(acts.join(athletes, "athlete_id", "left_semi"), gear, as_of)
+            load_buckets = state.touched(athletes, "athlete_id")
+            kept = state.table("training_load", load_buckets, man).join(athletes, "athlete_id", "left_anti")
+            written["training_load"] = state.write(folder, "training_load", kept.unionByName(fresh), load_buckets)
+        state.commit(batch_id, folder, written, man, ingest.rejected_inputs(activity_payloads=batch))
 
     stream = landing_stream(spark, landing_dir, S.ACTIVITY_PAYLOADS, file_glob, max_files_per_trigger)
     _run(stream, handle, checkpoint_dir, available_now)
