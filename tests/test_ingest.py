@@ -235,3 +235,29 @@ def test_device_records_convert_semicircles(spark):
     assert (out[("f/900.fit", 0)]["latitude"], out[("f/900.fit", 0)]["longitude"]) == pytest.approx((45.0, -90.0))
     assert out[("f/900.fit", 2)]["time_offset"] == 3 and ("f/900.fit", 1) not in out
     assert out[("f/901.fit", 0)]["longitude"] == -90.0 and out[("f/901.fit", 0)]["activity_id"] == 901
+
+
+def test_landing_folder_readers(spark, tmp_path):
+    from stridelake.sources import landing
+
+    acts = tmp_path / "activities" / "athlete=42"
+    acts.mkdir(parents=True)
+    (acts / "1.json").write_text(json.dumps({"id": 5, "name": "Easy", "sport_type": "Run"}))
+    (acts / "2.json").write_text('{"id": 6, "name": "cut')
+    streams = tmp_path / "streams" / "athlete=42" / "activity=5"
+    streams.mkdir(parents=True)
+    (streams / "1.json").write_text(json.dumps({"time": {"data": [0, 1]}, "heartrate": {"data": [150, 151]}}))
+    tracks = tmp_path / "tracks" / "athlete=42"
+    tracks.mkdir(parents=True)
+    (tracks / "555.gpx").write_text(GPX)
+    docs = landing.read_activity_documents(spark, str(tmp_path / "activities"))
+    assert [r.activity_id for r in P.normalize_activity_payloads(docs).collect()] == [5]
+    assert P.normalize_activity_payloads(docs).first().athlete_id == 42
+    assert [r.reason for r in ingest.rejected_inputs(activity_payloads=docs).collect()] == ["unparsable"]
+    samples = P.stream_samples_from_payloads(landing.read_stream_documents(spark, str(tmp_path / "streams")))
+    assert sorted((r.activity_id, r.time_offset, r.heartrate) for r in samples.collect()) == [(5, 0, 150.0),
+                                                                                           (5, 1, 151.0)]
+    pts = FL.parse_gpx_tracks(landing.read_track_files(spark, str(tmp_path / "tracks")))
+    assert pts.count() == 3 and pts.first().activity_id == 555
+    both = landing.union_batches(docs, docs.drop("landed_at"))
+    assert both.count() == 4
