@@ -1,11 +1,11 @@
 """Bulk-export CSV files, GPX tracks and device (FIT) records as Spark rows.
 
 Each landed file is one row holding its whole content. Parsing stays per file
-and row-local: CSV records are split by Python's ``csv`` module inside an
-Arrow-batched pandas UDF (a few lines; Spark's own CSV reader cannot take a
-header per row), GPX documents are parsed by Spark's built-in ``from_xml``, and
-everything after the split (header lookup, typing, offsets, unit fixes) is
-plain Spark expressions.
+and row-local: CSV records and fields are split with regular expressions (Spark's
+own CSV reader cannot take a header per row), GPX documents are parsed by Spark's
+built-in ``from_xml``, and everything after the split (header lookup, typing,
+offsets, unit fixes) is plain Spark expressions. Binary FIT decoding is the one
+step that runs Python, inside ``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -38,19 +38,29 @@ EXPORT_DATE_PATTERN = "MMM dd, yyyy, hh:mm:ss a"
 SEMICIRCLE_TO_DEGREES = 180.0 / 2 ** 31
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def csv_records(content: pd.Series) -> pd.Series:
-    """Split CSV text into records (quotes, doubled quotes, embedded line breaks,
-    CRLF or LF line ends); blank lines are not records."""
-    import csv
-    import io
+# A record: unquoted characters other than line breaks, or quoted fields (which may
+# hold commas, doubled quotes and line breaks). Possessive quantifiers keep the
+# match linear on long fields.
+CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# A field: a comma, then either a quoted text or everything up to the next comma.
+# Records are matched with a comma put in front, so no match is ever empty.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
-    def split(text):
-        if text is None:
-            return None
-        return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
-    return content.map(split)
+def csv_records(content: str | Column) -> Column:
+    """Split CSV text into records, each an array of field texts (quotes removed,
+    doubled quotes undone). Blank lines are not records. Runs as JVM regular
+    expressions inside code generation, one file per row."""
+    text = F.col(content) if isinstance(content, str) else content
+    records = F.regexp_extract_all(text, F.lit(CSV_RECORD), 0)
+
+    def unquote(f: Column) -> Column:
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        inner = F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
+        return F.when(quoted, inner).otherwise(f)
+
+    return F.transform(records, lambda r: F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(CSV_FIELD), 1), unquote))
 
 
 def _cell(record: Column, header: Column, name: str, typ: str) -> Column:

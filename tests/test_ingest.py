@@ -179,6 +179,7 @@ def test_parse_and_load_export_csv(spark):
     assert rows[1]["name"] == 'Hill, "steep"\nrepeats' and rows[1]["distance"] == 10.5
     assert rows[1]["gear_name"] == "  Shoe  " and rows[1]["source"] == "bulk_export"
     assert rows[2]["activity_id"] is None and rows[2]["distance"] is None
+    assert rows[2]["activity_date"] == "May 02, 2026, 06:12:00 AM" and rows[2]["name"] == "blank id"
     assert rows[3]["name"] == "  spaced  " and rows[3]["elapsed_time"] is None
     gear = frame(spark, [{"gear_id": "g7", "athlete_id": 1, "name": "Shoe"}], S.GEAR_RECORDS)
     stored = _stored(spark, [{"activity_id": 12, "athlete_id": 1, "calories": 9.0, "distance": 1.0}])
