@@ -8,6 +8,7 @@ from stridelake.functions.columns import (
     format_pace,
     iso_weekday,
     km,
+    literal_rows,
     minutes,
     nan_to_null,
     pace_min_per_km,
@@ -21,6 +22,6 @@ from stridelake.functions.columns import (
 
 __all__ = [
     "DEFAULT_WORKOUT", "NO_WORKOUT_LABEL", "WORKOUT_RULES", "ascii_lower", "format_pace",
-    "iso_weekday", "km", "minutes", "nan_to_null", "pace_min_per_km", "round_half_even_scaled",
+    "iso_weekday", "km", "literal_rows", "minutes", "nan_to_null", "pace_min_per_km", "round_half_even_scaled",
     "safe_ratio", "week_label", "week_monday", "workout_or_regular", "workout_type",
 ]

@@ -109,3 +109,22 @@ def week_label(day: str | Column) -> Column:
     """Calendar year, '-W' and the two-digit ISO week number: '2027-W53'."""
     d = col(day)
     return F.format_string("%d-W%02d", F.year(d), F.weekofyear(d))
+
+
+def literal_rows(spark, rows, schema):
+    """A small table of literal rows, built inside the JVM.
+
+    ``schema`` is a ``StructType`` or DDL string. The rows become one
+    ``inline(array(struct(...)))`` over a single-row range, so the plan needs no
+    Python worker (unlike ``createDataFrame`` from a list) and can be broadcast.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -41,7 +41,7 @@ def preset_date_range(spark: SparkSession, as_of=DEFAULT_AS_OF) -> DataFrame:
     equally long period."""
     schema = T.StructType([T.StructField("preset", T.StringType()),
                            T.StructField("days_back", T.IntegerType())])
-    presets = spark.createDataFrame(list(PRESETS), schema)
+    presets = C.literal_rows(spark, list(PRESETS), schema)
     end = _d(as_of)
     start = F.when(F.col("days_back").isNull(), F.trunc(end, "year")).otherwise(
         F.date_sub(end, F.coalesce(F.col("days_back"), F.lit(0))))

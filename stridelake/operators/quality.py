@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stridelake.functions.columns import literal_rows
+
 NOT_NULL = "expect_column_values_to_not_be_null"
 UNIQUE = "expect_column_values_to_be_unique"
 BETWEEN = "expect_column_values_to_be_between"
@@ -89,13 +91,13 @@ def run_suite(spark: SparkSession, df: DataFrame | None, suite_name: str, rules:
         name = RULE_NAMES.get(kind, kind)
         meta.append((suite_name, name, column, i))
         if df is None or column not in df.columns:
-            parts.append(spark.createDataFrame([(i, None)], "i int, n bigint"))
+            parts.append(literal_rows(spark, [(i, None)], "i int, n bigint"))
         elif kind == UNIQUE:
             parts.append(_unique_failures(df, column).select(F.lit(i).alias("i"), "n"))
         else:
             expr = _failing_expr(df, rule)
             if expr is None:
-                parts.append(spark.createDataFrame([(i, None)], "i int, n bigint"))
+                parts.append(literal_rows(spark, [(i, None)], "i int, n bigint"))
             else:
                 aggs.append((i, expr))
     if aggs:
@@ -106,7 +108,7 @@ def run_suite(spark: SparkSession, df: DataFrame | None, suite_name: str, rules:
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    labels = spark.createDataFrame(meta, "suite string, rule string, column_name string, i int")
+    labels = literal_rows(spark, meta, "suite string, rule string, column_name string, i int")
     out = labels.join(F.broadcast(counts), "i", "left").orderBy("i")
     return out.select("suite", "rule", "column_name", F.col("n").alias("failing_rows"),
                       F.coalesce(F.col("n") == 0, F.lit(False)).alias("passed"))

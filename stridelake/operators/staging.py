@@ -116,7 +116,7 @@ def hr_zone_bands(spark: SparkSession, zones=DEFAULT_HR_ZONES) -> DataFrame:
         T.StructField("min_hr", T.IntegerType()),
         T.StructField("max_hr", T.IntegerType()),
     ])
-    return spark.createDataFrame([tuple(z) for z in zones], schema)
+    return C.literal_rows(spark, [tuple(z) for z in zones], schema)
 
 
 def stg_heartrate_zones(sensor_samples: DataFrame, bands: DataFrame | None = None) -> DataFrame:
