@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stridelake.plans.concurrent import run_together
 from stridelake.plans.merge import VERSIONS, change_order, merge_changes, without_versions
 from stridelake.sources import files as FL
 from stridelake.sources import payloads as P
@@ -127,9 +128,11 @@ def apply_documents(raw: dict[str, DataFrame], activity_payloads: DataFrame, str
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table to ``<out_dir>/<name>.parquet``; merged tables keep their
-    field versions so later merges stay order-independent."""
-    return {name: _write(df, f"{out_dir}/{name}.parquet") for name, df in tables.items()}
+    """Write each table to ``<out_dir>/<name>.parquet`` (independent tables as
+    concurrent jobs); merged tables keep their field versions so later merges
+    stay order-independent."""
+    return run_together({name: (lambda df=df, name=name: _write(df, f"{out_dir}/{name}.parquet"))
+                         for name, df in tables.items()})
 
 
 def read_written(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:

@@ -3,6 +3,8 @@
 Relations are written into a fresh version folder. Shared inputs (the activity
 fact, the daily log, zone seconds) are written first and read back, which cuts
 the lineage so that downstream relations neither recompute nor re-shuffle them.
+Relations at the same depth of that dependency chain are written by concurrent
+jobs.
 A version becomes current only when its manifest (relation, row_count) is
 written last; a failed build leaves no manifest, so readers keep the previous
 version. Nothing is deleted.
@@ -16,8 +18,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.functions.columns import literal_rows
 from stridelake.operators import marts, metrics, quality, staging
 from stridelake.plans import ingest
+from stridelake.plans.concurrent import run_together
 
 RELATIONS = (
     "stg_activities", "stg_gps_points", "stg_splits", "stg_heartrate_zones", "dim_date", "dim_gear",
@@ -38,28 +42,41 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_root: st
     gear = ingest.public(raw["gear_records"])
     written: dict[str, DataFrame] = {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        path = f"{version}/{name}.parquet"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
-        return written[name]
-
-    put("stg_activities", staging.stg_activities(acts))
-    put("stg_gps_points", staging.stg_gps_points(samples))
-    put("stg_splits", staging.stg_splits(laps))
-    zones = put("stg_heartrate_zones", staging.stg_heartrate_zones(samples))
-    put("dim_date", marts.dim_date(spark))
-    put("dim_gear", marts.dim_gear(gear, acts))
-    fct = put("fct_activities", marts.fct_activities(acts, gear))
-    daily = put("fct_daily_training_log", marts.fct_daily_training_log_from_fct(fct, as_of))
-    weekly = put("fct_weekly_summary", marts.weekly_from_daily(daily))
-    put("fct_monthly_volume", marts.monthly_from_daily(daily))
-    put("training_load", metrics.training_load_from_daily(daily))
-    put("pace_trend", metrics.pace_trend_from_weekly(weekly))
-    put("hr_zone_distribution", metrics.hr_zone_distribution_from(zones, fct))
-
-    counts = [(name, written[name].count()) for name in RELATIONS]
-    manifest = spark.createDataFrame(counts, "relation string, row_count bigint")
+    def put_all(relations: dict[str, DataFrame]) -> None:
+        """Write relations that do not depend on each other as concurrent jobs."""
+        def writer(name: str, df: DataFrame):
+            def write() -> DataFrame:
+                path = f"{version}/{name}.parquet"
+                df.write.mode("errorifexists").parquet(path)
+                return spark.read.parquet(path)
+            return write
+        written.update(run_together({name: writer(name, df) for name, df in relations.items()}))
+
+    put_all({
+        "stg_activities": staging.stg_activities(acts),
+        "stg_gps_points": staging.stg_gps_points(samples),
+        "stg_splits": staging.stg_splits(laps),
+        "stg_heartrate_zones": staging.stg_heartrate_zones(samples),
+        "dim_date": marts.dim_date(spark),
+        "dim_gear": marts.dim_gear(gear, acts),
+        "fct_activities": marts.fct_activities(acts, gear),
+    })
+    fct, zones = written["fct_activities"], written["stg_heartrate_zones"]
+    put_all({
+        "fct_daily_training_log": marts.fct_daily_training_log_from_fct(fct, as_of),
+        "hr_zone_distribution": metrics.hr_zone_distribution_from(zones, fct),
+    })
+    daily = written["fct_daily_training_log"]
+    put_all({
+        "fct_weekly_summary": marts.weekly_from_daily(daily),
+        "fct_monthly_volume": marts.monthly_from_daily(daily),
+        "training_load": metrics.training_load_from_daily(daily),
+    })
+    put_all({"pace_trend": metrics.pace_trend_from_weekly(written["fct_weekly_summary"])})
+
+    counts = run_together({name: written[name].count for name in RELATIONS})
+    manifest = literal_rows(spark, [(name, counts[name]) for name in RELATIONS],
+                            "relation string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{version}/{MANIFEST}")
     return version, spark.read.parquet(f"{version}/{MANIFEST}")
 
