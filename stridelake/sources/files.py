@@ -161,15 +161,18 @@ def normalize_device_records(device_records: DataFrame) -> DataFrame:
     """Decoded record messages -> samples: offsets from the file's first record,
     renamed fields, semicircles converted to degrees per file and axis.
 
-    Windows are per file (one activity each), so they stay small.
+    The per-file maxima and first timestamp are one aggregate (partial
+    aggregation map-side) joined back by file; adaptive execution broadcasts it
+    when small and splits a skewed file's partition otherwise, so a single large
+    file never lands in one task.
     """
-    per_file = Window.partitionBy("file_path")
-    rows = device_records.select(
-        "*",
-        F.max(F.abs("position_lat")).over(per_file).alias("_lat_max"),
-        F.max(F.abs("position_long")).over(per_file).alias("_lon_max"),
-        F.min("timestamp").over(per_file).alias("_first"),
-    ).where(F.col("timestamp").isNotNull())
+    per_file = device_records.groupBy(F.col("file_path").alias("_file")).agg(
+        F.max(F.abs("position_lat")).alias("_lat_max"),
+        F.max(F.abs("position_long")).alias("_lon_max"),
+        F.min("timestamp").alias("_first"),
+    )
+    rows = device_records.where(F.col("timestamp").isNotNull())
+    rows = rows.join(per_file, rows["file_path"].eqNullSafe(per_file["_file"]), "left")
     scale = F.lit(SEMICIRCLE_TO_DEGREES)
 
     def degrees(c: str, mx: str) -> Column:

@@ -235,3 +235,45 @@ def test_quality_rules_count_failures(spark):
     assert rows[("bronze", "not_null", "sport_type")]["passed"] is False
     assert len(rows) == 7
     assert quality.report_passed(report) is False
+
+
+def _durations_by_hand(rows):
+    """Previous heart-rate sample per activity, by sorting each activity's samples."""
+    out = {}
+    by_activity = {}
+    for r in rows:
+        if r["heartrate"] is not None:
+            by_activity.setdefault(r["activity_id"], []).append(r["time_offset"])
+    for act, offsets in by_activity.items():
+        offsets.sort(key=lambda t: (t is not None, t))
+        prev = None
+        for i, t in enumerate(offsets):
+            elapsed = None if i == 0 or t is None or prev is None else t - prev
+            out.setdefault((act, t), []).append(elapsed)
+            prev = t
+    return {k: sorted(v, key=lambda x: (x is not None, x)) for k, v in out.items()}
+
+
+def test_sample_durations_cross_time_blocks(spark):
+    block = 1 << staging.SAMPLE_BLOCK_BITS
+    rows = []
+    # Activity 1: samples around block edges, an empty block in between, and a
+    # repeated offset at the start of a block.
+    for t in (0, 5, block - 1, block, block + 3, 3 * block + 7, 3 * block + 7, 3 * block + 9):
+        rows.append({"activity_id": 1, "time_offset": t, "athlete_id": 9, "heartrate": 150.0})
+    # A sample without heart rate is skipped, so the next one looks further back.
+    rows.append({"activity_id": 1, "time_offset": 4 * block, "athlete_id": 9, "heartrate": None})
+    rows.append({"activity_id": 1, "time_offset": 4 * block + 1, "athlete_id": 9, "heartrate": 151.0})
+    # Activity 2: negative offsets straddling zero.
+    for t in (-block - 2, -3, -1, 0, 2):
+        rows.append({"activity_id": 2, "time_offset": t, "athlete_id": 9, "heartrate": 140.0})
+    # Activity 3: a single sample.
+    rows.append({"activity_id": 3, "time_offset": 10, "athlete_id": 8, "heartrate": 120.0})
+    got = {}
+    for r in staging.sample_durations(samples(spark, rows)).collect():
+        got.setdefault((r["activity_id"], r["time_offset"]), []).append(r["seconds_elapsed"])
+    got = {k: sorted(v, key=lambda x: (x is not None, x)) for k, v in got.items()}
+    assert got == _durations_by_hand(rows)
+    assert got[(1, block)] == [1]
+    assert got[(1, 3 * block + 7)] == [0, 3 * block + 7 - (block + 3)]
+    assert got[(1, 4 * block + 1)] == [4 * block + 1 - (3 * block + 9)]
