@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions import columns as C
+from stridelake.operators.ranking import row_number_within
 from stridelake.operators.dashboard import DEFAULT_SPORTS, PRESET_30_DAYS, filter_activities
 
 
 def activity_list(fct: DataFrame, start=PRESET_30_DAYS[0], end=PRESET_30_DAYS[1],
                   sports=DEFAULT_SPORTS, workouts=None) -> DataFrame:
-    """Filtered runs newest first, with formatted pace and a pick-list label."""
+    """Filtered runs newest first, with formatted pace and a pick-list label.
+
+    ``list_position`` numbers each athlete's runs over the whole range; the
+    numbering is range-partitioned (:func:`row_number_within`), so an athlete
+    with a large share of the runs does not sort them in one task.
+    """
     runs = filter_activities(fct, start, end, sports, workouts)
-    order = Window.partitionBy("athlete_id").orderBy(
-        F.col("date_day").desc(), F.col("start_date").desc(), F.col("activity_id").desc())
     label = F.concat(
         F.date_format("date_day", "yyyy-MM-dd"), F.lit(" - "), F.coalesce(F.col("name"), F.lit("None")),
         F.lit(" ("), F.regexp_replace(F.format_number(F.col("distance_km"), 1), ",", ""), F.lit("km)"))
-    return runs.select(
-        "athlete_id", "activity_id", F.row_number().over(order).cast("int").alias("list_position"),
+    rows = runs.select(
+        "athlete_id", "activity_id", "start_date",
         "date_day", "name", "sport_type", C.workout_or_regular("workout_type").alias("workout_type"),
         "distance_km", "moving_time_min",
         C.format_pace("avg_pace_min_per_km", null_text="").alias("pace_text"),
         "elevation_m", "average_heartrate", "gear_name", label.alias("label"),
     )
+    numbered = row_number_within(
+        rows, "athlete_id", [F.col("date_day").desc(), F.col("start_date").desc(), F.col("activity_id").desc()],
+        "list_position")
+    return numbered.select(
+        "athlete_id", "activity_id", "list_position", "date_day", "name", "sport_type", "workout_type",
+        "distance_km", "moving_time_min", "pace_text", "elevation_m", "average_heartrate", "gear_name", "label",
+    )
 
 
 def activity_splits(splits: DataFrame, activity_ids=None) -> DataFrame:
