@@ -289,6 +289,27 @@ def zone_totals(zones_by_day: DataFrame, start=PRESET_30_DAYS[0], end=PRESET_30_
     return totals.withColumn("share", share)
 
 
+def zone_time_by_workout(zones: DataFrame, fct: DataFrame, start=PRESET_30_DAYS[0], end=PRESET_30_DAYS[1],
+                         sports=DEFAULT_SPORTS) -> DataFrame:
+    """Minutes per heart-rate zone for each athlete and workout type over a range,
+    with each zone's share of that workout type's zone minutes, to check for
+    example that easy runs stay in the low zones.
+
+    Zone seconds arrive at most five rows per activity, so the join to the runs
+    and the per-(athlete, workout type) share window see few rows.
+    """
+    runs = filter_activities(fct, start, end, sports).select(
+        "activity_id", "athlete_id", C.workout_or_regular("workout_type").alias("workout_type"))
+    dated = zones.select("activity_id", "zone", "seconds_in_zone").join(runs, "activity_id", "inner")
+    totals = dated.groupBy("athlete_id", "workout_type", "zone").agg(
+        F.count_distinct("activity_id").cast("int").alias("run_count"),
+        (F.sum("seconds_in_zone") / F.lit(60.0)).alias("minutes_in_zone"))
+    share = F.col("minutes_in_zone") / F.sum("minutes_in_zone").over(
+        Window.partitionBy("athlete_id", "workout_type"))
+    return totals.select("athlete_id", "workout_type", "zone", "run_count", "minutes_in_zone",
+                         share.alias("share"))
+
+
 def cadence_by_workout(fct: DataFrame, start=PRESET_30_DAYS[0], end=PRESET_30_DAYS[1],
                        sports=DEFAULT_SPORTS, workouts=None) -> DataFrame:
     runs = filter_activities(fct, start, end, sports, workouts).where(F.col("average_cadence").isNotNull())

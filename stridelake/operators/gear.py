@@ -42,6 +42,17 @@ def gear_weekly_usage(fct: DataFrame, start=PRESET_3_MONTHS[0], end=PRESET_3_MON
         F.sum("distance_km").alias("distance"))
 
 
+def weekly_gear_mileage_by_sport(fct: DataFrame, start=PRESET_3_MONTHS[0], end=PRESET_3_MONTHS[1]) -> DataFrame:
+    """Km and runs per athlete, Monday-based week, gear name and sport type, so
+    shoes used for road and trail running can be tracked apart on one view."""
+    in_range = ((F.col("start_date") >= _d(start).cast("timestamp"))
+                & (F.col("start_date") < F.date_add(_d(end), 1).cast("timestamp"))
+                & F.col("date_day").between(_d(start), _d(end)))
+    rows = fct.where(in_range & F.col("gear_name").isNotNull())
+    return rows.groupBy("athlete_id", C.week_monday("date_day").alias("week"), "gear_name", "sport_type").agg(
+        F.sum("distance_km").alias("distance_km"), F.count(F.lit(1)).cast("int").alias("run_count"))
+
+
 def gear_week_grid(usage: DataFrame) -> DataFrame:
     """Zero-filled usage per gear name over the athlete's observed weeks, from the
     name's first week on.

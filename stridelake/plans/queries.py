@@ -216,6 +216,12 @@ def zone_totals(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1])
     return D.zone_totals(hr_zone_distribution(spark, base_dir), start, end)
 
 
+def zone_time_by_workout(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                         sports=D.DEFAULT_SPORTS) -> DataFrame:
+    """Heart-rate zone minutes per athlete and workout type over a range."""
+    return D.zone_time_by_workout(stg_heartrate_zones(spark, base_dir), _fct(spark, base_dir), start, end, sports)
+
+
 def cadence_by_workout(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
                        sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
     return D.cadence_by_workout(_fct(spark, base_dir), start, end, sports, workouts)
@@ -266,6 +272,11 @@ def gear_weekly_usage(spark: SparkSession, base_dir: str, start=_R90[0], end=_R9
     return G.gear_weekly_usage(_fct(spark, base_dir), start, end)
 
 
+def weekly_gear_mileage_by_sport(spark: SparkSession, base_dir: str, start=_R90[0], end=_R90[1]) -> DataFrame:
+    """Weekly km per gear name and sport type over a range."""
+    return G.weekly_gear_mileage_by_sport(_fct(spark, base_dir), start, end)
+
+
 def gear_week_grid(spark: SparkSession, base_dir: str, start=_R90[0], end=_R90[1]) -> DataFrame:
     return G.gear_week_grid(G.gear_weekly_usage(_fct(spark, base_dir), start, end))
 

@@ -318,6 +318,14 @@ totals AS (SELECT athlete_id, zone, sum(total_minutes_in_zone) AS total_minutes
 SELECT athlete_id, zone, total_minutes, total_minutes / sum(total_minutes) OVER (PARTITION BY athlete_id) AS share
 FROM totals"""
 
+ZONE_TIME_BY_WORKOUT_SQL = f"""WITH {_STG}, {_FCT}, {_ZONES}, {_FILTERED},
+totals AS (
+  SELECT f.athlete_id, coalesce(f.workout_type, 'Regular') AS workout_type, z.zone,
+         CAST(count(DISTINCT f.activity_id) AS INT) AS run_count, sum(z.seconds_in_zone) / 60.0 AS minutes_in_zone
+  FROM zones z JOIN filtered f ON z.activity_id = f.activity_id GROUP BY 1, 2, 3
+)
+SELECT *, minutes_in_zone / sum(minutes_in_zone) OVER (PARTITION BY athlete_id, workout_type) AS share FROM totals"""
+
 CADENCE_BY_WORKOUT_SQL = f"""WITH {_STG}, {_FCT}, {_FILTERED}
 SELECT athlete_id, coalesce(workout_type, 'Regular') AS workout_type, avg(average_cadence) AS avg_cadence
 FROM filtered WHERE average_cadence IS NOT NULL GROUP BY 1, 2"""
@@ -418,6 +426,11 @@ grid AS (
 
 GEAR_WEEKLY_USAGE_SQL = f"WITH {_STG}, {_FCT}, {_USAGE} SELECT * FROM usage"
 
+WEEKLY_GEAR_MILEAGE_BY_SPORT_SQL = f"""WITH {_STG}, {_FCT}
+SELECT athlete_id, CAST(date_trunc('week', date_day) AS DATE) AS week, gear_name, sport_type,
+       sum(distance_km) AS distance_km, CAST(count(*) AS INT) AS run_count
+FROM fct WHERE date_day BETWEEN {_R90} AND gear_name IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
 GEAR_WEEK_GRID_SQL = f"WITH {_STG}, {_FCT}, {_USAGE} SELECT athlete_id, week, gear_name, distance FROM grid"
 
 GEAR_ROTATION_SQL = f"""WITH {_STG}, {_FCT}, {_USAGE}, {_DIM_GEAR},
@@ -532,6 +545,7 @@ DEFINITIONS.update({
     "daily_pace_lookup": DAILY_PACE_LOOKUP_SQL,
     "pace_vs_heartrate": PACE_VS_HEARTRATE_SQL,
     "zone_totals": ZONE_TOTALS_SQL,
+    "zone_time_by_workout": ZONE_TIME_BY_WORKOUT_SQL,
     "cadence_by_workout": CADENCE_BY_WORKOUT_SQL,
     "training_load_range": TRAINING_LOAD_RANGE_SQL,
     "ramp_rate": RAMP_RATE_SQL,
@@ -543,6 +557,7 @@ DEFINITIONS.update({
     "form_snapshot": FORM_SNAPSHOT_SQL,
     "gear_wear": GEAR_WEAR_SQL,
     "gear_weekly_usage": GEAR_WEEKLY_USAGE_SQL,
+    "weekly_gear_mileage_by_sport": WEEKLY_GEAR_MILEAGE_BY_SPORT_SQL,
     "gear_week_grid": GEAR_WEEK_GRID_SQL,
     "gear_rotation": GEAR_ROTATION_SQL,
     "activity_list": ACTIVITY_LIST_SQL,

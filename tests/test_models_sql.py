@@ -43,6 +43,7 @@ KEYS = {
     "daily_pace_lookup": ["athlete_id", "date_day"],
     "pace_vs_heartrate": ["activity_id"],
     "zone_totals": ["athlete_id", "zone"],
+    "zone_time_by_workout": ["athlete_id", "workout_type", "zone"],
     "cadence_by_workout": ["athlete_id", "workout_type"],
     "training_load_range": ["athlete_id", "date_day"],
     "ramp_rate": ["athlete_id", "date_day"],
@@ -54,6 +55,7 @@ KEYS = {
     "form_snapshot": ["athlete_id"],
     "gear_wear": ["gear_id"],
     "gear_weekly_usage": ["athlete_id", "week", "gear_name"],
+    "weekly_gear_mileage_by_sport": ["athlete_id", "week", "gear_name", "sport_type"],
     "gear_week_grid": ["athlete_id", "week", "gear_name"],
     "gear_rotation": ["athlete_id", "week", "gear_name"],
     "activity_list": ["activity_id"],
