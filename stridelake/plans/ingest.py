@@ -38,17 +38,23 @@ def _order(pos: Column | None = None) -> Column:
 
 # ---- upserts -----------------------------------------------------------------
 
+# A daily sync changes a few activities per athlete; below this many touched
+# keys the stored table is split by a broadcast key set instead of shuffled whole.
+SYNC_TOUCHED_KEY_LIMIT = 1_000_000
+
+
 def upsert_activities(run_activities: DataFrame, activity_docs: DataFrame,
-                      ingested_at: Column | None = None) -> DataFrame:
+                      ingested_at: Column | None = None, touched_key_limit: int | None = None) -> DataFrame:
     """Apply normalised activity documents by activity_id, field by field."""
     return merge_changes(
         run_activities, activity_docs, ["activity_id"], S.ACTIVITY_FIELDS, _order(),
         forced={"athlete_id": F.col("athlete_id")},
-        stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()))
+        stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()),
+        touched_key_limit=touched_key_limit)
 
 
 def upsert_stream_samples(sensor_samples: DataFrame, sample_rows: DataFrame,
-                          ingested_at: Column | None = None) -> DataFrame:
+                          ingested_at: Column | None = None, touched_key_limit: int | None = None) -> DataFrame:
     """Apply per-sample rows of stream documents by (activity_id, time_offset).
 
     Within one document the first position of a repeated time wins (negative
@@ -58,19 +64,21 @@ def upsert_stream_samples(sensor_samples: DataFrame, sample_rows: DataFrame,
         sensor_samples, sample_rows, ["activity_id", "time_offset"], S.SAMPLE_FIELDS,
         _order(-F.col("_pos")),
         forced={"athlete_id": F.col("athlete_id"), "source": F.lit("api")},
-        stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()))
+        stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()),
+        touched_key_limit=touched_key_limit)
 
 
-def upsert_laps(lap_splits: DataFrame, lap_rows: DataFrame) -> DataFrame:
+def upsert_laps(lap_splits: DataFrame, lap_rows: DataFrame, touched_key_limit: int | None = None) -> DataFrame:
     """Apply lap entries by (activity_id, lap_index); later entries win."""
     return merge_changes(lap_splits, lap_rows, ["activity_id", "lap_index"], S.LAP_FIELDS,
-                         _order(F.col("_pos")), forced={"athlete_id": F.col("athlete_id")})
+                         _order(F.col("_pos")), forced={"athlete_id": F.col("athlete_id")},
+                         touched_key_limit=touched_key_limit)
 
 
-def upsert_gear(gear_records: DataFrame, gear_docs: DataFrame) -> DataFrame:
+def upsert_gear(gear_records: DataFrame, gear_docs: DataFrame, touched_key_limit: int | None = None) -> DataFrame:
     """Apply normalised gear documents by gear_id (matched exactly)."""
     return merge_changes(gear_records, gear_docs, ["gear_id"], S.GEAR_FIELDS, _order(),
-                         forced={"athlete_id": F.col("athlete_id")})
+                         forced={"athlete_id": F.col("athlete_id")}, touched_key_limit=touched_key_limit)
 
 
 # ---- rejects -----------------------------------------------------------------
@@ -109,9 +117,11 @@ def _write(df: DataFrame, path: str) -> str:
 
 
 def apply_documents(raw: dict[str, DataFrame], activity_payloads: DataFrame, stream_payloads: DataFrame,
-                    gear_payloads: DataFrame, ingested_at: Column | None = None) -> dict[str, DataFrame]:
+                    gear_payloads: DataFrame, ingested_at: Column | None = None,
+                    touched_key_limit: int | None = None) -> dict[str, DataFrame]:
     """Merge activity, lap, stream and gear documents into the four raw tables
-    (lazy; nothing is written)."""
+    (lazy; nothing is written). ``touched_key_limit`` lets small change sets
+    leave untouched stored rows unshuffled (see :func:`merge_changes`)."""
     stamp = ingested_at if ingested_at is not None else load_time()
     parsed = P.parse_activity_documents(activity_payloads)
     docs = parsed.where(F.col("_reject_reason").isNull()).drop("_splits", "_reject_reason")
@@ -119,10 +129,10 @@ def apply_documents(raw: dict[str, DataFrame], activity_payloads: DataFrame, str
     samples = P.stream_sample_rows(stream_payloads)
     gear = P.normalize_gear_payloads(gear_payloads)
     return {
-        "run_activities": upsert_activities(raw["run_activities"], docs, stamp),
-        "lap_splits": upsert_laps(raw["lap_splits"], laps),
-        "sensor_samples": upsert_stream_samples(raw["sensor_samples"], samples, stamp),
-        "gear_records": upsert_gear(raw["gear_records"], gear),
+        "run_activities": upsert_activities(raw["run_activities"], docs, stamp, touched_key_limit),
+        "lap_splits": upsert_laps(raw["lap_splits"], laps, touched_key_limit),
+        "sensor_samples": upsert_stream_samples(raw["sensor_samples"], samples, stamp, touched_key_limit),
+        "gear_records": upsert_gear(raw["gear_records"], gear, touched_key_limit),
         "rejected_inputs": rejected_inputs(activity_payloads, stream_payloads, gear_payloads),
     }
 
@@ -173,7 +183,7 @@ def sync_recent_activities(spark: SparkSession, raw: dict[str, DataFrame], activ
     """Daily sync: apply only the n most recent activities per athlete, with their
     streams, laps and gear; write the raw tables under ``out_dir``."""
     acts, streams, gear = select_recent(activity_payloads, stream_payloads, gear_payloads, n)
-    tables = apply_documents(raw, acts, streams, gear)
+    tables = apply_documents(raw, acts, streams, gear, touched_key_limit=SYNC_TOUCHED_KEY_LIMIT)
     tables["rejected_inputs"] = rejected_inputs(acts, streams, gear)
     return read_written(spark, write_tables(tables, out_dir))
 

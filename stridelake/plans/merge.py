@@ -10,6 +10,13 @@ depend on how documents are split into batches.
 Plan shape: one aggregation of the changes by key (partial aggregation runs
 map-side, so repeated documents for a hot key collapse before the shuffle) and
 one full outer join with the stored table on the same key.
+
+When a change set touches few keys (a daily sync), ``touched_key_limit`` avoids
+shuffling the whole stored table: the distinct values of the first key column
+are counted, and if they stay under the limit that set is broadcast and splits
+the stored table into touched rows (which go through the join) and untouched
+rows (which pass through without a shuffle). Above the limit the plain plan is
+used, so nothing is broadcast without a measured size.
 """
 
 from __future__ import annotations
@@ -57,6 +64,7 @@ def merge_changes(
     forced: dict[str, Column] | None = None,
     stamp: tuple[str, Column] | None = None,
     respect_versions: bool = True,
+    touched_key_limit: int | None = None,
 ) -> DataFrame:
     """Merge ``changes`` into ``stored`` by ``key``.
 
@@ -66,10 +74,18 @@ def merge_changes(
     ``respect_versions=False`` changes always win over stored values (a plain
     overwrite); the best change per key is still chosen by ``order``.
     Returns the merged table with the stored table's columns plus ``_field_versions``.
+    With ``touched_key_limit``, see the module note; the result is the same.
     """
     forced = forced or {}
     all_fields = list(fields) + [f for f in forced if f not in fields]
     base = with_versions(stored, all_fields)
+    untouched = None
+    if touched_key_limit is not None:
+        touched = changes.select(key[0]).where(F.col(key[0]).isNotNull()).distinct()
+        if touched.limit(touched_key_limit + 1).count() <= touched_key_limit:
+            keys = F.broadcast(touched)
+            untouched = base.join(keys, key[0], "left_anti")
+            base = base.join(keys, key[0], "left_semi")
     ch = changes.select(
         *[F.col(k) for k in key],
         order.alias("_ord"),
@@ -112,7 +128,12 @@ def merge_changes(
         if f not in stored_fields:
             raise ValueError(f"change field {f} is not a column of the stored table")
     versions = F.struct(*[version_cols[f] for f in all_fields]).cast(versions_type(all_fields))
-    return joined.select(*out_cols, versions.alias(VERSIONS))
+    merged = joined.select(*out_cols, versions.alias(VERSIONS))
+    if untouched is None:
+        return merged
+    # Untouched rows keep their values; versions are rebuilt as the join would.
+    kept = F.struct(*[stored_versions[f].alias(f) for f in all_fields]).cast(versions_type(all_fields))
+    return merged.unionByName(untouched.select(*[F.col(c) for c in stored_fields], kept.alias(VERSIONS)))
 
 
 def without_versions(df: DataFrame) -> DataFrame:

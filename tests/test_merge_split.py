@@ -1,0 +1,55 @@
+"""Splitting the stored table by a broadcast set of touched keys changes no result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from stridelake.plans import ingest
+from stridelake.sources.tables import read_raw, read_table
+
+STAMP = dt.datetime(2027, 1, 1, 2, 0, 0)
+
+
+def _multiset(df):
+    def freeze(v):
+        if isinstance(v, dict):
+            return tuple(sorted((k, freeze(x)) for k, x in v.items()))
+        if isinstance(v, list):
+            return tuple(freeze(x) for x in v)
+        if isinstance(v, float) and v != v:
+            return "nan"
+        return v
+    return Counter(freeze(r.asDict(recursive=True)) for r in df.collect())
+
+
+def _apply(spark, base, limit):
+    raw = read_raw(spark, base)
+    return ingest.apply_documents(
+        raw, read_table(spark, base, "activity_payloads"), read_table(spark, base, "stream_payloads"),
+        read_table(spark, base, "gear_payloads"), F.lit(STAMP).cast("timestamp"), touched_key_limit=limit)
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_split_and_plain_merges_agree(spark, data_root, copy):
+    base = os.path.join(data_root, copy)
+    plain = _apply(spark, base, None)
+    split = _apply(spark, base, 10_000_000)
+    for name in ("run_activities", "lap_splits", "sensor_samples", "gear_records"):
+        assert _multiset(split[name]) == _multiset(plain[name]), name
+
+
+def test_split_broadcasts_the_touched_keys(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    plan = _apply(spark, base, 10_000_000)["sensor_samples"]._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+
+
+def test_limit_below_the_touched_keys_keeps_the_plain_plan(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    plan = _apply(spark, base, 0)["sensor_samples"]._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan
