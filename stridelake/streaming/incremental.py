@@ -174,8 +174,10 @@ def incremental_activity_stream(spark: SparkSession, landing_dir: str, run_activ
         folder = state.new_folder(batch_id)
         written = {}
         if touched:
-            acts = ingest.upsert_activities(state.table("run_activities", touched, man), docs)
-            laps = ingest.upsert_laps(state.table("lap_splits", touched, man), P.laps_from_documents(parsed))
+            acts = ingest.upsert_activities(state.table("run_activities", touched, man), docs,
+                                            touched_key_limit=ingest.SYNC_TOUCHED_KEY_LIMIT)
+            laps = ingest.upsert_laps(state.table("lap_splits", touched, man), P.laps_from_documents(parsed),
+                                     touched_key_limit=ingest.SYNC_TOUCHED_KEY_LIMIT)
             written["run_activities"] = state.write(folder, "run_activities", acts, touched)
             written["lap_splits"] = state.write(folder, "lap_splits", laps, touched)
         state.commit(batch_id, folder, written, man, ingest.rejected_inputs(activity_payloads=batch))
@@ -201,7 +203,8 @@ def incremental_stream_samples(spark: SparkSession, landing_dir: str, sensor_sam
         written = {}
         if touched:
             merged = ingest.upsert_stream_samples(state.table("sensor_samples", touched, man),
-                                                  P.stream_sample_rows(batch))
+                                                  P.stream_sample_rows(batch),
+                                                  touched_key_limit=ingest.SYNC_TOUCHED_KEY_LIMIT)
             written["sensor_samples"] = state.write(folder, "sensor_samples", merged, touched)
         state.commit(batch_id, folder, written, man, ingest.rejected_inputs(stream_payloads=batch))
 
@@ -234,7 +237,7 @@ def incremental_training_load(spark: SparkSession, landing_dir: str, run_activit
         written = {}
         if touched:
             before = state.table("run_activities", touched, man)
-            merged = ingest.upsert_activities(before, docs)
+            merged = ingest.upsert_activities(before, docs, touched_key_limit=ingest.SYNC_TOUCHED_KEY_LIMIT)
             written["run_activities"] = state.write(folder, "run_activities", merged, touched)
             changed_ids = docs.select("activity_id").distinct()
             athletes = (docs.select("athlete_id")
