@@ -238,6 +238,25 @@ def test_device_records_convert_semicircles(spark):
     assert out[("f/901.fit", 0)]["longitude"] == -90.0 and out[("f/901.fit", 0)]["activity_id"] == 901
 
 
+def test_device_records_without_a_path_form_one_group(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(n, t) for n, t in [
+        ("file_path", T.StringType()), ("record_index", T.IntegerType()), ("athlete_id", T.LongType()),
+        ("timestamp", T.TimestampType()), ("heart_rate", T.IntegerType()), ("cadence", T.IntegerType()),
+        ("position_lat", T.DoubleType()), ("position_long", T.DoubleType()), ("altitude", T.DoubleType()),
+        ("speed", T.DoubleType()), ("distance", T.DoubleType()), ("power", T.IntegerType())]])
+    rows = [(None, 0, 1, T0 + dt.timedelta(seconds=10), 120, None, float(2 ** 30), 10.0, None, None, None, None),
+            (None, 1, 1, T0 + dt.timedelta(seconds=14), 121, None, 20.0, 20.0, None, None, None, None),
+            ("f/902.fit", 0, 1, T0, 130, None, 20.0, 20.0, None, None, None, None)]
+    out = FL.normalize_device_records(spark.createDataFrame(rows, schema)).collect()
+    no_path = sorted((r for r in out if r["file_path"] is None), key=lambda r: r["record_index"])
+    # Offsets count from the group's first record; the group's latitudes are semicircles.
+    assert [r["time_offset"] for r in no_path] == [0, 4]
+    assert no_path[0]["latitude"] == pytest.approx(90.0) and no_path[0]["longitude"] == 10.0
+    other = [r for r in out if r["file_path"] == "f/902.fit"]
+    assert len(other) == 1 and other[0]["latitude"] == 20.0 and other[0]["time_offset"] == 0
+
+
 def test_landing_folder_readers(spark, tmp_path):
     from stridelake.sources import landing
 
