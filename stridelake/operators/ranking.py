@@ -5,10 +5,12 @@ one task. That is fine for bounded groups (an athlete's days, a top-k with a
 group limit), but a full numbering of a group that can hold a large share of
 the rows needs the sort split across tasks:
 
-1. Range-partition on (group, order, unique tiebreaker). The partitioner cuts on
-   the whole key, so one group (even a block of identical rows, which the
-   tiebreaker tells apart) spans many partitions, each a contiguous slice of
-   the global order.
+1. Range-partition on (group, order, tiebreaker). The tiebreaker is a hash of
+   the row plus a copy number (identical rows are counted by a map-side
+   aggregate and numbered 1..n), so every row has a distinct key that a
+   recomputed task reproduces exactly. The partitioner cuts on the whole key,
+   so one group, even a block of identical rows, spans many partitions, each a
+   contiguous slice of the global order.
 2. Record each row's partition and position inside its sorted partition, and
    checkpoint, so that every later use sees the same partitions.
 3. Count rows per (partition, group): a small table. A running sum over it,
@@ -32,11 +34,14 @@ def row_number_within(df: DataFrame, group: str, order: Sequence[Column], name:
     """``df`` with ``name`` = 1, 2, ... per ``group`` value in ``order``.
 
     Rows that tie on ``order`` get distinct numbers in an unspecified order, as
-    with ``row_number()``. Needs a checkpoint directory (``spark.checkpoint.dir``).
+    with ``row_number()``. Columns must be groupable (no maps). Needs a
+    checkpoint directory (``spark.checkpoint.dir``).
     """
     cols = df.columns
-    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
-    sort_key = [F.col(group).asc_nulls_first(), *order, F.col("_tie").asc()]
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = copies.select(*cols, F.xxhash64(*cols).alias("_h"),
+                          F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_copy"))
+    sort_key = [F.col(group).asc_nulls_first(), *order, F.col("_h").asc(), F.col("_copy").asc()]
     ranked = (keyed.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
