@@ -39,3 +39,18 @@ def test_one_large_group_is_numbered_through(spark):
     out = row_number_within(df, "g", [F.col("id").desc()], "n")
     assert out.where("n = 1").select("id").first()["id"] == 3999
     assert out.agg(F.max("n")).first()[0] == 4000
+
+
+def test_numbering_repeats_exactly_and_copies_are_consecutive(spark):
+    rows = [(1, d % 7, d) for d in range(500)] + [(1, 3, 1000)] * 40 + [(2, 1, 1)] * 3
+    df = spark.createDataFrame(rows, "athlete_id bigint, day int, run_id int").repartition(6)
+
+    def numbering():
+        out = row_number_within(df, "athlete_id", [F.col("day").desc()], "pos").collect()
+        return sorted((r["athlete_id"], r["day"], r["run_id"], r["pos"]) for r in out)
+
+    first, second = numbering(), numbering()
+    assert first == second
+    copies = sorted(p for a, d, i, p in first if (a, d, i) == (1, 3, 1000))
+    assert len(copies) == 40 and copies == list(range(copies[0], copies[0] + 40))
+    assert sorted(p for a, _, _, p in first if a == 2) == [1, 2, 3]
