@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.session import new_run_folder
@@ -60,11 +60,13 @@ def _pairs(text: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: code(i) * PRINTABLE + code(i + 1))
 
 
-def train_markov(samples: DataFrame, smoothing: float = 0.5) -> DataFrame:
+def train_markov(samples: DataFrame, smoothing: float = 20.0) -> DataFrame:
     """One row, ``ratios``: log P(next | char) of random minus ordinary strings, per character pair.
 
     ``samples`` has ``value`` and ``is_random``. Strings that are null, shorter than
     two characters or not printable ASCII teach nothing. Without samples every ratio is 0.
+    A rare pair leans on how common its second character is, with the weight of
+    ``smoothing`` occurrences.
     """
     spark = samples.sparkSession
     counts = (
@@ -77,23 +79,25 @@ def train_markov(samples: DataFrame, smoothing: float = 0.5) -> DataFrame:
         spark.range(PRINTABLE * PRINTABLE).select(F.col("id").cast("int").alias("cell"))
         .join(counts, F.col("cell") == F.col("pair"), "left").na.fill(0, ["random", "ordinary"])
     )
-    # The table has one cell per pair of printable characters, whatever the corpus size.
-    ratios = table.groupBy((F.col("cell") / PRINTABLE).cast("int").alias("char")).agg(
-        F.sum("random").alias("all_random"), F.sum("ordinary").alias("all_ordinary"),
-        F.collect_list(F.struct("cell", "random", "ordinary")).alias("cells"),
-    ).select("all_random", "all_ordinary", F.inline("cells"))
-    log_share = lambda n, total: F.log((F.col(n) + smoothing) / (F.col(total) + smoothing * PRINTABLE))
-    ratio = log_share("random", "all_random") - log_share("ordinary", "all_ordinary")
+    # One cell per pair of printable characters, whatever the size of the corpus.
+    before, after = (F.col("cell") / PRINTABLE).cast("int"), F.col("cell") % PRINTABLE
+
+    def log_share(kind: str) -> Column:
+        total = lambda *by: F.sum(kind).over(Window.partitionBy(*by))
+        next_share = (total(after) + 1) / (total(F.lit(0)) + PRINTABLE)
+        return F.log((F.col(kind) + smoothing * next_share) / (total(before) + smoothing))
+
+    ratios = table.select("cell", (log_share("random") - log_share("ordinary")).alias("ratio"))
     return ratios.agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("cell", ratio.alias("ratio")))), lambda x: x["ratio"]).alias("ratios"))
+        F.sort_array(F.collect_list(F.struct("cell", "ratio"))), lambda x: x["ratio"]).alias("ratios"))
 
 
 def training_samples(docs: DataFrame, matches: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      sample_documents: int = 2000) -> DataFrame:
     """Labelled strings: what the rules matched is random, words of prose are ordinary.
 
-    Random strings come from all matches. Ordinary ones are the words of six
-    characters or more in ``sample_documents`` documents, those whose hashed ids
+    Random strings come from all matches. Ordinary ones are the words of 6 to 19
+    characters, too short to be candidates themselves, in ``sample_documents`` documents, those whose hashed ids
     are smallest, without the words the rules matched.
     """
     secrets = F.concat(F.transform("assign", lambda s: s["value"]), F.transform("access", lambda s: s["hit"]),
@@ -103,7 +107,8 @@ def training_samples(docs: DataFrame, matches: DataFrame, id_column: str = "doc_
               .orderBy(F.xxhash64("id"), "id").limit(sample_documents))
     prose = F.regexp_replace("body", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
     words = F.regexp_extract_all(prose, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
-    return random.unionByName(sample.select(F.explode(words).alias("value"), F.lit(False).alias("is_random")))
+    ordinary = sample.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
+    return random.unionByName(ordinary.where(F.length("value") < 20))
 
 
 def scan_secrets(matches: DataFrame, model: DataFrame, threshold: float = 1.0) -> DataFrame:
