@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import exact_dedup, secret_scan
+from stridelake.llm import bpe, exact_dedup, packing, secret_scan
 from stridelake.sources.tables import read_table
 
 
@@ -26,3 +26,19 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *(count(k).alias(f"n_{k}") for k in secret_scan.KINDS[:3]),
         F.sha2(listed("rule_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Token count and digests of the ids and the decoded text of every document."""
+    path = bpe.tokenizer_path(tokenizer)
+    encoded = bpe.encode(read_table(spark, base_dir, "documents"), path)
+    return bpe.decode(encoded, path).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Place of every document, or piece of a long one, in sequences of 2048 tokens."""
+    docs = read_table(spark, base_dir, "documents")
+    return packing.pack_documents(docs, bpe.tokenizer_path(tokenizer)).withColumnRenamed("id", "doc_id")
