@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, exact_dedup, packing, secret_scan
+from stridelake.llm import bpe, exact_dedup, near_duplicates, packing, secret_scan
 from stridelake.sources.tables import read_table
 
 
@@ -42,3 +42,9 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer: str = "word_
     """Place of every document, or piece of a long one, in sequences of 2048 tokens."""
     docs = read_table(spark, base_dir, "documents")
     return packing.pack_documents(docs, bpe.tokenizer_path(tokenizer)).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Component of documents whose sets of three-word shingles are alike to 90 percent."""
+    docs = read_table(spark, base_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs, words=3, percent=90).withColumnRenamed("id", "doc_id")
