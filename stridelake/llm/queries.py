@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, exact_dedup, near_duplicates, packing, secret_scan
+from stridelake.llm import bpe, exact_dedup, language_id, near_duplicates, packing, secret_scan, warc
+from stridelake.session import new_run_folder
 from stridelake.sources.tables import read_table
 
 
@@ -48,3 +49,30 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component of documents whose sets of three-word shingles are alike to 90 percent."""
     docs = read_table(spark, base_dir, "documents")
     return near_duplicates.near_duplicate_classes(docs, words=3, percent=90).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, base_dir, "documents")
+    profiles = language_id.train_profiles(docs.where(~held_out))
+    return language_id.identify(docs, profiles).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, base_dir: str, shortest_revisit: int = 1000) -> DataFrame:
+    """Write all pages as web archives, repeated payloads as revisits, and list the records read back."""
+    pages = read_table(spark, base_dir, "pages").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    first = (pages.where(F.octet_length("payload") >= shortest_revisit).groupBy("digest")
+             .agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    record = lambda page: F.concat(F.lit("urn:page:"), page)
+    again = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
+    folder = new_run_folder(spark, "archives")
+    warc.write_archives(pages.join(first, "digest", "left").select(
+        record(F.col("page_id")).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
+        F.col("url").alias("target_uri"), F.when(again, record(F.col("first"))).alias("refers_to"), "payload"), folder)
+    page = lambda name: F.substring_index(name, ":", -1).cast("long")
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
