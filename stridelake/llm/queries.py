@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, exact_dedup, language_id, near_duplicates, packing, secret_scan, warc
+from stridelake.llm import bpe, exact_dedup, language_id, mtree, near_duplicates, ngram_lm, packing, secret_scan, warc
 from stridelake.session import new_run_folder
 from stridelake.sources.tables import read_table
 
@@ -76,3 +76,22 @@ def archived_pages(spark: SparkSession, base_dir: str, shortest_revisit: int = 1
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under a bigram model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_table(spark, base_dir, "documents")
+    model = ngram_lm.train(docs.where(~held_out))
+    return ngram_lm.score(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.words + model.texts).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str, scale: int = 1024) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others, in whole numbers."""
+    usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, base_dir, "embeddings").where(usable).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+    found = mtree.top_inner_products(vectors.where("id % 100 = 0"), vectors)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
