@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, exact_dedup, language_id, mtree, near_duplicates, ngram_lm, packing, secret_scan, warc
+from stridelake.llm import bpe, exact_dedup, language_id, licences, mtree, near_duplicates, ngram_lm, packing, secret_scan, warc
 from stridelake.session import new_run_folder
 from stridelake.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str, scale: int = 1024) ->
         F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
     found = mtree.top_inner_products(vectors.where("id % 100 = 0"), vectors)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def licence_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paragraphs of all documents that state a licence, with its family."""
+    return licences.find_licences(read_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
