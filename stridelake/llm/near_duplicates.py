@@ -78,6 +78,25 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, tokens binary")
 
 
+def _loners(tokens: DataFrame, percent: int) -> DataFrame:
+    """Ids of sets with so many tokens of their own that no other set can be alike.
+
+    In a large family of edited copies most are near the common origin, but not near
+    each other. Their own edits show that without comparing any two.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                sets = [np.frombuffer(t, np.int64) for t in batch.column(1).slice(at, 500).to_pylist()]
+                sizes = np.array([len(x) for x in sets])
+                ids = np.repeat(batch.column(0).slice(at, 500).to_numpy(), sizes)
+                yield pa.record_batch({"id": ids, "n": np.repeat(sizes, sizes), "token": np.concatenate(sets)})
+
+    own = (tokens.mapInArrow(run, "id long, n long, token long").groupBy("token")
+           .agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("id", "n")).alias("holder")).where("holders = 1"))
+    return own.groupBy("holder").agg(F.count(F.lit(1)).alias("own")).where(f"100 * own > {100 - percent} * holder.n").select("holder.id")
+
+
 def _shared(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` with ``size_a``, ``size_b`` and ``shared``, the number of common tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +127,8 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     ``percent`` or more. The work goes in five steps:
 
     1. Documents with equal sets become one; the smallest id stands for them.
-    2. Min-hash bands put similar sets into buckets. In every bucket the set that has
+    2. Min-hash bands put similar sets into buckets. Sets with too many tokens that no
+       other set in any bucket has cannot link, and leave. In every bucket the set that has
        most company is the leader, and all others are compared with it.
     3. Sets linked to a leader form its group, in pages of about ``PAGE`` members. The
        tokens of a page's members are stored as one union.
@@ -123,7 +143,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
 
     A document without words has size 0 and is its own component, as is a null text.
     Ids are whole numbers; rows with a null id are left out; rows repeating an id
-    count as copies of one document only if their texts link. Other columns are
+    are one document with the links of all its texts. Other columns are
     ignored. An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -137,15 +157,20 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     prints = kept("prints", _prints(texts, words))
 
     sets = prints.where("n > 0").groupBy("k1", "k2", "n", "bands").agg(F.min("id").alias("id"))
-    banded = sets.select("id", F.posexplode("bands").alias("band", "key")).select("id", F.xxhash64("band", "key").alias("bucket"))
+    banded = sets.select("id", "n", F.posexplode("bands").alias("band", "key")).select("id", "n", F.xxhash64("band", "key").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
     members = kept("members", banded.join(crowded, "bucket"))
 
-    weight = members.groupBy("id").agg(F.sum("company").alias("weight"))
-    tokens = kept("tokens", _sets(texts.join(weight.select("id"), "id", "left_semi"), words)).dropDuplicates(["id"])
-    ranked = members.join(weight, "id").select("bucket", "id", F.struct("weight", (-F.col("id")).alias("id")).alias("rank"))
-    leaders = ranked.groupBy("bucket").agg((-F.max("rank")["id"]).alias("leader"))
-    pairs = members.join(leaders, "bucket").select(F.col("id").alias("a"), F.col("leader").alias("b")).where("a != b").distinct()
+    tokens = kept("tokens", _sets(texts.join(members.select("id").distinct(), "id", "left_semi"), words))
+    members = members.join(kept("loners", _loners(tokens, percent)), "id", "left_anti")
+
+    weight = members.groupBy("id", "n").agg(F.sum("company").alias("weight"))
+    ranked = members.join(weight.drop("n"), "id").select("bucket", F.struct("weight", (-F.col("id")).alias("id"), "n").alias("rank"))
+    leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("rank")).select("bucket", (-F.col("rank.id")).alias("leader"), "rank.n")
+    # Sets whose sizes differ too much cannot be alike, so their tokens need not meet.
+    fits = f"100 * least(members.n, leaders.n) >= {percent} * greatest(members.n, leaders.n)"
+    pairs = kept("pairs", members.alias("members").join(leaders.alias("leaders"), "bucket").where(fits)
+                 .select(F.col("id").alias("a"), F.col("leader").alias("b")).where("a != b").distinct())
     led = kept("led", _shared(pairs, tokens, tokens).where(_alike(percent)))
 
     component = connected_components(led.select("a", "b"))
@@ -154,15 +179,17 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     paged = leader.join(pages, "leader").select(
         F.col("a").alias("id"), F.struct("leader", F.pmod(F.xxhash64("a"), "pages").alias("page")).alias("page"))
     placed = kept("placed", (
-        weight.select("id").join(component.withColumnRenamed("node", "id"), "id", "left").join(paged, "id", "left")
-        .select("id", F.coalesce("component", "id").alias("component"),
+        weight.select("id", "n").join(component.withColumnRenamed("node", "id"), "id", "left").join(paged, "id", "left")
+        .select("id", "n", F.coalesce("component", "id").alias("component"),
                 F.coalesce("page", F.struct(F.col("id").alias("leader"), F.lit(-1).cast("long").alias("page"))).alias("page"))))
 
     homes = members.select("bucket", "id").join(placed, "id")
     mixed = homes.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
     homes = homes.join(mixed, "bucket")
-    present = homes.select("bucket", F.col("page").alias("b"), F.col("component").alias("other")).distinct()
-    strangers = kept("strangers", homes.join(present, "bucket").where("component != other").select(F.col("id").alias("a"), "b").distinct())
+    sizes = placed.groupBy(F.col("page").alias("b")).agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    present = homes.select("bucket", F.col("page").alias("b"), F.col("component").alias("other")).distinct().join(sizes, "b")
+    fits = f"component != other and 100 * largest >= {percent} * n and 100 * n >= {percent} * smallest"
+    strangers = kept("strangers", homes.join(present, "bucket").where(fits).select(F.col("id").alias("a"), "b").distinct())
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         union = np.unique(np.concatenate([np.frombuffer(t, np.uint64) for t in rows["tokens"]]))
@@ -178,7 +205,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     bound = _shared(strangers, tokens, unions).join(unions.select(F.col("id").alias("b"), "least"), "b").where(
         f"100 * shared >= {percent} * (size_a + greatest(least, shared) - shared)")
     opened = bound.select("a", F.col("b").alias("page")).join(placed.select(F.col("id").alias("b"), "page"), "page")
-    late = _shared(opened.select("a", "b").where("a != b"), tokens, tokens).where(_alike(percent))
+    late = kept("late", _shared(opened.select("a", "b").where("a != b"), tokens, tokens).where(_alike(percent)))
 
     linked = connected_components(led.select("a", "b").unionByName(late.select("a", "b")))
     classes = sets.select("k1", "k2", "n", F.col("id").alias("first")).join(linked.withColumnRenamed("node", "first"), "first", "left")
