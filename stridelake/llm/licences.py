@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-FEATURES = 1 << 14
+FEATURES = 1 << 12
 
 # Notices by which texts state their licence, by family.
 TEMPLATES = {
@@ -88,7 +88,7 @@ class LicenceClassifier:
                   HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="one"),
                   HashingTF(numFeatures=FEATURES, binary=True, inputCol="pairs", outputCol="two"),
                   VectorAssembler(inputCols=["one", "two"], outputCol="features"),
-                  LogisticRegression(maxIter=20, regParam=0.0005, family="multinomial", probabilityCol="unscaled")]
+                  LogisticRegression(maxIter=10, regParam=0.0005, family="multinomial", probabilityCol="unscaled")]
         labelled = labels.transform(rows)
         model = Pipeline(stages=stages).fit(labelled.where(~F.col("held_out")))
         held = model.transform(labelled.where("held_out")).select("label", vector_to_array("rawPrediction").alias("raw"))

@@ -16,6 +16,7 @@ from stridelake.session import new_run_folder
 
 BANDS, ROWS = 28, 4
 PAGE = 1024  # members whose tokens make one union
+PEELS = 3
 _seeds = np.random.default_rng(6).integers(1, 1 << 63, (BANDS * ROWS + 2, 2), dtype=np.uint64) | np.uint64(1)
 
 
@@ -78,8 +79,8 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, tokens binary")
 
 
-def _loners(tokens: DataFrame, percent: int) -> DataFrame:
-    """Ids of sets with so many tokens of their own that no other set can be alike.
+def _own_tokens(tokens: DataFrame) -> DataFrame:
+    """``id, own``: how many tokens a set has that no other set has; sets without any are left out.
 
     In a large family of edited copies most are near the common origin, but not near
     each other. Their own edits show that without comparing any two.
@@ -90,11 +91,11 @@ def _loners(tokens: DataFrame, percent: int) -> DataFrame:
                 sets = [np.frombuffer(t, np.int64) for t in batch.column(1).slice(at, 500).to_pylist()]
                 sizes = np.array([len(x) for x in sets])
                 ids = np.repeat(batch.column(0).slice(at, 500).to_numpy(), sizes)
-                yield pa.record_batch({"id": ids, "n": np.repeat(sizes, sizes), "token": np.concatenate(sets)})
+                yield pa.record_batch({"id": ids, "token": np.concatenate(sets)})
 
-    own = (tokens.mapInArrow(run, "id long, n long, token long").groupBy("token")
-           .agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("id", "n")).alias("holder")).where("holders = 1"))
-    return own.groupBy("holder").agg(F.count(F.lit(1)).alias("own")).where(f"100 * own > {100 - percent} * holder.n").select("holder.id")
+    own = (tokens.mapInArrow(run, "id long, token long").groupBy("token")
+           .agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("id")).where("holders = 1"))
+    return own.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
 
 
 def _shared(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -127,8 +128,8 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     ``percent`` or more. The work goes in five steps:
 
     1. Documents with equal sets become one; the smallest id stands for them.
-    2. Min-hash bands put similar sets into buckets. Sets with too many tokens that no
-       other set in any bucket has cannot link, and leave. In every bucket the set that has
+    2. Min-hash bands put similar sets into buckets. Sets leave a bucket when they have too
+       many tokens that no other set has, so that they cannot link there. In every bucket the set that has
        most company is the leader, and all others are compared with it.
     3. Sets linked to a leader form its group, in pages of about ``PAGE`` members. The
        tokens of a page's members are stored as one union.
@@ -162,13 +163,20 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     members = kept("members", banded.join(crowded, "bucket"))
 
     tokens = kept("tokens", _sets(texts.join(members.select("id").distinct(), "id", "left_semi"), words))
-    members = members.join(kept("loners", _loners(tokens, percent)), "id", "left_anti")
-
-    weight = members.groupBy("id", "n").agg(F.sum("company").alias("weight"))
-    ranked = members.join(weight.drop("n"), "id").select("bucket", F.struct("weight", (-F.col("id")).alias("id"), "n").alias("rank"))
-    leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("rank")).select("bucket", (-F.col("rank.id")).alias("leader"), "rank.n")
-    # Sets whose sizes differ too much cannot be alike, so their tokens need not meet.
-    fits = f"100 * least(members.n, leaders.n) >= {percent} * greatest(members.n, leaders.n)"
+    for turn in range(PEELS):  # who leaves takes tokens along, so others may have to follow
+        own = _own_tokens(tokens.join(members.select("id").distinct(), "id", "left_semi") if turn else tokens)
+        members = members.select("bucket", "company", "id", "n").join(own, "id", "left").withColumn(
+            "common", F.col("n") - F.coalesce("own", F.lit(0)))
+        smallest = members.groupBy("bucket").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("left"))
+        members = kept(f"hopeful-{turn}", members.join(smallest, "bucket").where(
+            f"left > 1 and 100 * common >= {percent} * (n - common + greatest(smallest, common))").drop("own", "smallest", "left"))
+
+    weight = members.groupBy("id", "n", "common").agg(F.sum("company").alias("weight"))
+    ranked = members.join(weight.select("id", "weight"), "id").select("bucket", F.struct("weight", (-F.col("id")).alias("id"), "n", "common").alias("rank"))
+    leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("rank")).select("bucket", (-F.col("rank.id")).alias("leader"), "rank.n", "rank.common")
+    # Two sets share no more than the smaller number of tokens that either has in common with any other.
+    fits = (f"100 * least(members.common, leaders.common) >= "
+            f"{percent} * (members.n + leaders.n - least(members.common, leaders.common))")
     pairs = kept("pairs", members.alias("members").join(leaders.alias("leaders"), "bucket").where(fits)
                  .select(F.col("id").alias("a"), F.col("leader").alias("b")).where("a != b").distinct())
     led = kept("led", _shared(pairs, tokens, tokens).where(_alike(percent)))
@@ -179,16 +187,19 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     paged = leader.join(pages, "leader").select(
         F.col("a").alias("id"), F.struct("leader", F.pmod(F.xxhash64("a"), "pages").alias("page")).alias("page"))
     placed = kept("placed", (
-        weight.select("id", "n").join(component.withColumnRenamed("node", "id"), "id", "left").join(paged, "id", "left")
-        .select("id", "n", F.coalesce("component", "id").alias("component"),
+        weight.select("id", "n", "common").join(component.withColumnRenamed("node", "id"), "id", "left").join(paged, "id", "left")
+        .select("id", "n", "common", F.coalesce("component", "id").alias("component"),
                 F.coalesce("page", F.struct(F.col("id").alias("leader"), F.lit(-1).cast("long").alias("page"))).alias("page"))))
 
     homes = members.select("bucket", "id").join(placed, "id")
     mixed = homes.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
     homes = homes.join(mixed, "bucket")
-    sizes = placed.groupBy(F.col("page").alias("b")).agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    sizes = placed.groupBy(F.col("page").alias("b")).agg(
+        F.min("n").alias("smallest"), F.max("common").alias("most"), F.struct(F.count(F.lit(1)), "page").alias("held"))
     present = homes.select("bucket", F.col("page").alias("b"), F.col("component").alias("other")).distinct().join(sizes, "b")
-    fits = f"component != other and 100 * largest >= {percent} * n and 100 * n >= {percent} * smallest"
+    # Of two pages, the members of the one with fewer are held against the other.
+    homes = homes.join(sizes.select(F.col("b").alias("page"), F.col("held").alias("own_held")), "page")
+    fits = f"component != other and own_held < held and 100 * least(common, most) >= {percent} * (n + greatest(smallest, least(common, most)) - least(common, most))"
     strangers = kept("strangers", homes.join(present, "bucket").where(fits).select(F.col("id").alias("a"), "b").distinct())
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
