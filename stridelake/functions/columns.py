@@ -128,3 +128,13 @@ def literal_rows(spark, rows, schema):
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
                for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def utc_day(moment) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
+def utc_midnight(day) -> Column:
+    """The moment a day begins in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)

@@ -72,8 +72,8 @@ def filter_condition(start=PRESET_30_DAYS[0], end=PRESET_30_DAYS[1], sports=DEFA
     """Date range (inclusive), exact sport names, and workout types (null counts
     as 'Regular'; no list or an empty list means all)."""
     # The same range on the raw start time as well, so the scan can skip row groups.
-    start_ts = _d(start).cast("timestamp")
-    end_ts = F.date_add(_d(end), 1).cast("timestamp")
+    start_ts = C.utc_midnight(_d(start))
+    end_ts = C.utc_midnight(F.date_add(_d(end), 1))
     cond = ((F.col("start_date") >= start_ts) & (F.col("start_date") < end_ts)
             & F.col("date_day").between(_d(start), _d(end)) & F.col("sport_type").isin(*list(sports)))
     if workouts:

@@ -64,7 +64,7 @@ def fct_activities(raw_activities: DataFrame, gear_records: DataFrame) -> DataFr
     names = gear_records.select("gear_id", F.col("name").alias("gear_name"))
     return stg.join(names, "gear_id", "left").select(
         "activity_id", "athlete_id", "name", "sport_type", "workout_type", "start_date",
-        F.to_date("start_date").alias("date_day"),
+        C.utc_day("start_date").alias("date_day"),
         "distance_km", "moving_time",
         C.minutes("moving_time").alias("moving_time_min"),
         "elapsed_time", "elevation_m", "avg_pace_min_per_km", "average_heartrate",

@@ -7,6 +7,7 @@ DataFrame. They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import dashboard as D
@@ -19,15 +20,10 @@ from stridelake.sources import sql_tables
 from stridelake.streaming import incremental
 from stridelake.session import new_run_folder
 from stridelake.sources import files, payloads
-from stridelake.sources.tables import read_landing, read_raw, read_table
-
-
-LANDING = ("activity_payloads", "stream_payloads", "gear_payloads", "export_files", "track_files")
+from stridelake.sources.tables import read_raw, read_table, table_path
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    if name in LANDING:
-        return read_landing(spark, base_dir, name)
     return read_table(spark, base_dir, name)
 
 
@@ -322,8 +318,16 @@ def negative_distance_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = _t(spark, base_dir, "run_activities")
-    return quality.quality_report(spark, raw, staging.stg_activities(raw))
+    """Both rule suites; the rules of a table or column that is missing have no count and do not pass."""
+    try:
+        raw = _t(spark, base_dir, "run_activities")
+    except AnalysisException:
+        return quality.quality_report(spark, None, None)
+    try:
+        cleaned = staging.stg_activities(raw)
+    except AnalysisException:
+        cleaned = None
+    return quality.quality_report(spark, raw, cleaned)
 
 
 # ---- landed documents --------------------------------------------------------
@@ -488,25 +492,29 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{root}/state", f"{root}/checkpoint"
 
 
+def _landed(base_dir: str, name: str) -> str:
+    """A table's path for a file stream, be it one file or a folder of files."""
+    return f"{table_path(base_dir, name)}*"
+
+
 def incremental_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     state_dir, checkpoint = _stream_dirs(spark, "incremental_activity_stream")
     state = incremental.incremental_activity_stream(
-        spark, base_dir, _t(spark, base_dir, "run_activities"), _t(spark, base_dir, "lap_splits"),
-        state_dir, checkpoint, file_glob="activity_payloads.parquet")
+        spark, _landed(base_dir, "activity_payloads"), _t(spark, base_dir, "run_activities"),
+        _t(spark, base_dir, "lap_splits"), state_dir, checkpoint)
     return ingest.public(state.current()["run_activities"])
 
 
 def incremental_stream_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     state_dir, checkpoint = _stream_dirs(spark, "incremental_stream_samples")
     state = incremental.incremental_stream_samples(
-        spark, base_dir, _t(spark, base_dir, "sensor_samples"), state_dir, checkpoint,
-        file_glob="stream_payloads.parquet")
+        spark, _landed(base_dir, "stream_payloads"), _t(spark, base_dir, "sensor_samples"), state_dir, checkpoint)
     return ingest.public(state.current()["sensor_samples"])
 
 
 def incremental_training_load(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
     state_dir, checkpoint = _stream_dirs(spark, "incremental_training_load")
     state = incremental.incremental_training_load(
-        spark, base_dir, _t(spark, base_dir, "run_activities"), _t(spark, base_dir, "gear_records"),
-        state_dir, checkpoint, as_of, file_glob="activity_payloads.parquet")
+        spark, _landed(base_dir, "activity_payloads"), _t(spark, base_dir, "run_activities"),
+        _t(spark, base_dir, "gear_records"), state_dir, checkpoint, as_of)
     return state.current()["training_load"]

@@ -13,7 +13,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Export header -> (raw column, type), in output order.
 EXPORT_COLUMNS = (
@@ -202,49 +201,3 @@ def fit_records_from_messages(messages: DataFrame, fields=FIT_RECORD_FIELDS) ->
     for f in present:
         keep = keep | F.col(f).isNotNull()
     return messages.where(keep).select("file_path", "record_index", "athlete_id", *present)
-
-
-def decode_fit_files(spark, path: str, decoder=None) -> DataFrame:
-    """Decode binary FIT files under ``path`` into record messages.
-
-    Files are read with the ``binaryFile`` source, so each task decodes whole
-    files; ``decoder(bytes) -> list[dict]`` turns one file into record messages
-    (by default the ``fitparse`` package, imported on the executors). The
-    messages then go through :func:`fit_records_from_messages`.
-    """
-    schema = T.StructType([
-        T.StructField("file_path", T.StringType()), T.StructField("record_index", T.IntegerType()),
-        T.StructField("athlete_id", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-        T.StructField("heart_rate", T.IntegerType()), T.StructField("cadence", T.IntegerType()),
-        T.StructField("position_lat", T.DoubleType()), T.StructField("position_long", T.DoubleType()),
-        T.StructField("altitude", T.DoubleType()), T.StructField("speed", T.DoubleType()),
-        T.StructField("distance", T.DoubleType()), T.StructField("power", T.IntegerType()),
-    ])
-    names = [f.name for f in schema.fields]
-
-    def default_decoder(blob: bytes) -> list[dict]:
-        import io
-
-        import fitparse
-
-        fit = fitparse.FitFile(io.BytesIO(blob))
-        return [{f.name: f.value for f in msg} for msg in fit.get_messages("record")]
-
-    decode = decoder or default_decoder
-
-    def run(batches):
-        for batch in batches:
-            out = []
-            for file_path, content in zip(batch["path"], batch["content"]):
-                for i, rec in enumerate(decode(bytes(content))):
-                    row = {n: rec.get(n) for n in names}
-                    row["file_path"], row["record_index"], row["athlete_id"] = file_path, i, None
-                    out.append(row)
-            frame = pd.DataFrame(out, columns=names)
-            for c in ("position_lat", "position_long", "altitude", "speed", "distance"):
-                frame[c] = frame[c].astype("float64")
-            yield frame
-
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.fit").load(path)
-    messages = raw.select("path", "content").mapInPandas(run, schema)
-    return fit_records_from_messages(messages)

@@ -25,11 +25,16 @@ def _present_list(flags: dict[str, Column]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags.items()])))
 
 
+def _alone(body: str) -> Column:
+    """Whether nothing but blanks follows the JSON value of a text."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
+
+
 # ---- activity documents ------------------------------------------------------
 
 def parse_activity_documents(payloads: DataFrame) -> DataFrame:
     """Every payload row with parse status, key and typed fields (accepted or not)."""
-    keys = F.expr("json_object_keys(body)")
+    keys = F.when(_alone("body"), F.expr("json_object_keys(body)"))
     doc = F.from_json("body", S.ACTIVITY_DOC)
     rows = payloads.select("file_path", "athlete_id", "landed_at", keys.alias("_keys"), doc.alias("_doc"),
                            F.expr("json_object_keys(get_json_object(body, '$.map'))").alias("_map_keys"))
@@ -107,7 +112,7 @@ def laps_from_payloads(payloads: DataFrame) -> DataFrame:
 
 def parse_stream_documents(payloads: DataFrame) -> DataFrame:
     """Stream payloads with parse status; accepted rows keep their typed channels."""
-    keys = F.expr("json_object_keys(body)")
+    keys = F.when(_alone("body"), F.expr("json_object_keys(body)"))
     lengths = F.from_json("body", "map<string, struct<data: array<string>>>")
     rows = payloads.select("file_path", "athlete_id", "activity_id", "landed_at",
                            keys.alias("_keys"), F.from_json("body", S.STREAM_DOC).alias("_doc"),
@@ -185,7 +190,7 @@ def stream_samples_from_payloads(payloads: DataFrame) -> DataFrame:
 # ---- gear documents ----------------------------------------------------------
 
 def parse_gear_documents(payloads: DataFrame) -> DataFrame:
-    keys = F.expr("json_object_keys(body)")
+    keys = F.when(_alone("body"), F.expr("json_object_keys(body)"))
     id_type = F.expr("schema_of_variant(variant_get(try_parse_json(body), '$.id'))")
     rows = payloads.select("file_path", "athlete_id", "landed_at", keys.alias("_keys"),
                            F.from_json("body", S.GEAR_DOC).alias("_doc"), id_type.alias("_id_type"))

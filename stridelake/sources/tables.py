@@ -18,24 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a landing table at least one partition per core.
-
-    A small landing file is a single row group and would be parsed by one task;
-    a large landing area already has many partitions and is left as it is, so
-    this adds a (round-robin) shuffle only where the input is small.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_landing(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a landing table (documents or files), spread over the cores."""
-    return spread(read_table(spark, base_dir, name))
-
-
 def read_raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The four keyed raw tables."""
     return {name: read_table(spark, base_dir, name) for name in RAW_NAMES}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -46,61 +45,3 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def tiny_dir(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def values_equal(a, b, rel_tol=1e-9) -> bool:
-    a, b = _norm(a), _norm(b)
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        if isinstance(a, str) or isinstance(b, str):
-            return a == b
-        return math.isclose(float(a), float(b), rel_tol=rel_tol, abs_tol=1e-9)
-    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
-        return len(a) == len(b) and all(values_equal(x, y, rel_tol) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_rows_match(actual: list[dict], expected: list[dict], key: list[str], rel_tol=1e-9):
-    """Compare two row sets by key, column by column, with a relative tolerance."""
-    def keyed(rows):
-        out = {}
-        for r in rows:
-            k = tuple(_norm(r[c]) for c in key)
-            assert k not in out, f"duplicate key {k}"
-            out[k] = r
-        return out
-
-    a, e = keyed(actual), keyed(expected)
-    missing = sorted(set(e) - set(a), key=repr)[:5]
-    extra = sorted(set(a) - set(e), key=repr)[:5]
-    assert not missing and not extra, f"missing {missing} extra {extra}"
-    for k, er in e.items():
-        ar = a[k]
-        for c in er:
-            assert values_equal(ar[c], er[c], rel_tol), f"{k} column {c}: {ar[c]!r} != {er[c]!r}"
-
-
-def duck_rows(sql: str, base_dir: str, tables: list[str] | None = None) -> list[dict]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    names = tables or [f[: -len(".parquet")] for f in os.listdir(base_dir) if f.endswith(".parquet")]
-    for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return [dict(zip(cols, row)) for row in cur.fetchall()]
-
-
-def spark_rows(df) -> list[dict]:
-    return [r.asDict(recursive=True) for r in df.collect()]

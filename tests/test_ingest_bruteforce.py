@@ -18,7 +18,7 @@ import xml.etree.ElementTree as ET
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_rows_match, spark_rows
+from helpers import assert_rows_match, spark_rows
 from stridelake.plans import ingest
 from stridelake.plans import queries as Q
 from stridelake.sources import files as FL

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_rows_match, spark_rows
+from helpers import assert_rows_match, spark_rows
 from stridelake import cli
 from stridelake.plans import ingest, warehouse
 from stridelake.plans import queries as Q

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_rows_match, duck_rows, spark_rows
+from helpers import assert_rows_match, duck_rows, spark_rows
 from stridelake.plans import queries as Q
 from stridelake.sql_definitions import DEFINITIONS
 

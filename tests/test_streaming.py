@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_match, spark_rows
+from helpers import assert_rows_match, spark_rows
 from stridelake.operators import metrics
 from stridelake.plans import ingest
 from stridelake.plans.merge import VERSIONS
