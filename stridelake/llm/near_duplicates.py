@@ -16,7 +16,7 @@ from stridelake.session import new_run_folder
 
 BANDS, ROWS = 28, 4
 PAGE = 1024  # members whose tokens make one union
-PEELS = 3
+PEELS = 2
 _seeds = np.random.default_rng(6).integers(1, 1 << 63, (BANDS * ROWS + 2, 2), dtype=np.uint64) | np.uint64(1)
 
 
