@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -40,10 +41,35 @@ def _tokenizer(path: str):
 
 def _ids_of(path: str, words: list[str]) -> list[bytes]:
     encoded = _tokenizer(path).encode_batch_fast(words, add_special_tokens=False)
-    return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
+    return [array("I", e.ids).tobytes() for e in encoded]
 
 
-class WordTable:
+class WordEncoder:
+    """Encodes texts word by word, each word when a worker first meets it."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer_file = self.name = tokenizer_file
+        self.cache: dict[bytes, bytes] = {}
+
+    def __getstate__(self):
+        return {**self.__dict__, "cache": {}}
+
+    def _learn(self, words: list[bytes]) -> None:
+        for at in range(0, len(words), 5000):
+            part = words[at : at + 5000]
+            self.cache.update(zip(part, _ids_of(self.tokenizer_file, [w.decode() for w in part]), strict=True))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        split = [(t or "").encode().split() for t in texts]  # of bytes, split() takes ASCII white space only
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        if new := set(chain.from_iterable(split)).difference(self.cache):
+            self._learn(list(new))
+        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+
+
+class WordTable(WordEncoder):
     """Ids of every distinct word of a corpus, in sorted arrays of word hashes.
 
     Made by ``build_word_table``. Only the folder and the number of shards travel
@@ -51,12 +77,12 @@ class WordTable:
     """
 
     def __init__(self, folder: str, shards: int, tokenizer_file: str):
-        self.folder, self.shards, self.tokenizer_file = folder, shards, tokenizer_file
+        super().__init__(tokenizer_file)
+        self.folder, self.shards, self.name = folder, shards, folder
         self.arrays: dict[int, tuple[np.ndarray, ...]] = {}
-        self.cache: dict[bytes, bytes] = {}
 
     def __getstate__(self):
-        return {**self.__dict__, "arrays": {}, "cache": {}}
+        return {**super().__getstate__(), "arrays": {}}
 
     def _shard(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self.arrays:
@@ -77,25 +103,16 @@ class WordTable:
                 else:  # its hash is another word's too, so neither is in the table
                     self.cache[words[i]] = _ids_of(self.tokenizer_file, [words[i].decode()])[0]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [(t or "").encode().split() for t in texts]  # of bytes, split() takes ASCII white space only
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        if new := set(chain.from_iterable(split)).difference(self.cache):
-            self._learn(list(new))
-        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
-
 
-_tables: dict[str, WordTable] = {}
+_encoders: dict[str, WordEncoder] = {}
 
 
-def encoded_slices(batch: pa.RecordBatch, table: WordTable, rows: int = 500) -> Iterator[tuple[pa.Array, list[bytes]]]:
+def encoded_slices(batch: pa.RecordBatch, encoder: WordEncoder, rows: int = 500) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Ids and encoded texts of a batch of (id, text), some rows at a time; keeps each worker's cache between tasks."""
-    table = _tables.setdefault(table.folder, table)
+    encoder = _encoders.setdefault(encoder.name, encoder)
     for at in range(0, batch.num_rows, rows):
         part = batch.slice(at, rows)
-        yield part.column(0), table.encode(part.column(1).to_pylist())
+        yield part.column(0), encoder.encode(part.column(1).to_pylist())
 
 
 def build_word_table(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> WordTable:
@@ -126,8 +143,8 @@ def build_word_table(docs: DataFrame, tokenizer_file: str, text_column: str = "t
             for at in range(0, len(own), 5000):
                 ids += _ids_of(tokenizer_file, table["word"].take(own[at : at + 5000]).to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            for part, array in (("keys", keys[own]), ("ends", ends), ("ids", np.frombuffer(b"".join(ids), np.uint32))):
-                mapped_arrays.save(f"{folder}/{s}-{part}.npy", array)
+            for part, values in (("keys", keys[own]), ("ends", ends), ("ids", np.frombuffer(b"".join(ids), np.uint32))):
+                mapped_arrays.save(f"{folder}/{s}-{part}.npy", values)
         yield pa.record_batch({"written": pa.array([len(table)], pa.int64())})
 
     # Every shard lies in one partition; a word is looked up only in a shard that has words.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.bpe import build_word_table, encoded_slices
+from stridelake.llm.bpe import WordEncoder, encoded_slices
 from stridelake.session import new_run_folder
 
 PIECES_PER_GROUP = 32_768
@@ -24,13 +24,13 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     Returns ``id, piece, start, length, ids_crc32`` with one row per piece.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    table = build_word_table(texts, tokenizer_file)
+    encoder = WordEncoder(tokenizer_file)
     end, width = np.array([end_id], np.uint32).tobytes(), 4 * capacity
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, encoded in encoded_slices(batch, table):
+            for keys, encoded in encoded_slices(batch, encoder):
                 rows = [(i, at // width, at // 4, len(part) // 4, zlib.crc32(part))
                         for i, ids in enumerate(x + end for x in encoded)
                         for at in range(0, len(ids), width) for part in [ids[at : at + width]]]
