@@ -95,34 +95,16 @@ def stg_splits(lap_splits: DataFrame) -> DataFrame:
     )
 
 
-# Samples are split into blocks of 2**16 seconds of one activity, so no window
-# partition grows with a single long or hot activity.
-SAMPLE_BLOCK_BITS = 16
-
-
 def sample_durations(sensor_samples: DataFrame) -> DataFrame:
     """Seconds since the previous heart-rate sample of the same activity.
 
-    The lag runs over (activity, block of 2**16 seconds) partitions, so one hot
-    activity spreads over many tasks. The first sample of a block takes its
-    predecessor from a small per-block table (the last offset of the preceding
-    block of that activity), aggregated map-side; the join to it is broadcast
-    when adaptive execution finds it small, else it reuses the window's
-    partitioning by (activity, block).
+    An activity has at most one sample per second, so its window is bounded by how
+    long it lasted.
     """
-    hr = sensor_samples.where(F.col("heartrate").isNotNull()).select(
-        "activity_id", "time_offset", "athlete_id", "heartrate",
-        F.shiftright("time_offset", SAMPLE_BLOCK_BITS).alias("_block"))
-    in_block = Window.partitionBy("activity_id", "_block").orderBy("time_offset")
-    rows = hr.withColumn("_prev", F.lag("time_offset").over(in_block))
-    blocks = hr.groupBy("activity_id", "_block").agg(F.max("time_offset").alias("_last"))
-    by_block = Window.partitionBy("activity_id").orderBy(F.col("_block").asc_nulls_first())
-    carried = blocks.select("activity_id", "_block", F.lag("_last").over(by_block).alias("_carry"))
-    # Only a block's first sample has no in-block predecessor; it takes the carry.
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return rows.join(carried, ["activity_id", "_block"], "left").select(
+    in_order = Window.partitionBy("activity_id").orderBy("time_offset")
+    return sensor_samples.where(F.col("heartrate").isNotNull()).select(
         "activity_id", "time_offset", "athlete_id", "heartrate",
-        (F.col("time_offset") - prev).cast("int").alias("seconds_elapsed"),
+        (F.col("time_offset") - F.lag("time_offset").over(in_order)).cast("int").alias("seconds_elapsed"),
     )
 
 

@@ -172,10 +172,11 @@ def sync_recent_activities(spark: SparkSession, raw: dict[str, DataFrame], activ
                            stream_payloads: DataFrame, gear_payloads: DataFrame, out_dir: str,
                            n: int = 5) -> dict[str, DataFrame]:
     """Daily sync: apply only the n most recent activities per athlete, with their
-    streams, laps and gear; write the raw tables under ``out_dir``."""
+    streams, laps and gear; write the raw tables under ``out_dir``, with every landed
+    document that cannot be loaded."""
     acts, streams, gear = select_recent(activity_payloads, stream_payloads, gear_payloads, n)
     tables = apply_documents(raw, acts, streams, gear)
-    tables["rejected_inputs"] = rejected_inputs(acts, streams, gear)
+    tables["rejected_inputs"] = rejected_inputs(activity_payloads, stream_payloads, gear_payloads)
     return read_written(spark, write_tables(tables, out_dir))
 
 
@@ -187,14 +188,14 @@ def export_rows_for_load(export_files: DataFrame, gear_records: DataFrame) -> tu
     Distance km -> m, the export date pattern -> UTC timestamp, gear name -> the id
     of the one gear row of the athlete whose name equals the trimmed Gear cell.
     """
-    parsed = FL.parse_export_csv(export_files)
-    headers = FL.export_headers(export_files)
-    rows = parsed.join(headers, "file_path")
+    rows = FL.export_records(export_files)
     bad_key = F.col("activity_id").isNull() | (F.col("activity_id") == 0)
-    rejects = rows.where(bad_key).select(
+    bad_rows = rows.where(bad_key).select(
         F.lit("export_files").alias("table_name"),
         F.concat(F.col("file_path"), F.lit("#"), F.col("row_number").cast("string")).alias("file_path"),
         F.lit("missing_key").alias("reason"))
+    rejects = bad_rows.unionByName(export_files.where(FL.csv_is_malformed("content")).select(
+        F.lit("export_files").alias("table_name"), "file_path", F.lit("unparsable").alias("reason")))
     rows = rows.where(~bad_key)
     names = gear_records.select("athlete_id", F.col("name").alias("_gname"), "gear_id")
     unique_names = names.groupBy("athlete_id", "_gname").agg(
@@ -211,7 +212,7 @@ def export_rows_for_load(export_files: DataFrame, gear_records: DataFrame) -> tu
     present = F.array_compact(F.array(
         *[F.when(F.array_contains("header", h), F.lit(f)) for f, h in header_fields.items()],
         F.lit("source")))
-    start = F.try_to_timestamp(F.col("activity_date"), F.lit(FL.EXPORT_DATE_PATTERN))
+    start = F.try_to_timestamp(F.concat("activity_date", F.lit(" +0000")), F.lit(FL.EXPORT_DATE_PATTERN + " Z"))
     out = rows.select(
         "activity_id", "athlete_id", "name", "sport_type", start.alias("start_date"),
         (F.col("distance") * F.lit(1000.0)).alias("distance"), "moving_time", "elapsed_time",

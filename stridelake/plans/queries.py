@@ -433,7 +433,7 @@ def decode_fit_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge export rows into run_activities; rows without a key are written as rejects."""
+    """Merge export rows into run_activities; rows without a key and broken files are written as rejects."""
     folder = new_run_folder(spark, "load_export_csv")
     rows, rejects = ingest.export_rows_for_load(_t(spark, base_dir, "export_files"),
                                                 _t(spark, base_dir, "gear_records"))
@@ -444,8 +444,12 @@ def load_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_gpx_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    merged = ingest.load_gpx_tracks(_t(spark, base_dir, "sensor_samples"), _t(spark, base_dir, "track_files"))
-    return _written(spark, merged, "load_gpx_tracks", "sensor_samples")
+    """Merge track points into sensor_samples; files that are not XML are written as rejects."""
+    tracks = _t(spark, base_dir, "track_files")
+    merged = ingest.load_gpx_tracks(_t(spark, base_dir, "sensor_samples"), tracks)
+    paths = ingest.write_tables({"sensor_samples": merged, "rejected_inputs": ingest.rejected_inputs(track_files=tracks)},
+                                new_run_folder(spark, "load_gpx_tracks"))
+    return ingest.public(spark.read.parquet(paths["sensor_samples"]))
 
 
 def load_device_records(spark: SparkSession, base_dir: str) -> DataFrame:

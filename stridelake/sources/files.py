@@ -4,14 +4,12 @@ Each landed file is one row holding its whole content. Parsing stays per file
 and row-local: CSV records and fields are split with regular expressions (Spark's
 own CSV reader cannot take a header per row), GPX documents are parsed by Spark's
 built-in ``from_xml``, and everything after the split (header lookup, typing,
-offsets, unit fixes) is plain Spark expressions. Binary FIT decoding is the one
-step that runs Python, inside ``mapInPandas``.
+offsets, unit fixes) is plain Spark expressions. Nothing here runs Python per row.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Export header -> (raw column, type), in output order.
@@ -37,60 +35,71 @@ EXPORT_DATE_PATTERN = "MMM dd, yyyy, hh:mm:ss a"
 SEMICIRCLE_TO_DEGREES = 180.0 / 2 ** 31
 
 
-# A record: unquoted characters other than line breaks, or quoted fields (which may
-# hold commas, doubled quotes and line breaks). Possessive quantifiers keep the
-# match linear on long fields.
-CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
-# A field: a comma, then either a quoted text or everything up to the next comma.
-# Records are matched with a comma put in front, so no match is ever empty.
-CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A cell: a quoted text (which may hold commas, doubled quotes and line breaks) and
+# what follows it, or everything up to the next comma or line break. Quotes inside an
+# unquoted cell are ordinary characters. Possessive quantifiers keep the match linear.
+CSV_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+CSV_RECORD = rf"(?=[^\r\n]){CSV_CELL}(?:,{CSV_CELL})*+"
+# A text in which every quoted cell is closed.
+CSV_TEXT = rf"\A(?:{CSV_CELL}(?:[,\r\n]|\z))*+\z"
+CSV_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def csv_records(content: str | Column) -> Column:
     """Split CSV text into records, each an array of field texts (quotes removed,
     doubled quotes undone). Blank lines are not records. Runs as JVM regular
-    expressions inside code generation, one file per row."""
+    expressions, one file per row."""
     text = F.col(content) if isinstance(content, str) else content
     records = F.regexp_extract_all(text, F.lit(CSV_RECORD), 0)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
+        inner = F.replace(F.regexp_extract(f, CSV_QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"'), F.concat(inner, F.regexp_extract(f, CSV_QUOTED, 2))).otherwise(f)
 
+    # With a comma put in front of the record, no match is ever empty.
     return F.transform(records, lambda r: F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(CSV_FIELD), 1), unquote))
+        F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(f",({CSV_CELL})"), 1), unquote))
+
+
+def csv_is_malformed(content: str | Column) -> Column:
+    """Whether a quoted cell is left open, so that records cannot be told apart."""
+    return ~F.coalesce(F.regexp_like(content, F.lit(CSV_TEXT)), F.lit(False))
 
 
 def _cell(record: Column, header: Column, name: str, typ: str) -> Column:
     idx = F.array_position(header, F.lit(name))
     raw = F.when(idx > 0, F.get(record, (idx - 1).cast("int")))
     raw = F.when(raw != "", raw)
+    if typ in ("int", "bigint"):  # "1800.0" is a whole number too
+        number = raw.try_cast("double")
+        return F.coalesce(raw.try_cast(typ), F.when(number == F.floor(number), number.try_cast(typ)))
     return raw if typ == "string" else raw.try_cast(typ)
 
 
-def parse_export_csv(export_files: DataFrame) -> DataFrame:
-    """One row per data record of each export file, columns named as raw columns.
-
-    Units and dates are not converted; a header missing from a file gives null.
-    """
-    files = export_files.select("file_path", "athlete_id", csv_records("content").alias("_records"))
+def export_records(export_files: DataFrame) -> DataFrame:
+    """One row per data record, with the ``header`` and ``exported_at`` of its file."""
+    files = export_files.where(~csv_is_malformed("content")).select(
+        "file_path", "athlete_id", "exported_at", csv_records("content").alias("_records"))
     files = files.where(F.size("_records") >= 1).select(
-        "file_path", "athlete_id", F.col("_records")[0].alias("_header"),
+        "file_path", "athlete_id", "exported_at", F.col("_records")[0].alias("header"),
         F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"))
-    rows = files.select("file_path", "athlete_id", "_header",
+    rows = files.select("file_path", "athlete_id", "exported_at", "header",
                         F.posexplode("_data").alias("_i", "_record"))
     return rows.select(
         "file_path", (F.col("_i") + 1).cast("int").alias("row_number"), "athlete_id",
-        *[_cell(F.col("_record"), F.col("_header"), h, t).alias(c) for h, c, t in EXPORT_COLUMNS],
-        F.when(F.array_contains("_header", "Activity ID"), F.lit("bulk_export")).alias("source"),
+        *[_cell(F.col("_record"), F.col("header"), h, t).alias(c) for h, c, t in EXPORT_COLUMNS],
+        F.when(F.array_contains("header", "Activity ID"), F.lit("bulk_export")).alias("source"),
+        "header", "exported_at",
     )
 
 
-def export_headers(export_files: DataFrame) -> DataFrame:
-    """Each file's header and exported_at, used to decide which columns it sets."""
-    files = export_files.select("file_path", "exported_at", csv_records("content").alias("_r"))
-    return files.select("file_path", "exported_at", F.col("_r")[0].alias("header"))
+def parse_export_csv(export_files: DataFrame) -> DataFrame:
+    """One row per data record of each export file, columns named as raw columns.
+
+    Units and dates are not converted; a header missing from a file gives null. A
+    file with a quoted cell that is never closed gives no rows.
+    """
+    return export_records(export_files).drop("header", "exported_at")
 
 
 # ---- GPX -----------------------------------------------------------------------
@@ -113,14 +122,21 @@ def _extension_int(ext: Column, suffix: str) -> Column:
     return F.when(found & F.regexp_like(trimmed, F.lit(r"^[+-]?\d+$")), trimmed.try_cast("int"))
 
 
+# What may stand around the root element, and a text with one root element.
+_XML_AROUND = r"(?:\s++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?+>)*+"
+_XML_TEXT = (rf"(?s)\A\uFEFF?+{_XML_AROUND}<([A-Za-z_][\w.:\-]*+)"
+             rf"(?>[^>]*+(?<=/)>|.*?</\1\s*+>){_XML_AROUND}\z")
+
+
 def parse_gpx_documents(track_files: DataFrame) -> DataFrame:
-    """Track files with the parsed document and a malformed flag."""
+    """Track files with the parsed document, and whether it is all that the file holds."""
     return track_files.select(
-        "file_path", "athlete_id", F.from_xml("content", _GPX_SCHEMA, _GPX_OPTIONS).alias("_gpx"))
+        "file_path", "athlete_id", F.from_xml("content", _GPX_SCHEMA, _GPX_OPTIONS).alias("_gpx"),
+        F.regexp_like("content", F.lit(_XML_TEXT)).alias("_alone"))
 
 
 def gpx_is_malformed() -> Column:
-    return F.col("_gpx").isNull() | F.col("_gpx._corrupt_record").isNotNull()
+    return F.col("_gpx").isNull() | F.col("_gpx._corrupt_record").isNotNull() | ~F.col("_alone")
 
 
 def activity_id_from_path(path: Column, extension: str) -> Column:

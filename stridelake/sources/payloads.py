@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridelake.functions.columns import nan_to_null
 from stridelake.sources import schemas as S
@@ -30,15 +31,32 @@ def _alone(body: str) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
 
 
+def _texts(json: Column) -> Column:
+    """Names of an object's fields whose values are JSON strings."""
+    values = F.from_json(json, "map<string, variant>")
+    return F.map_keys(F.map_filter(values, lambda _, v: F.schema_of_variant(v) == "STRING"))
+
+
+def _field(doc: Column, texts: Column, schema: T.StructType, name: str) -> Column:
+    """A document's field; null if its JSON value has another type than its column.
+
+    ``from_json`` sees to that itself, but turns anything into text and numbers into times.
+    """
+    spelled = isinstance(schema[name].dataType, (T.StringType, T.TimestampType))
+    return F.when(_has(texts, name), doc[name]) if spelled else doc[name]
+
+
 # ---- activity documents ------------------------------------------------------
 
 def parse_activity_documents(payloads: DataFrame) -> DataFrame:
     """Every payload row with parse status, key and typed fields (accepted or not)."""
     keys = F.when(_alone("body"), F.expr("json_object_keys(body)"))
-    doc = F.from_json("body", S.ACTIVITY_DOC)
+    doc = F.from_json("body", S.ACTIVITY_DOC, {"timeZone": "UTC"})
+    route = F.get_json_object("body", "$.map")
     rows = payloads.select("file_path", "athlete_id", "landed_at", keys.alias("_keys"), doc.alias("_doc"),
-                           F.expr("json_object_keys(get_json_object(body, '$.map'))").alias("_map_keys"))
-    k, d = F.col("_keys"), F.col("_doc")
+                           _texts(F.col("body")).alias("_texts"), _texts(route).alias("_map_texts"),
+                           F.json_object_keys(route).alias("_map_keys"))
+    k, d, texts = F.col("_keys"), F.col("_doc"), F.col("_texts")
     key = F.when(_has(k, "id"), d["id"]).otherwise(d["activity_id"])
     reason = (F.when(k.isNull(), F.lit("unparsable"))
               .when(key.isNull() | (key == 0), F.lit("missing_key")))
@@ -46,13 +64,14 @@ def parse_activity_documents(payloads: DataFrame) -> DataFrame:
     values = {}
     present = {}
     for f in S.ACTIVITY_FIELDS:
-        values[f] = d[f]
+        values[f] = _field(d, texts, S.RUN_ACTIVITIES, f)
         present[f] = _has(k, f)
-    values["sport_type"] = F.when(_has(k, "sport_type"), d["sport_type"]).otherwise(d["type"])
+    values["sport_type"] = F.when(_has(k, "sport_type"), values["sport_type"]).when(_has(texts, "type"), d["type"])
     present["sport_type"] = _has(k, "sport_type") | _has(k, "type")
-    values["map_polyline"] = F.when(has_map_poly, d["map"]["summary_polyline"]).otherwise(d["map_polyline"])
+    polyline = F.when(_has(F.col("_map_texts"), "summary_polyline"), d["map"]["summary_polyline"])
+    values["map_polyline"] = F.when(has_map_poly, polyline).otherwise(values["map_polyline"])
     present["map_polyline"] = has_map_poly | _has(k, "map_polyline")
-    values["source"] = F.when(_has(k, "source"), d["source"]).otherwise(F.lit("api"))
+    values["source"] = F.when(_has(k, "source"), values["source"]).otherwise(F.lit("api"))
     present["source"] = F.lit(True)
     return rows.select(
         "file_path", key.alias("activity_id"), "athlete_id", "landed_at",
@@ -78,8 +97,9 @@ def normalize_activity_payloads(payloads: DataFrame, after: int | None = None,
 
 
 def laps_from_documents(parsed: DataFrame) -> DataFrame:
-    """One row per splits entry of accepted documents, with ``_pos`` (array order)
-    and ``fields_present`` (which lap measures the entry holds)."""
+    """One row per lap of accepted documents, with ``_pos`` (its place in the splits
+    array) and ``fields_present`` (which measures its entry holds). Where a document
+    repeats a lap, the later entry counts alone."""
     ok = parsed.where(F.col("_reject_reason").isNull() & F.col("_splits").isNotNull())
     entries = ok.select("file_path", "activity_id", "athlete_id", "landed_at",
                         F.posexplode("_splits").alias("_pos", "_entry"))
@@ -95,17 +115,16 @@ def laps_from_documents(parsed: DataFrame) -> DataFrame:
         *[lp[f].alias(f) for f in S.LAP_FIELDS],
         _present_list({f: _has(k, f) for f in S.LAP_FIELDS}).alias("fields_present"),
     )
-    return out.where(F.col("lap_index").isNotNull())
+    key = ("file_path", "lap_index")
+    last = out.where(F.col("lap_index").isNotNull()).groupBy(*key).agg(
+        F.max_by(F.struct(*[c for c in out.columns if c not in key]), F.col("_pos")).alias("r"))
+    return last.select(*key, "r.*")
 
 
 def laps_from_payloads(payloads: DataFrame) -> DataFrame:
     """Lap rows of accepted documents; a repeated lap_index keeps the later entry."""
-    laps = laps_from_documents(parse_activity_documents(payloads))
-    best = laps.groupBy("file_path", "lap_index").agg(
-        F.max_by(F.struct(*[c for c in laps.columns if c not in ("file_path", "lap_index")]), F.col("_pos"))
-        .alias("r"))
-    return best.select("file_path", "r.activity_id", "r.athlete_id", "r.landed_at", "lap_index",
-                       *[F.col("r." + f).alias(f) for f in S.LAP_FIELDS])
+    return laps_from_documents(parse_activity_documents(payloads)).select(
+        "file_path", "activity_id", "athlete_id", "landed_at", "lap_index", *S.LAP_FIELDS)
 
 
 # ---- stream documents --------------------------------------------------------
@@ -191,17 +210,15 @@ def stream_samples_from_payloads(payloads: DataFrame) -> DataFrame:
 
 def parse_gear_documents(payloads: DataFrame) -> DataFrame:
     keys = F.when(_alone("body"), F.expr("json_object_keys(body)"))
-    id_type = F.expr("schema_of_variant(variant_get(try_parse_json(body), '$.id'))")
     rows = payloads.select("file_path", "athlete_id", "landed_at", keys.alias("_keys"),
-                           F.from_json("body", S.GEAR_DOC).alias("_doc"), id_type.alias("_id_type"))
-    k, d = F.col("_keys"), F.col("_doc")
-    gear_id = d["id"]
-    bad_key = (~_has(k, "id") | gear_id.isNull() | (F.coalesce(F.col("_id_type"), F.lit("")) != "STRING")
-               | (gear_id == ""))
-    reason = F.when(k.isNull(), F.lit("unparsable")).when(bad_key, F.lit("missing_key"))
+                           F.from_json("body", S.GEAR_DOC).alias("_doc"), _texts(F.col("body")).alias("_texts"))
+    k, d, texts = F.col("_keys"), F.col("_doc"), F.col("_texts")
+    gear_id = F.when(_has(texts, "id"), d["id"])
+    reason = (F.when(k.isNull(), F.lit("unparsable"))
+              .when(gear_id.isNull() | (gear_id == ""), F.lit("missing_key")))
     return rows.select(
         "file_path", gear_id.alias("gear_id"), "athlete_id", "landed_at",
-        *[d[f].alias(f) for f in S.GEAR_FIELDS],
+        *[_field(d, texts, S.GEAR_RECORDS, f).alias(f) for f in S.GEAR_FIELDS],
         _present_list({f: _has(k, f) for f in S.GEAR_FIELDS}).alias("fields_present"),
         reason.alias("_reject_reason"),
     )

@@ -144,6 +144,26 @@ def test_laps_from_documents(spark):
     assert merged[9]["distance"] == 7.0 and merged[1]["distance"] == 990.0
 
 
+def test_a_repeated_lap_sets_only_what_its_later_entry_holds(spark):
+    doc = {"id": 3, "splits_metric": [{"split": 1, "average_heartrate": 99.0}, {"split": 1, "distance": 990.0}]}
+    stored = frame(spark, [{"activity_id": 3, "lap_index": 1, "athlete_id": 1, "average_heartrate": 150.0}], S.LAP_SPLITS)
+    laps = P.laps_from_documents(P.parse_activity_documents(_docs(spark, [doc])))
+    merged = ingest.upsert_laps(stored, laps).first()
+    assert (merged.average_heartrate, merged.distance) == (150.0, 990.0)
+
+
+def test_values_of_the_wrong_type_are_null(spark):
+    bodies = [{"id": 1, "name": 123, "sport_type": ["Run"], "gear_id": {"a": 1}, "start_date": 1777700000},
+              {"id": 2, "name": "123", "map": {"summary_polyline": 5}, "start_date": "2026-05-01T08:00:00+02:00"}]
+    rows = by_key(P.normalize_activity_payloads(_docs(spark, bodies)), "activity_id")
+    assert [rows[1][c] for c in ("name", "sport_type", "gear_id", "start_date")] == [None] * 4
+    assert rows[1]["fields_present"] == ["gear_id", "name", "source", "sport_type", "start_date"]
+    assert rows[2]["name"] == "123" and rows[2]["map_polyline"] is None
+    assert rows[2]["start_date"] == dt.datetime(2026, 5, 1, 6, 0)
+    gear = P.normalize_gear_payloads(_docs(spark, [{"id": "g", "name": 7, "brand_name": "B"}], schema=S.GEAR_PAYLOADS)).first()
+    assert gear.name is None and gear.brand_name == "B"
+
+
 def test_gear_documents(spark):
     bodies = [{"id": "g1", "name": "Shoe", "retired": True}, {"id": ""}, {"id": 12}, {"name": "x"},
               {"id": "g1", "retired": None}]
@@ -190,6 +210,18 @@ def test_parse_and_load_export_csv(spark):
     assert set(out) == {11, 12}
 
 
+def test_quotes_in_export_files(spark):
+    header = "Activity ID,Activity Name,Moving Time\n"
+    texts = {"stray": header + '1,5" shoe,1800.0\n2,"a ""b"" c"!,12.5\n\n3,,\n', "open": header + '4,"never closed,1\n5,x,2\n'}
+    files = frame(spark, [{"file_path": k, "athlete_id": 1, "exported_at": T0, "content": v} for k, v in texts.items()],
+                  _export_schema())
+    rows = FL.parse_export_csv(files).orderBy("row_number").collect()
+    assert [(r.file_path, r.activity_id, r.name, r.moving_time) for r in rows] == [
+        ("stray", 1, '5" shoe', 1800), ("stray", 2, 'a "b" c!', None), ("stray", 3, None, None)]
+    _, rejects = ingest.export_rows_for_load(files, frame(spark, [], S.GEAR_RECORDS))
+    assert [(r.file_path, r.reason) for r in rejects.collect()] == [("open", "unparsable")]
+
+
 def _export_schema():
     from pyspark.sql import types as T
     return T.StructType([T.StructField("file_path", T.StringType()), T.StructField("athlete_id", T.LongType()),
@@ -221,6 +253,14 @@ def test_parse_gpx_tracks(spark):
     assert [(r.file_path, r.reason) for r in rejects] == [("t/556.gpx", "unparsable")]
 
 
+@pytest.mark.parametrize("tail, accepted", [
+    ("<oops", False), ("text", False), ("<gpx></gpx>", False), ("\n<!-- a <b> comment -->\n", True)])
+def test_track_files_hold_one_root_element(spark, tail, accepted):
+    files = spark.createDataFrame([("t/1.gpx", 1, GPX + tail)], "file_path string, athlete_id long, content string")
+    assert FL.parse_gpx_tracks(files).count() == (3 if accepted else 0)
+    assert ingest.rejected_inputs(track_files=files).count() == (0 if accepted else 1)
+
+
 def test_device_records_convert_semicircles(spark):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField(n, t) for n, t in [

@@ -100,7 +100,7 @@ def py_activity(row):
         out["source"] = "api"
     present.add("source")
     out["fields_present"] = sorted(present)
-    out["_laps"] = []
+    laps = {}  # the later entry of a repeated lap counts alone
     for pos, entry in enumerate(doc.get("splits_metric") or []):
         if not isinstance(entry, dict):
             continue
@@ -110,7 +110,8 @@ def py_activity(row):
         lap = {"lap_index": idx, "_pos": pos, "fields_present": sorted(f for f in S.LAP_FIELDS if f in entry)}
         for f in S.LAP_FIELDS:
             lap[f] = _typed(entry.get(f), _KIND[LAP_KINDS[f]])
-        out["_laps"].append(lap)
+        laps[idx] = lap
+    out["_laps"] = list(laps.values())
     return None, out
 
 
