@@ -26,6 +26,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_dir):
     assert "GreaterThanOrEqual(start_date" in scan
     zones = plan(Q.stg_heartrate_zones(spark, sf_dir))
     assert "ReadSchema: struct<activity_id:bigint,time_offset:int,athlete_id:bigint,heartrate:double>" in zones
+    assert zones.count("FileScan parquet") == 1
 
 
 def test_zone_bands_are_broadcast_and_no_python_in_model_plans(spark, sf_dir):

@@ -254,11 +254,10 @@ def _durations_by_hand(rows):
     return {k: sorted(v, key=lambda x: (x is not None, x)) for k, v in out.items()}
 
 
-def test_sample_durations_cross_time_blocks(spark):
-    block = 1 << staging.SAMPLE_BLOCK_BITS
+def test_sample_durations_over_long_gaps(spark):
+    block = 1 << 16  # seconds
     rows = []
-    # Activity 1: samples around block edges, an empty block in between, and a
-    # repeated offset at the start of a block.
+    # Activity 1: samples close together and far apart, and a repeated offset.
     for t in (0, 5, block - 1, block, block + 3, 3 * block + 7, 3 * block + 7, 3 * block + 9):
         rows.append({"activity_id": 1, "time_offset": t, "athlete_id": 9, "heartrate": 150.0})
     # A sample without heart rate is skipped, so the next one looks further back.
