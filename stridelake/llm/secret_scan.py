@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.session import new_run_folder
@@ -13,7 +13,11 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 # Strings that the models judge: long runs of the characters that keys are made of.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+SHORTEST = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABETS = (LOWER + LOWER.upper() + DIGITS, LOWER + LOWER.upper() + DIGITS + "+/", LOWER + DIGITS, LOWER.upper() + DIGITS,
+             DIGITS + "ABCDEF")
 
 PRINTABLE = 95  # characters from space to tilde; a transition is a pair of them
 SPANS = "array<struct<start:int,end:int,hit:string,value:string>>"
@@ -92,56 +96,98 @@ def train_markov(samples: DataFrame, smoothing: float = 20.0) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("cell", "ratio"))), lambda x: x["ratio"]).alias("ratios"))
 
 
-def training_samples(docs: DataFrame, matches: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     sample_documents: int = 2000) -> DataFrame:
-    """Labelled strings: what the rules matched is random, words of prose are ordinary.
+def random_keys(spark: SparkSession, each: int = 500, length: int = 40) -> DataFrame:
+    """``each`` random strings of every alphabet that keys are written in, the same in every run."""
+    letter = lambda i: F.substring("letters", (F.pmod(F.xxhash64("id", "letters", i), F.length("letters")) + 1).cast("int"), F.lit(1))
+    rows = spark.range(each).select("id", F.explode(F.array(*map(F.lit, ALPHABETS))).alias("letters"))
+    return rows.select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), letter), "").alias("value"))
 
-    Random strings come from all matches. Ordinary ones are the words of 6 to 19
-    characters, too short to be candidates themselves, in ``sample_documents`` documents, those whose hashed ids
-    are smallest, without the words the rules matched.
+
+def _names(words: Column) -> Column:
+    """Slugs, identifiers and paths, each made of four words that follow one another."""
+    def name(i: Column) -> Column:
+        four = F.slice(words, i, 4)
+        folder, number = F.array_join(F.slice(four, 1, 2), "/"), F.pmod(F.xxhash64(four), F.lit(3000))
+        kinds = (F.lower(F.array_join(four, "-")), F.lower(F.array_join(four, "_")), F.upper(F.array_join(four, "_")),
+                 F.array_join(F.transform(four, F.initcap), ""), F.array_join(four, "/"),
+                 F.concat_ws("/", folder, number, F.array_join(F.slice(four, 3, 2), "-")))
+        return F.get(F.array(*kinds), F.pmod(F.xxhash64(four, i), F.lit(len(kinds))).cast("int"))
+
+    return F.when(F.size(words) >= 4, F.transform(F.sequence(F.lit(1), F.size(words) - 3, F.lit(4)), name))
+
+
+def training_samples(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_documents: int = 2000) -> DataFrame:
+    """Labelled strings, ``value, is_random, held_out``: keys against the words of this corpus.
+
+    Random strings are ``random_keys``: what the rules match is mostly hexadecimal and
+    says little about other keys. Ordinary ones are the words of 6 to 19 characters in
+    ``sample_documents`` documents, those whose hashed ids are smallest, without what the
+    rules match; names made of these words, as code and addresses have them; and rulers.
+    Every fourth string is held out.
     """
-    secrets = F.concat(F.transform("assign", lambda s: s["value"]), F.transform("access", lambda s: s["hit"]),
-                       F.transform("hex", lambda s: s["hit"]))
-    random = matches.select(F.explode(secrets).alias("value"), F.lit(True).alias("is_random"))
     sample = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"))
               .orderBy(F.xxhash64("id"), "id").limit(sample_documents))
     prose = F.regexp_replace("body", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
-    words = F.regexp_extract_all(prose, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
-    ordinary = sample.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
-    return random.unionByName(ordinary.where(F.length("value") < 20))
+    words = sample.select(F.filter(F.regexp_extract_all(prose, F.lit(r"[A-Za-z0-9+/_=-]{2,}"), F.lit(0)),
+                                   lambda w: F.length(w) < 20).alias("words"))
+    rulers = F.transform(F.array(*map(F.lit, "=-_/+")), lambda c: F.repeat(c, F.lit(200)))
+    ordinary = (words.select(F.explode(F.filter("words", lambda w: F.length(w) >= 6)).alias("value"))
+                .unionByName(words.select(F.explode(_names(F.col("words"))).alias("value")))
+                .unionByName(docs.sparkSession.range(1).select(F.explode(rulers).alias("value"))))
+    rows = random_keys(docs.sparkSession).withColumn("is_random", F.lit(True)).unionByName(ordinary.withColumn("is_random", F.lit(False)))
+    return rows.withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(4)) == 0)
+
+
+def _score(text: Column, ratios: Column) -> Column:
+    """Mean log-likelihood ratio per transition."""
+    return F.aggregate(_pairs(text), F.lit(0.0), lambda total, p: total + F.get(ratios, p)) / (F.length(text) - 1)
+
+
+def fit_threshold(held_out: DataFrame, model: DataFrame) -> DataFrame:
+    """One row, ``threshold``: the score that parts held-out keys from ordinary strings.
+
+    All are cut to ``SHORTEST`` characters, where they are hardest to tell apart. The
+    threshold lies midway between the score that one ordinary string in 1,000 passes and
+    the one that one key in 100 misses, or at the former if the two overlap.
+    """
+    scored = (held_out.where(F.col("value").rlike(rf"^[\x20-\x7E]{{{SHORTEST},}}$"))
+              .select("is_random", F.substring("value", 1, SHORTEST).alias("value"), model.scalar().alias("ratios"))
+              .select("is_random", _score(F.col("value"), F.col("ratios")).alias("score")))
+    share = lambda random, at: F.percentile_approx(F.when(F.col("is_random") == random, F.col("score")), at, 100_000)
+    ends = scored.agg(share(False, 0.999).alias("ordinary"), share(True, 0.01).alias("random"))
+    return ends.select(F.coalesce(F.greatest("ordinary", (F.col("ordinary") + F.col("random")) / 2), "random").alias("threshold"))
 
 
-def scan_secrets(matches: DataFrame, model: DataFrame, threshold: float = 1.0) -> DataFrame:
+def scan_secrets(matches: DataFrame, model: DataFrame, threshold: DataFrame) -> DataFrame:
     """``id, rule_spans, spans``: arrays of ``start, kind, end`` in order of start, then kind.
 
     ``spans`` adds the candidate strings whose mean log-likelihood ratio per
     transition passes ``threshold`` and that touch no rule match. ``kind`` is an
     index into ``KINDS``.
     """
-    ratios = model.scalar()
     listed = lambda spans, kind: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
     rules = F.array_sort(F.concat(*(listed(F.col(k), i) for i, k in enumerate(KINDS[:3]))))
     apart = lambda s: ~F.exists("rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))
-    score = lambda s: F.aggregate(_pairs(s["hit"]), F.lit(0.0), lambda total, p: total + F.get("ratios", p)) / (F.length(s["hit"]) - 1)
-    added = F.filter("candidates", lambda s: apart(s) & (score(s) > threshold))
-    return (matches.select("id", "candidates", rules.alias("rule_spans"), ratios.alias("ratios"))
+    added = F.filter("candidates", lambda s: apart(s) & (_score(s["hit"], F.col("ratios")) > F.col("threshold")))
+    return (matches.select("id", "candidates", rules.alias("rule_spans"), model.scalar().alias("ratios"), threshold.scalar().alias("threshold"))
             .select("id", "rule_spans", F.array_sort(F.concat("rule_spans", listed(added, 3))).alias("spans")))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of secrets in every text, as ``scan_secrets`` gives them.
 
-    The models learn from this corpus (``training_samples``). Matches are written
-    to the shared folder once, as both training and scoring read them. A null text
-    counts as empty and has no spans; repeated rows each get their own result; an
-    empty table gives no rows. Other columns of ``docs`` are ignored.
+    The models learn from made keys and this corpus (``training_samples``). Samples are
+    written to the shared folder once, as both training and the threshold read them. A
+    null text counts as empty and has no spans; repeated rows each get their own result;
+    an empty table gives no rows. Other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
     path = new_run_folder(spark, "secret-scan")
-    find_matches(docs, id_column, text_column).write.parquet(path)
-    matches = spark.read.parquet(path)
-    return scan_secrets(matches, train_markov(training_samples(docs, matches, id_column, text_column)))
+    training_samples(docs, id_column, text_column).write.parquet(path)
+    samples = spark.read.parquet(path)
+    model = train_markov(samples.where(~F.col("held_out")))
+    return scan_secrets(find_matches(docs, id_column, text_column), model, fit_threshold(samples.where("held_out"), model))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
