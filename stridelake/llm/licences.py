@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 FEATURES = 1 << 12
+REACH = 24  # words of the longest notice; passages of twice as many overlap by it, so each notice lies whole in one
 
 # Notices by which texts state their licence, by family.
 TEMPLATES = {
@@ -46,10 +47,42 @@ def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     return docs.select(F.col(id_column).alias("id"), F.posexplode(lines).alias("paragraph", "body")).where(r"body rlike '\\S'")
 
 
+def passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, row, paragraph, words, first, rest``: what the classifier reads, at most ``2 * REACH`` words each.
+
+    Every line with words is one passage, or several that overlap if it is long. Where
+    the next line is not blank, the end of the line and what follows are one more, with
+    these parts as ``first`` and ``rest``: notices are often wrapped, as in comments.
+    ``row`` tells apart rows that repeat an id.
+    """
+    parts = "array<string>"
+    words = lambda line: F.when(line.rlike(r"\S"), _words(line)).otherwise(F.array(F.lit("\n")))
+
+    def of_line(lines: Column, own: Column, i: Column) -> Column:
+        size = F.size(own)
+        starts = F.when(size > 2 * REACH, F.sequence(F.lit(1), size - REACH, F.lit(REACH))).otherwise(F.array(F.lit(1)))
+        passage = lambda words, first, rest: F.struct(i.alias("paragraph"), words.alias("words"), first.alias("first"), rest.alias("rest"))
+        none = F.lit(None).cast(parts)
+        alone = F.transform(starts, lambda at: passage(F.slice(own, at, 2 * REACH), none, none))
+        first = F.slice(own, F.greatest(size - REACH + 1, F.lit(1)), F.lit(REACH))
+        ahead = F.flatten(F.transform(F.slice(lines, i + 2, F.lit(REACH)), lambda w: F.slice(w, 1, REACH)))
+        rest = F.slice(F.split(F.array_join(F.slice(ahead, 1, REACH), " "), " ?\n", 2), 1, 1)
+        rest = F.filter(F.split(F.get(rest, F.lit(0)), " "), lambda w: w != "")
+        wrapped = F.transform(F.array(rest), lambda r: passage(F.concat(first, r), first, r))
+        found = F.concat(alone, F.filter(wrapped, lambda x: F.size(x["rest"]) > 0))
+        return F.when((size > 0) & (F.get(own, F.lit(0)) != "\n"), found).otherwise(F.slice(found, 1, 0))
+
+    # As the argument of a function, the array of lines is made once per text, not once per line.
+    lines = F.array(F.transform(F.split(F.col(text_column), "\n"), words))
+    listed = F.flatten(F.flatten(F.transform(lines, lambda ls: F.transform(ls, lambda own, i: of_line(ls, own, i)))))
+    return docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.explode(listed).alias("p")).select("id", "row", "p.*")
+
+
 def training_set(prose: DataFrame, templates: dict[str, list[str]] = TEMPLATES, sample_paragraphs: int = 1000) -> DataFrame:
     """Labelled paragraphs, ``body, family, held_out``.
 
-    Every template stands alone and beside a paragraph of the corpus, in front or behind.
+    Every template stands alone and within paragraphs of the corpus, with up to ``REACH``
+    words in front and behind, as in the passages that are judged.
     Paragraphs without words of the licence trade are unknown. Of the corpus, the
     ``sample_paragraphs`` with the smallest hashes take part; every fourth row is held out.
     """
@@ -59,8 +92,10 @@ def training_set(prose: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
               .select(F.substring("body", 1, 400).alias("body")).distinct().orderBy(F.xxhash64("body")).limit(sample_paragraphs))
     numbered = sample.select("body", F.pmod(F.xxhash64("body", F.lit(1)), F.lit(notices.count())).alias("n"))
     listed = notices.coalesce(1).select("*", F.monotonically_increasing_id().alias("n"))
-    beside = numbered.join(listed, "n").select(F.when(F.crc32("body") % 2 == 0, F.concat_ws(" ", "notice", F.substring("body", 1, 60)))
-                                               .otherwise(F.concat_ws(" ", F.substring("body", 1, 60), "notice")).alias("body"), "family")
+    some = lambda seed: F.pmod(F.xxhash64("body", F.lit(seed)), F.lit(REACH + 1)).cast("int")
+    prose_words = F.split("body", r"\s+")
+    beside = numbered.join(listed, "n").select(F.concat_ws(" ", F.slice(prose_words, F.lit(1), some(3)), "notice",
+                                                           F.slice(prose_words, some(3) + 1, some(4))).alias("body"), "family")
     rows = (beside.unionByName(notices.select(F.col("notice").alias("body"), "family"))
             .unionByName(sample.select("body", F.lit(UNKNOWN).alias("family"))))
     return rows.withColumn("held_out", F.pmod(F.xxhash64("body", F.lit(2)), F.lit(4)) == 0)
@@ -101,11 +136,11 @@ class LicenceClassifier:
         return cls(model, labels.labels, scales[best])
 
     def predict(self, rows: DataFrame, least: float = 0.5) -> DataFrame:
-        """Add ``family`` and its ``probability`` to rows with a ``body``."""
+        """Add ``family`` and its ``probability`` to rows with ``words``."""
         raw, t = F.col("raw"), self.temperature
         total = F.aggregate(raw, F.lit(0.0), lambda s, x: s + F.exp((x - F.array_max(raw)) / t))
-        scored = self.model.transform(self.features(rows)).select(*rows.columns, "words", vector_to_array("rawPrediction").alias("raw"))
-        named = scored.select(*rows.columns, "words", (1 / total).alias("probability"),
+        scored = self.model.transform(rows).select(*rows.columns, vector_to_array("rawPrediction").alias("raw"))
+        named = scored.select(*rows.columns, (1 / total).alias("probability"),
                               F.get(F.array(*map(F.lit, self.families)), F.array_position(raw, F.array_max(raw)).cast("int") - 1).alias("best"))
         return named.withColumn("family", F.when(F.col("probability") >= least, F.col("best")).otherwise(UNKNOWN)).drop("best")
 
@@ -122,13 +157,18 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """``id, paragraph, family, probability, coverage, confirmed`` of every paragraph that states a licence.
 
     The classifier learns from templates and a bounded sample of this corpus
-    (``training_set``), then reads every paragraph. A find is confirmed when the
-    paragraph has ``least_coverage`` of the words of one of the family's templates.
-    Null, empty and blank texts have no paragraphs; repeated rows are reported each;
-    an empty table gives no rows; other columns are ignored.
+    (``training_set``), then reads all ``passages``; the best of a paragraph counts. A find
+    is confirmed when the passage has ``least_coverage`` of the words of one of the
+    family's templates. A notice wrapped over lines is reported, if confirmed, where it
+    starts, unless one of its parts is enough. Null, empty and blank texts have no
+    paragraphs; repeated rows are reported each; an empty table gives no rows; other
+    columns are ignored.
     """
-    lines = paragraphs(docs, id_column, text_column)
-    classifier = LicenceClassifier.fit(training_set(lines))
-    found = classifier.predict(lines).where(F.col("family") != UNKNOWN)
-    return found.withColumn("coverage", coverage(F.col("words"), F.col("family"))).select(
-        "id", "paragraph", "family", "probability", "coverage", (F.col("coverage") >= least_coverage).alias("confirmed"))
+    classifier = LicenceClassifier.fit(training_set(paragraphs(docs, id_column, text_column)))
+    found = classifier.predict(passages(docs, id_column, text_column)).where(F.col("family") != UNKNOWN)
+    share = lambda words: coverage(F.col(words), F.col("family"))
+    needed = (share("words") >= least_coverage) & (share("first") < least_coverage) & (share("rest") < least_coverage)
+    best = (found.where(F.col("first").isNull() | needed).withColumn("coverage", share("words"))
+            .groupBy("id", "row", "paragraph").agg(F.max(F.struct("coverage", "probability", "family")).alias("best")))
+    return best.select("id", "paragraph", "best.family", "best.probability", "best.coverage",
+                       (F.col("best.coverage") >= least_coverage).alias("confirmed"))
