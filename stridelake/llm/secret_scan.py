@@ -13,7 +13,7 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 # Strings that the models judge: long runs of the characters that keys are made of.
-SHORTEST = 20
+SHORTEST = 12
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ALPHABETS = (LOWER + LOWER.upper() + DIGITS, LOWER + LOWER.upper() + DIGITS + "+/", LOWER + DIGITS, LOWER.upper() + DIGITS,
@@ -32,15 +32,17 @@ def _located(text: Column, pattern: str, hits: Column, group: int) -> Column:
     gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
-    def add(seen: Column, i: Column) -> Column:
-        start = seen["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(hits, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(hits, i).alias("hit"), F.get(values, i).alias("value"))
+    # Zipped, the arrays are made once per text; looked up by number, they would be made for every match.
+    parts = F.arrays_zip(gaps, hits, values).cast("array<struct<gap:string,hit:string,value:string>>")
+
+    def add(seen: Column, part: Column) -> Column:
+        start = seen["at"] + F.length(part["gap"])
+        end = start + F.length(part["hit"])
+        span = F.struct(start.alias("start"), end.alias("end"), part["hit"].alias("hit"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(seen["spans"], span).alias("spans"))
 
     first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), first, add)["spans"]
-    return F.when(F.size(hits) > 0, walked).otherwise(F.array().cast(SPANS))
+    return F.aggregate(F.slice(parts, 1, F.size(hits)), first, add)["spans"]
 
 
 def find_matches(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -123,7 +125,8 @@ def training_samples(docs: DataFrame, id_column: str = "doc_id", text_column: st
     says little about other keys. Ordinary ones are the words of 6 to 19 characters in
     ``sample_documents`` documents, those whose hashed ids are smallest, without what the
     rules match; names made of these words, as code and addresses have them; and rulers.
-    Every fourth string is held out.
+    Every fourth key and name is held out. Names take only words too short to be
+    candidates, so that keys in the texts do not pass for ordinary when the threshold is set.
     """
     sample = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"))
               .orderBy(F.xxhash64("id"), "id").limit(sample_documents))
@@ -132,10 +135,11 @@ def training_samples(docs: DataFrame, id_column: str = "doc_id", text_column: st
                                    lambda w: F.length(w) < 20).alias("words"))
     rulers = F.transform(F.array(*map(F.lit, "=-_/+")), lambda c: F.repeat(c, F.lit(200)))
     ordinary = (words.select(F.explode(F.filter("words", lambda w: F.length(w) >= 6)).alias("value"))
-                .unionByName(words.select(F.explode(_names(F.col("words"))).alias("value")))
                 .unionByName(docs.sparkSession.range(1).select(F.explode(rulers).alias("value"))))
-    rows = random_keys(docs.sparkSession).withColumn("is_random", F.lit(True)).unionByName(ordinary.withColumn("is_random", F.lit(False)))
-    return rows.withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(4)) == 0)
+    names = words.select(F.explode(_names(F.filter("words", lambda w: F.length(w) < SHORTEST))).alias("value"))
+    tested = (random_keys(docs.sparkSession).withColumn("is_random", F.lit(True)).unionByName(names.withColumn("is_random", F.lit(False)))
+              .withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(4)) == 0))
+    return tested.unionByName(ordinary.select("value", F.lit(False).alias("is_random"), F.lit(False).alias("held_out")))
 
 
 def _score(text: Column, ratios: Column) -> Column:
@@ -162,14 +166,14 @@ def scan_secrets(matches: DataFrame, model: DataFrame, threshold: DataFrame) ->
     """``id, rule_spans, spans``: arrays of ``start, kind, end`` in order of start, then kind.
 
     ``spans`` adds the candidate strings whose mean log-likelihood ratio per
-    transition passes ``threshold`` and that touch no rule match. ``kind`` is an
-    index into ``KINDS``.
+    transition passes ``threshold``, unless a rule match covers them whole. ``kind`` is
+    an index into ``KINDS``.
     """
     listed = lambda spans, kind: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
     rules = F.array_sort(F.concat(*(listed(F.col(k), i) for i, k in enumerate(KINDS[:3]))))
-    apart = lambda s: ~F.exists("rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))
-    added = F.filter("candidates", lambda s: apart(s) & (_score(s["hit"], F.col("ratios")) > F.col("threshold")))
+    covered = lambda s: F.exists("rule_spans", lambda r: (r["start"] <= s["start"]) & (s["end"] <= r["end"]))
+    added = F.filter("candidates", lambda s: (_score(s["hit"], F.col("ratios")) > F.col("threshold")) & ~covered(s))
     return (matches.select("id", "candidates", rules.alias("rule_spans"), model.scalar().alias("ratios"), threshold.scalar().alias("threshold"))
             .select("id", "rule_spans", F.array_sort(F.concat("rule_spans", listed(added, 3))).alias("spans")))
 
@@ -178,16 +182,17 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Spans of secrets in every text, as ``scan_secrets`` gives them.
 
     The models learn from made keys and this corpus (``training_samples``). Samples are
-    written to the shared folder once, as both training and the threshold read them. A
-    null text counts as empty and has no spans; repeated rows each get their own result;
+    written to the shared folder once, as both training and the threshold read them, and
+    so are matches, which are looked at for every candidate. A null text counts as empty and has no spans; repeated rows each get their own result;
     an empty table gives no rows. Other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
     path = new_run_folder(spark, "secret-scan")
-    training_samples(docs, id_column, text_column).write.parquet(path)
-    samples = spark.read.parquet(path)
+    training_samples(docs, id_column, text_column).write.parquet(f"{path}/samples")
+    find_matches(docs, id_column, text_column).write.parquet(f"{path}/matches")
+    samples, matches = spark.read.parquet(f"{path}/samples"), spark.read.parquet(f"{path}/matches")
     model = train_markov(samples.where(~F.col("held_out")))
-    return scan_secrets(find_matches(docs, id_column, text_column), model, fit_threshold(samples.where("held_out"), model))
+    return scan_secrets(matches, model, fit_threshold(samples.where("held_out"), model))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
