@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, exact_dedup, language_id, licences, mtree, near_duplicates, ngram_lm, packing, secret_scan, warc
+from stridelake.llm import bpe, cover_tree, exact_dedup, language_id, licences, mtree, near_duplicates, ngram_lm, packing, secret_scan, warc
 from stridelake.session import new_run_folder
 from stridelake.sources.tables import read_table
 
@@ -100,3 +100,10 @@ def nearest_embeddings(spark: SparkSession, base_dir: str, scale: int = 1024) ->
 def licence_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paragraphs of all documents that state a licence, with its family."""
     return licences.find_licences(read_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label with a cosine of 0.93 or more."""
+    found = cover_tree.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
