@@ -132,6 +132,22 @@ def period_comparison(fct: DataFrame, start=PRESET_30_DAYS[0], end=PRESET_30_DAY
     ).select("athlete_id", "metric", "current_value", "previous_value", "change", "direction")
 
 
+def kpi_card_texts(comparison: DataFrame) -> DataFrame:
+    """The rows of :func:`period_comparison` as texts for overview cards: the value, and its change (null if unknown)."""
+    metric, value, change = F.col("metric"), F.col("current_value"), F.col("change")
+    plain = lambda x: F.replace(F.format_number(x, 1), F.lit(","), F.lit(""))
+    value_text = (F.when(metric == "total_distance", F.concat(plain(value), F.lit(" km")))
+                  .when(metric == "total_duration_hr", F.concat(plain(value), F.lit(" hrs")))
+                  .when(metric == "total_elevation", F.concat(F.format_number(value, 0), F.lit(" m")))
+                  .when(metric == "total_runs", F.format_number(value, 0))
+                  .otherwise(C.format_pace(value, null_text="0:00")))
+    percent = F.concat(F.when(plain(change) == "-0.0", "0.0").otherwise(plain(change)), F.lit("%"))
+    pace = F.when(change == 0, "0:00").otherwise(
+        F.concat(C.format_pace(F.abs(change)), F.when(change > 0, " faster").otherwise(" slower")))
+    return comparison.select("athlete_id", "metric", value_text.alias("value_text"),
+                             F.when(change.isNotNull(), F.when(metric == "avg_pace", pace).otherwise(percent)).alias("delta_text"))
+
+
 def lifetime_stats(fct: DataFrame) -> DataFrame:
     """Lifetime totals of road runs ('Run' only); null sums when nothing is summed."""
     run = F.col("sport_type") == "Run"

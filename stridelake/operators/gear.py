@@ -31,13 +31,18 @@ def gear_wear(dim_gear: DataFrame, max_life_km: float = MAX_LIFE_KM) -> DataFram
     )
 
 
-def gear_weekly_usage(fct: DataFrame, start=PRESET_3_MONTHS[0], end=PRESET_3_MONTHS[1]) -> DataFrame:
-    """Km per athlete, Monday-based week and gear name (names merge exactly)."""
+def _geared_runs(fct: DataFrame, start, end) -> DataFrame:
+    """Runs with a gear name on the UTC days from start to end."""
     # The range is also stated on start_date so that it reaches the Parquet scan.
-    in_range = ((F.col("start_date") >= _d(start).cast("timestamp"))
-                & (F.col("start_date") < F.date_add(_d(end), 1).cast("timestamp"))
+    in_range = ((F.col("start_date") >= C.utc_midnight(_d(start)))
+                & (F.col("start_date") < C.utc_midnight(F.date_add(_d(end), 1)))
                 & F.col("date_day").between(_d(start), _d(end)))
-    rows = fct.where(in_range & F.col("gear_name").isNotNull())
+    return fct.where(in_range & F.col("gear_name").isNotNull())
+
+
+def gear_weekly_usage(fct: DataFrame, start=PRESET_3_MONTHS[0], end=PRESET_3_MONTHS[1]) -> DataFrame:
+    """Km per athlete, Monday-based week and gear name (names merge exactly)."""
+    rows = _geared_runs(fct, start, end)
     return rows.groupBy("athlete_id", C.week_monday("date_day").alias("week"), "gear_name").agg(
         F.sum("distance_km").alias("distance"))
 
@@ -45,10 +50,7 @@ def gear_weekly_usage(fct: DataFrame, start=PRESET_3_MONTHS[0], end=PRESET_3_MON
 def weekly_gear_mileage_by_sport(fct: DataFrame, start=PRESET_3_MONTHS[0], end=PRESET_3_MONTHS[1]) -> DataFrame:
     """Km and runs per athlete, Monday-based week, gear name and sport type, so
     shoes used for road and trail running can be tracked apart on one view."""
-    in_range = ((F.col("start_date") >= _d(start).cast("timestamp"))
-                & (F.col("start_date") < F.date_add(_d(end), 1).cast("timestamp"))
-                & F.col("date_day").between(_d(start), _d(end)))
-    rows = fct.where(in_range & F.col("gear_name").isNotNull())
+    rows = _geared_runs(fct, start, end)
     return rows.groupBy("athlete_id", C.week_monday("date_day").alias("week"), "gear_name", "sport_type").agg(
         F.sum("distance_km").alias("distance_km"), F.count(F.lit(1)).cast("int").alias("run_count"))
 

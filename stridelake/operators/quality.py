@@ -10,6 +10,8 @@ reports ``failing_rows`` null and fails.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,3 +152,26 @@ def negative_distance_rows(fct: DataFrame) -> DataFrame:
 
 class QualityCheckFailed(RuntimeError):
     """Raised by jobs when a rule suite does not pass."""
+
+
+def refetch_list(run_activities: DataFrame, samples: Sequence[DataFrame], lap_splits: DataFrame, gear_records: DataFrame) -> DataFrame:
+    """Activities whose own row, samples, laps or gear never arrived.
+
+    Every table is read once, for the ids it holds; all of them together are one
+    aggregate by activity_id. Only gear ids are looked up in another table.
+    """
+    part = lambda table, name: table.select("activity_id", F.col("athlete_id").alias(f"{name}_athlete"), F.lit(True).alias(name))
+    known = gear_records.select("gear_id").distinct().withColumn("gear_known", F.lit(True))
+    own = run_activities.join(known, "gear_id", "left").select(
+        "activity_id", F.col("athlete_id").alias("row_athlete"), F.lit(True).alias("row"),
+        F.when(F.col("gear_known").isNull() & (F.col("gear_id") != ""), F.col("gear_id")).alias("gear_id"))
+    parts = [own, *(part(s, "samples") for s in samples), part(lap_splits, "laps")]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).where(F.col("activity_id").isNotNull())
+    names = ("row", "samples", "laps")
+    found = every.groupBy("activity_id").agg(*(F.max(n).alias(n) for n in names), *(F.min(f"{n}_athlete").alias(f"{n}_athlete") for n in names),
+                                             F.max("gear_id").alias("gear_id"))
+    lacks = {"lacks_activity": F.col("row").isNull(), "lacks_samples": F.col("samples").isNull(), "lacks_laps": F.col("laps").isNull(),
+             "lacks_gear": F.col("gear_id").isNotNull()}
+    return found.where(reduce(lambda a, b: a | b, lacks.values())).select(
+        "activity_id", F.coalesce("row_athlete", F.least("samples_athlete", "laps_athlete")).alias("athlete_id"),
+        *(c.alias(n) for n, c in lacks.items()), "gear_id")

@@ -252,6 +252,7 @@ def gpx_sample_rows(track_files: DataFrame) -> DataFrame:
 
 
 def device_sample_rows(device_records: DataFrame) -> DataFrame:
+    """Samples of decoded records, those of :func:`stridelake.sources.fit.decode_fit_files` among them."""
     recs = FL.normalize_device_records(device_records)
     return recs.select(
         "activity_id", "time_offset", "athlete_id", "heartrate", "cadence", "latitude", "longitude",
@@ -262,13 +263,16 @@ def device_sample_rows(device_records: DataFrame) -> DataFrame:
 
 def overwrite_samples(sensor_samples: DataFrame, rows: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """New keys are inserted; existing keys get every sample column overwritten.
-    Within a file the lowest index wins for a repeated offset."""
+    Files apply by path, those with a greater ``_turn`` later. Within a file the lowest
+    index wins for a repeated offset."""
+    if "_turn" not in rows.columns:
+        rows = rows.withColumn("_turn", F.lit(0))
     fields = S.SAMPLE_FIELDS + ["source"]
     rows = rows.where(F.col("activity_id").isNotNull() & F.col("time_offset").isNotNull()).withColumn(
         "fields_present", F.array(*[F.lit(f) for f in fields]))
     merged = merge_changes(
         sensor_samples, rows, ["activity_id", "time_offset"], fields,
-        change_order(F.lit(None).cast("timestamp"), F.col("file_path"), -F.col("_index")),
+        change_order(F.timestamp_seconds("_turn"), F.col("file_path"), -F.col("_index")),
         forced={"athlete_id": F.col("athlete_id")},
         stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()),
         respect_versions=False)
@@ -283,6 +287,11 @@ def load_device_records(sensor_samples: DataFrame, device_records: DataFrame) ->
     return overwrite_samples(sensor_samples, device_sample_rows(device_records))
 
 
+def fit_rejects(messages: DataFrame) -> DataFrame:
+    """Device files that could not be read, from :func:`stridelake.sources.fit.decode_fit_messages`."""
+    return messages.where(F.col("reason").isNotNull()).select(F.lit("fit_files").alias("table_name"), "file_path", "reason")
+
+
 # ---- table creation ------------------------------------------------------------
 
 def init_bronze_tables(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ DataFrame. They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +16,10 @@ from stridelake.operators import dashboard as D
 from stridelake.operators import gear as G
 from stridelake.operators import laps as L
 from stridelake.operators import load as LD
-from stridelake.operators import marts, metrics, quality, staging
-from stridelake.plans import ingest, warehouse
-from stridelake.sources import sql_tables
+from stridelake.operators import maps, marts, metrics, quality, recordings, staging
+from stridelake.plans import archives, ingest, warehouse
+from stridelake.plans.versions import VersionedTables, versions_of
+from stridelake.sources import fit, sql_tables
 from stridelake.streaming import incremental
 from stridelake.session import new_run_folder
 from stridelake.sources import files, payloads
@@ -143,6 +146,11 @@ def period_comparison(spark: SparkSession, base_dir: str, start=_R30[0], end=_R3
     return D.period_comparison(_fct(spark, base_dir), start, end, sports, workouts)
 
 
+def kpi_card_texts(spark: SparkSession, base_dir: str, start=_R30[0], end=_R30[1],
+                   sports=D.DEFAULT_SPORTS, workouts=None) -> DataFrame:
+    return D.kpi_card_texts(period_comparison(spark, base_dir, start, end, sports, workouts))
+
+
 def lifetime_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.lifetime_stats(_fct(spark, base_dir))
 
@@ -297,6 +305,22 @@ def lap_pacing(spark: SparkSession, base_dir: str, activity_ids=None) -> DataFra
     return L.lap_pacing(L.activity_splits(stg_splits(spark, base_dir), activity_ids))
 
 
+# ---- whole recordings ------------------------------------------------------
+
+def personal_bests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recordings.personal_bests(stg_activities(spark, base_dir), _t(spark, base_dir, "long_run_samples"),
+                                     _t(spark, base_dir, "sensor_samples"))
+
+
+def aerobic_decoupling(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recordings.aerobic_decoupling(stg_activities(spark, base_dir), _t(spark, base_dir, "long_run_samples"),
+                                         _t(spark, base_dir, "sensor_samples"))
+
+
+def map_tile_heatmap(spark: SparkSession, base_dir: str, zooms=tuple(range(15))) -> DataFrame:
+    return maps.map_tile_heatmap([_t(spark, base_dir, "sensor_samples"), _t(spark, base_dir, "long_run_samples")], zooms)
+
+
 # ---- quality ---------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,6 +341,12 @@ def negative_distance_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.negative_distance_rows(_fct(spark, base_dir))
 
 
+def refetch_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    samples = [_t(spark, base_dir, "sensor_samples"), _t(spark, base_dir, "long_run_samples")]
+    return quality.refetch_list(_t(spark, base_dir, "run_activities"), samples, _t(spark, base_dir, "lap_splits"),
+                                _t(spark, base_dir, "gear_records"))
+
+
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both rule suites; the rules of a table or column that is missing have no count and do not pass."""
     try:
@@ -428,8 +458,18 @@ def normalize_device_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_fit_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Record messages with at least one field set, from the decoded device table."""
-    return files.fit_records_from_messages(_t(spark, base_dir, "device_records"))
+    """Record messages of the binary device files, those without any value left out."""
+    return fit.decode_fit_files(_t(spark, base_dir, "fit_files"))
+
+
+def load_fit_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the samples of binary device files into sensor_samples; unreadable files are written as rejects."""
+    folder = new_run_folder(spark, "load_fit_files")
+    ingest.write_tables({"fit_messages": fit.decode_fit_messages(_t(spark, base_dir, "fit_files"))}, folder)
+    messages = spark.read.parquet(f"{folder}/fit_messages.parquet")
+    merged = ingest.load_device_records(_t(spark, base_dir, "sensor_samples"), fit.with_values(messages))
+    paths = ingest.write_tables({"sensor_samples": merged, "rejected_inputs": ingest.fit_rejects(messages)}, folder)
+    return ingest.public(spark.read.parquet(paths["sensor_samples"]))
 
 
 def load_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -466,20 +506,37 @@ def init_bronze_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- jobs --------------------------------------------------------------------
 
-def build_warehouse(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
-    _, manifest = warehouse.build_warehouse(spark, read_raw(spark, base_dir),
-                                            new_run_folder(spark, "build_warehouse"), as_of)
+def build_warehouse(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Rebuild all relations from the tables under ``base_dir``, in place of those built before."""
+    tables = VersionedTables(spark, out_root) if out_root else versions_of(spark, base_dir)
+    version, manifest = warehouse.build_warehouse(spark, read_raw(spark, base_dir), tables.new_folder(), as_of)
+    tables.publish(warehouse.relation_paths(version))
     return manifest
 
 
-def nightly_sync_and_build(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+def nightly_sync_and_build(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """The nightly job, on the tables that earlier runs left under ``out_root`` (a new folder by default)."""
     return warehouse.nightly_sync_and_build(spark, read_raw(spark, base_dir), *_landing(spark, base_dir),
-                                            out_root=new_run_folder(spark, "nightly_sync_and_build"), as_of=as_of)
+                                            out_root=out_root or new_run_folder(spark, "nightly_sync_and_build"), as_of=as_of)
 
 
-def backfill_and_build(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+def backfill_and_build(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """The history job; ``out_root`` as for the nightly one."""
     return warehouse.backfill_and_build(spark, read_raw(spark, base_dir), *_landing(spark, base_dir),
-                                        out_root=new_run_folder(spark, "backfill_and_build"), as_of=as_of)
+                                        out_root=out_root or new_run_folder(spark, "backfill_and_build"), as_of=as_of)
+
+
+def successive_nightly_runs(spark: SparkSession, base_dir: str,
+                            nights=(dt.date(2026, 10, 31), dt.date(2026, 11, 30), dt.date(2026, 12, 31))) -> DataFrame:
+    """Run the nightly job for each night on what the one before left; returns the runs in the warehouse afterwards."""
+    tables = warehouse.successive_nightly_runs(spark, read_raw(spark, base_dir), *_landing(spark, base_dir),
+                                               new_run_folder(spark, "successive_nightly_runs"), nights)
+    return tables.current()["fct_activities"]
+
+
+def import_archives(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+    return archives.import_archives(spark, read_raw(spark, base_dir), *(_t(spark, base_dir, n) for n in ("export_files", "track_files", "fit_files")),
+                                    new_run_folder(spark, "import_archives"), as_of)
 
 
 def query_tables(spark: SparkSession, base_dir: str, sql: str | None = None, args: dict | None = None) -> DataFrame:

@@ -5,23 +5,24 @@ fact, the daily log, zone seconds) are written first and read back, which cuts
 the lineage so that downstream relations neither recompute nor re-shuffle them.
 Relations at the same depth of that dependency chain are written by concurrent
 jobs.
-A version becomes current only when its manifest (relation, row_count) is
-written last; a failed build leaves no manifest, so readers keep the previous
-version. Nothing is deleted.
+All relations, and the raw tables they were built from, become current together
+once they are complete (see ``plans.versions``). Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.functions.columns import literal_rows
+from stridelake.functions.columns import literal_rows, utc_midnight
 from stridelake.operators import marts, metrics, quality, staging
 from stridelake.plans import ingest
 from stridelake.plans.concurrent import run_together
+from stridelake.plans.versions import VersionedTables
 
 RELATIONS = (
     "stg_activities", "stg_gps_points", "stg_splits", "stg_heartrate_zones", "dim_date", "dim_gear",
@@ -92,31 +93,56 @@ def warehouse_quality(spark: SparkSession, raw_activities: DataFrame, version: s
                                   read_relation(spark, version, "stg_activities"))
 
 
+def relation_paths(version: str) -> dict[str, str]:
+    return {name: f"{version}/{name}.parquet" for name in RELATIONS}
+
+
 def nightly_sync_and_build(spark: SparkSession, raw: dict[str, DataFrame], activity_payloads: DataFrame,
                            stream_payloads: DataFrame, gear_payloads: DataFrame, out_root: str,
                            as_of=marts.DEFAULT_AS_OF, n: int = 5,
                            raise_on_failure: bool = False) -> DataFrame:
     """Sync the recent activities, rebuild the warehouse, run both suites.
 
-    Returns the quality report; with ``raise_on_failure`` a failing rule raises
-    :class:`QualityCheckFailed` after all tables are written.
+    The night builds on the raw tables that are current under ``out_root``, or on
+    ``raw`` if there are none, and leaves its own tables as the current ones. Returns
+    the quality report; with ``raise_on_failure`` a failing rule raises
+    :class:`QualityCheckFailed` after all tables are published.
     """
-    synced = ingest.sync_recent_activities(spark, raw, activity_payloads, stream_payloads, gear_payloads,
-                                           f"{out_root}/raw", n)
-    version, _ = build_warehouse(spark, synced, f"{out_root}/warehouse", as_of)
-    report = warehouse_quality(spark, synced["run_activities"], version)
-    return _gate(report, raise_on_failure)
+    tables = VersionedTables(spark, out_root)
+    raw, folder = {**raw, **{k: v for k, v in tables.current().items() if k in raw}}, tables.new_folder()
+    loaded = ingest.sync_recent_activities(spark, raw, activity_payloads, stream_payloads, gear_payloads, f"{folder}/raw", n)
+    return _build_and_check(spark, tables, folder, loaded, as_of, raise_on_failure)
 
 
 def backfill_and_build(spark: SparkSession, raw: dict[str, DataFrame], activity_payloads: DataFrame,
                        stream_payloads: DataFrame, gear_payloads: DataFrame, out_root: str,
                        as_of=marts.DEFAULT_AS_OF, raise_on_failure: bool = False) -> DataFrame:
-    """Backfill every landed document, rebuild the warehouse, run both suites."""
-    loaded = ingest.backfill_bronze(spark, raw, activity_payloads, stream_payloads, gear_payloads,
-                                    f"{out_root}/raw")
-    version, _ = build_warehouse(spark, loaded, f"{out_root}/warehouse", as_of)
-    report = warehouse_quality(spark, loaded["run_activities"], version)
-    return _gate(report, raise_on_failure)
+    """Backfill every landed document, rebuild the warehouse, run both suites; else as the nightly job."""
+    tables = VersionedTables(spark, out_root)
+    raw, folder = {**raw, **{k: v for k, v in tables.current().items() if k in raw}}, tables.new_folder()
+    loaded = ingest.backfill_bronze(spark, raw, activity_payloads, stream_payloads, gear_payloads, f"{folder}/raw")
+    return _build_and_check(spark, tables, folder, loaded, as_of, raise_on_failure)
+
+
+def _build_and_check(spark: SparkSession, tables: VersionedTables, folder: str, loaded: dict[str, DataFrame],
+                     as_of, raise_on_failure: bool) -> DataFrame:
+    """Build the warehouse on the tables loaded into ``<folder>/raw``, store the report and publish all of them."""
+    version, _ = build_warehouse(spark, loaded, f"{folder}/warehouse", as_of)
+    warehouse_quality(spark, loaded["run_activities"], version).write.parquet(f"{folder}/quality_report.parquet")
+    tables.publish({**{name: f"{folder}/raw/{name}.parquet" for name in loaded}, **relation_paths(version),
+                    "quality_report": f"{folder}/quality_report.parquet"})
+    return _gate(spark.read.parquet(f"{folder}/quality_report.parquet"), raise_on_failure)
+
+
+def successive_nightly_runs(spark: SparkSession, raw: dict[str, DataFrame], activity_payloads: DataFrame,
+                            stream_payloads: DataFrame, gear_payloads: DataFrame, out_root: str,
+                            nights: Sequence[dt.date]) -> VersionedTables:
+    """Run the nightly job for each of ``nights`` over the documents landed by the end of that UTC day."""
+    for night in nights:
+        landed = F.col("landed_at") < utc_midnight(F.lit(night + dt.timedelta(days=1)))
+        nightly_sync_and_build(spark, raw, *(t.where(landed) for t in (activity_payloads, stream_payloads, gear_payloads)),
+                               out_root=out_root, as_of=night)
+    return VersionedTables(spark, out_root)
 
 
 def _gate(report: DataFrame, raise_on_failure: bool) -> DataFrame:

@@ -37,9 +37,10 @@ SEMICIRCLE_TO_DEGREES = 180.0 / 2 ** 31
 
 # A cell: a quoted text (which may hold commas, doubled quotes and line breaks) and
 # what follows it, or everything up to the next comma or line break. Quotes inside an
-# unquoted cell are ordinary characters. Possessive quantifiers keep the match linear.
-CSV_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
-CSV_RECORD = rf"(?=[^\r\n]){CSV_CELL}(?:,{CSV_CELL})*+"
+# unquoted cell are ordinary characters, and so is a lone carriage return. Possessive
+# quantifiers keep the match linear.
+CSV_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))(?:[^,\r\n]++|\r(?!\n|\z))*+'
+CSV_RECORD = rf"(?!\r?+(?:\n|\z)){CSV_CELL}(?:,{CSV_CELL})*+"
 # A text in which every quoted cell is closed.
 CSV_TEXT = rf"\A(?:{CSV_CELL}(?:[,\r\n]|\z))*+\z"
 CSV_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
@@ -204,16 +205,3 @@ def normalize_device_records(device_records: DataFrame) -> DataFrame:
         degrees("position_long", "_lon_max").alias("longitude"),
         "altitude", "speed", "distance",
     )
-
-
-FIT_RECORD_FIELDS = ("timestamp", "heart_rate", "cadence", "position_lat", "position_long",
-                     "altitude", "speed", "distance", "power")
-
-
-def fit_records_from_messages(messages: DataFrame, fields=FIT_RECORD_FIELDS) -> DataFrame:
-    """Keep record messages with at least one named field set, one column per field."""
-    present = [f for f in fields if f in messages.columns]
-    keep = F.lit(False)
-    for f in present:
-        keep = keep | F.col(f).isNotNull()
-    return messages.where(keep).select("file_path", "record_index", "athlete_id", *present)

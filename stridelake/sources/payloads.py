@@ -31,19 +31,20 @@ def _alone(body: str) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
 
 
-def _texts(json: Column) -> Column:
-    """Names of an object's fields whose values are JSON strings."""
-    values = F.from_json(json, "map<string, variant>")
-    return F.map_keys(F.map_filter(values, lambda _, v: F.schema_of_variant(v) == "STRING"))
+def _text(value: Column) -> Column:
+    """A JSON value's text; null if it is anything but a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-def _field(doc: Column, texts: Column, schema: T.StructType, name: str) -> Column:
-    """A document's field; null if its JSON value has another type than its column.
+def _time(text: Column) -> Column:
+    """The moment an ISO-8601 text names, in UTC unless it names a zone."""
+    return F.coalesce(*(F.concat(text, F.lit(end)).try_cast("timestamp") for end in ("Z", "T00:00:00Z", "")))
 
-    ``from_json`` sees to that itself, but turns anything into text and numbers into times.
-    """
-    spelled = isinstance(schema[name].dataType, (T.StringType, T.TimestampType))
-    return F.when(_has(texts, name), doc[name]) if spelled else doc[name]
+
+def _field(doc: Column, schema: T.StructType, name: str) -> Column:
+    """A document's field; null if its JSON value has another type than its column."""
+    kind = schema[name].dataType
+    return _text(doc[name]) if isinstance(kind, T.StringType) else _time(_text(doc[name])) if isinstance(kind, T.TimestampType) else doc[name]
 
 
 # ---- activity documents ------------------------------------------------------
@@ -51,26 +52,22 @@ def _field(doc: Column, texts: Column, schema: T.StructType, name: str) -> Colum
 def parse_activity_documents(payloads: DataFrame) -> DataFrame:
     """Every payload row with parse status, key and typed fields (accepted or not)."""
     keys = F.when(_alone("body"), F.expr("json_object_keys(body)"))
-    doc = F.from_json("body", S.ACTIVITY_DOC, {"timeZone": "UTC"})
-    route = F.get_json_object("body", "$.map")
-    rows = payloads.select("file_path", "athlete_id", "landed_at", keys.alias("_keys"), doc.alias("_doc"),
-                           _texts(F.col("body")).alias("_texts"), _texts(route).alias("_map_texts"),
-                           F.json_object_keys(route).alias("_map_keys"))
-    k, d, texts = F.col("_keys"), F.col("_doc"), F.col("_texts")
+    rows = payloads.select("file_path", "athlete_id", "landed_at", keys.alias("_keys"),
+                           F.from_json("body", S.ACTIVITY_DOC).alias("_doc"))
+    k, d = F.col("_keys"), F.col("_doc")
     key = F.when(_has(k, "id"), d["id"]).otherwise(d["activity_id"])
     reason = (F.when(k.isNull(), F.lit("unparsable"))
               .when(key.isNull() | (key == 0), F.lit("missing_key")))
-    has_map_poly = _has(F.col("_map_keys"), "summary_polyline") & _has(k, "map")
+    polyline = d["map"]["summary_polyline"]  # a JSON null is not null, but a missing key is
     values = {}
     present = {}
     for f in S.ACTIVITY_FIELDS:
-        values[f] = _field(d, texts, S.RUN_ACTIVITIES, f)
+        values[f] = _field(d, S.RUN_ACTIVITIES, f)
         present[f] = _has(k, f)
-    values["sport_type"] = F.when(_has(k, "sport_type"), values["sport_type"]).when(_has(texts, "type"), d["type"])
+    values["sport_type"] = F.when(_has(k, "sport_type"), values["sport_type"]).otherwise(_text(d["type"]))
     present["sport_type"] = _has(k, "sport_type") | _has(k, "type")
-    polyline = F.when(_has(F.col("_map_texts"), "summary_polyline"), d["map"]["summary_polyline"])
-    values["map_polyline"] = F.when(has_map_poly, polyline).otherwise(values["map_polyline"])
-    present["map_polyline"] = has_map_poly | _has(k, "map_polyline")
+    values["map_polyline"] = F.when(polyline.isNotNull(), _text(polyline)).otherwise(values["map_polyline"])
+    present["map_polyline"] = polyline.isNotNull() | _has(k, "map_polyline")
     values["source"] = F.when(_has(k, "source"), values["source"]).otherwise(F.lit("api"))
     present["source"] = F.lit(True)
     return rows.select(
@@ -211,14 +208,14 @@ def stream_samples_from_payloads(payloads: DataFrame) -> DataFrame:
 def parse_gear_documents(payloads: DataFrame) -> DataFrame:
     keys = F.when(_alone("body"), F.expr("json_object_keys(body)"))
     rows = payloads.select("file_path", "athlete_id", "landed_at", keys.alias("_keys"),
-                           F.from_json("body", S.GEAR_DOC).alias("_doc"), _texts(F.col("body")).alias("_texts"))
-    k, d, texts = F.col("_keys"), F.col("_doc"), F.col("_texts")
-    gear_id = F.when(_has(texts, "id"), d["id"])
+                           F.from_json("body", S.GEAR_DOC).alias("_doc"))
+    k, d = F.col("_keys"), F.col("_doc")
+    gear_id = _text(d["id"])
     reason = (F.when(k.isNull(), F.lit("unparsable"))
               .when(gear_id.isNull() | (gear_id == ""), F.lit("missing_key")))
     return rows.select(
         "file_path", gear_id.alias("gear_id"), "athlete_id", "landed_at",
-        *[_field(d, texts, S.GEAR_RECORDS, f).alias(f) for f in S.GEAR_FIELDS],
+        *[_field(d, S.GEAR_RECORDS, f).alias(f) for f in S.GEAR_FIELDS],
         _present_list({f: _has(k, f) for f in S.GEAR_FIELDS}).alias("fields_present"),
         reason.alias("_reject_reason"),
     )

@@ -97,28 +97,29 @@ STREAM_PAYLOADS = T.StructType([
 ])
 GEAR_PAYLOADS = ACTIVITY_PAYLOADS
 
-# The JSON document schemas. Fields that are parsed as text keep their raw JSON so
-# that nested objects can be inspected for the keys they actually carry.
+
+
+def _json_types(fields: list[T.StructField]) -> list[T.StructField]:
+    """Fields as they are read from JSON: those stored as text or time keep their JSON
+    value (a variant), since Spark would turn any value into text and numbers into times."""
+    spelled = (T.StringType, T.TimestampType)
+    return [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, spelled) else f.dataType) for f in fields]
+
+
+# The JSON document schemas. Entries of arrays that are read as text keep their raw JSON, so
+# that they can be inspected for the keys they actually carry.
 ACTIVITY_DOC = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("activity_id", T.LongType()),
-     T.StructField("type", T.StringType()),
-     T.StructField("map", T.StructType([T.StructField("summary_polyline", T.StringType())])),
+     T.StructField("type", T.VariantType()),
+     T.StructField("map", T.StructType([T.StructField("summary_polyline", T.VariantType())])),
      T.StructField("splits_metric", T.ArrayType(T.StringType()))]
-    + [f for f in RUN_ACTIVITIES.fields
-       if f.name in ACTIVITY_FIELDS]
+    + _json_types([f for f in RUN_ACTIVITIES.fields if f.name in ACTIVITY_FIELDS])
 )
 LAP_DOC = T.StructType(
     [T.StructField("split", T.IntegerType()), T.StructField("lap_index", T.IntegerType())]
     + [f for f in LAP_SPLITS.fields if f.name in LAP_FIELDS]
 )
-GEAR_DOC = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("brand_name", T.StringType()),
-    T.StructField("model_name", T.StringType()),
-    T.StructField("retired", T.BooleanType()),
-])
+GEAR_DOC = T.StructType([T.StructField("id", T.VariantType()), *_json_types([f for f in GEAR_RECORDS.fields if f.name in GEAR_FIELDS])])
 # Stream channels that are stored, and the ones that are read only to check lengths.
 STREAM_CHANNELS = {
     "time": T.ArrayType(T.DoubleType()),

@@ -33,6 +33,31 @@ def test_activity_days_do_not_follow_the_session(spark, zone):
     assert dashboard.filter_activities(fct, "2026-05-04", "2026-05-04").count() == 0
 
 
+def test_gear_ranges_do_not_follow_the_session(spark, zone):
+    from pyspark.sql import functions as F
+
+    from helpers import activity
+    from stridelake.operators import gear as usage
+
+    early = activities(spark, [activity(1, dt.date(2026, 5, 3))]).withColumn(
+        "start_date", F.timestamp_seconds(F.lit(1_777_777_200)))  # 2026-05-03 03:00 UTC
+    fct = marts.fct_activities(early, gear(spark, [{"gear_id": "g1", "athlete_id": 1, "name": "Shoe"}]))
+    for query in (usage.gear_weekly_usage, usage.weekly_gear_mileage_by_sport):
+        assert [r["week"] for r in query(fct, "2026-05-03", "2026-05-03").collect()] == [dt.date(2026, 4, 27)]
+        assert query(fct, "2026-05-04", "2026-05-10").count() == query(fct, "2026-04-26", "2026-05-02").count() == 0
+
+
+def test_document_times_do_not_follow_the_session(spark, zone):
+    from pyspark.sql import functions as F
+
+    texts = {"2026-05-03T06:00:00": 1_777_788_000, "2026-05-03T06:00:00Z": 1_777_788_000, "2026-05-03T08:00:00+02:00": 1_777_788_000,
+             "2026-05-03": 1_777_766_400, "2026-05-03T06:00:00.250Z": 1_777_788_000, "soon": None}
+    docs = spark.createDataFrame([(t, 1, dt.datetime(2026, 1, 1), f'{{"id": 2, "start_date": "{t}"}}') for t in texts],
+                                 "file_path string, athlete_id long, landed_at timestamp, body string")
+    found = parse_activity_documents(docs).select("file_path", F.unix_seconds("start_date"))
+    assert dict(map(tuple, found.collect())) == texts
+
+
 def test_text_after_a_document_is_rejected(spark):
     rows = [("a", '{"id": 2} junk'), ("b", '{"id": 2}  '), ("c", '{"id": 2}, {"id": 3}')]
     docs = spark.createDataFrame([(f, 1, dt.datetime(2026, 1, 1), b) for f, b in rows],
