@@ -31,7 +31,7 @@ def activity_list(fct: DataFrame, start=PRESET_30_DAYS[0], end=PRESET_30_DAYS[1]
     )
     numbered = row_number_within(
         rows, "athlete_id", [F.col("date_day").desc(), F.col("start_date").desc(), F.col("activity_id").desc()],
-        "list_position")
+        "list_position", unique=True)
     return numbered.select(
         "athlete_id", "activity_id", "list_position", "date_day", "name", "sport_type", "workout_type",
         "distance_km", "moving_time_min", "pace_text", "elevation_m", "average_heartrate", "gear_name", "label",

@@ -58,34 +58,24 @@ def dim_gear(gear_records: DataFrame, raw_activities: DataFrame) -> DataFrame:
     )
 
 
+def dated_runs(raw_activities: DataFrame) -> DataFrame:
+    """Valid runs with UTC day and minutes moving; all that totals over time need."""
+    return stg_activities(raw_activities).withColumns({
+        "date_day": C.utc_day("start_date"), "moving_time_min": C.minutes("moving_time")})
+
+
 def fct_activities(raw_activities: DataFrame, gear_records: DataFrame) -> DataFrame:
-    """Valid runs with UTC day, minutes moving and gear name (unknown gear keeps the run)."""
-    stg = stg_activities(raw_activities)
+    """Dated runs with their gear's name (unknown gear keeps the run)."""
     names = gear_records.select("gear_id", F.col("name").alias("gear_name"))
-    return stg.join(names, "gear_id", "left").select(
-        "activity_id", "athlete_id", "name", "sport_type", "workout_type", "start_date",
-        C.utc_day("start_date").alias("date_day"),
-        "distance_km", "moving_time",
-        C.minutes("moving_time").alias("moving_time_min"),
+    return dated_runs(raw_activities).join(names, "gear_id", "left").select(
+        "activity_id", "athlete_id", "name", "sport_type", "workout_type", "start_date", "date_day",
+        "distance_km", "moving_time", "moving_time_min",
         "elapsed_time", "elevation_m", "avg_pace_min_per_km", "average_heartrate",
         "max_heartrate", "average_cadence", "calories", "gear_id", "gear_name", "source",
         "ingested_at",
     )
 
 
-def daily_totals(fct: DataFrame, start=CALENDAR_START, end=None) -> DataFrame:
-    """Runs and sums per athlete and day, inside the calendar."""
-    cond = F.col("date_day") >= _date(start)
-    if end is not None:
-        cond = cond & (F.col("date_day") <= _date(end))
-    return fct.where(cond).groupBy("athlete_id", "date_day").agg(
-        F.count(F.lit(1)).alias("total_runs"),
-        F.sum("distance_km").alias("total_distance_km"),
-        F.sum("moving_time_min").alias("total_moving_time_min"),
-        F.sum("elevation_m").alias("total_elevation_m"),
-    )
-
-
 def athlete_day_spine(athletes: DataFrame, start, end) -> DataFrame:
     """Every (athlete, day) from start to end, generated per athlete with a
     sequence rather than a join, so it costs one row per output row."""
@@ -97,28 +87,30 @@ def athlete_day_spine(athletes: DataFrame, start, end) -> DataFrame:
     )
 
 
-def fct_daily_training_log_from_fct(fct: DataFrame, as_of=DEFAULT_AS_OF,
+def fct_daily_training_log_from_fct(runs: DataFrame, as_of=DEFAULT_AS_OF,
                                     start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
-    last = F.least(_date(end), _date(as_of))
-    athletes = fct.select("athlete_id").distinct()
-    spine = athlete_day_spine(athletes, start, last)
-    totals = daily_totals(fct, start, last)
-    return spine.join(totals, ["athlete_id", "date_day"], "left").select(
-        "athlete_id", "date_day",
-        F.coalesce(F.col("total_runs"), F.lit(0)).cast("bigint").alias("total_runs"),
-        F.coalesce(F.col("total_distance_km"), F.lit(0.0)).alias("total_distance_km"),
-        F.coalesce(F.col("total_moving_time_min"), F.lit(0.0)).alias("total_moving_time_min"),
-        F.coalesce(F.col("total_elevation_m"), F.lit(0.0)).alias("total_elevation_m"),
-        F.coalesce(F.col("total_runs") == 0, F.lit(True)).alias("is_rest_day"),
-    )
-
-
-def fct_daily_training_log(raw_activities: DataFrame, gear_records: DataFrame,
-                           as_of=DEFAULT_AS_OF, start=CALENDAR_START,
+    """The daily log of runs with ``athlete_id, date_day`` and the columns that are summed.
+
+    Runs are read once: each athlete's totals, one per day at most, are gathered,
+    and a zero for every day of the calendar is added before they are summed by day.
+    """
+    first, last = _date(start), F.least(_date(end), _date(as_of))
+    day = F.when(F.col("date_day").between(first, last), F.col("date_day"))
+    sums = {"total_distance_km": "distance_km", "total_moving_time_min": "moving_time_min", "total_elevation_m": "elevation_m"}
+    totals = runs.groupBy("athlete_id", day.alias("date_day")).agg(
+        F.count(F.lit(1)).alias("total_runs"), *(F.sum(c).alias(name) for name, c in sums.items()))
+    of_day = lambda day, value: F.struct(day.alias("date_day"), *(value(c).alias(c) for c in TOTAL_COLUMNS))
+    known = F.collect_list(F.when(F.col("date_day").isNotNull(), of_day(F.col("date_day"), F.col)))
+    days = F.when(last >= first, F.sequence(first, last, F.expr("interval 1 day"))).otherwise(F.array().cast("array<date>"))
+    zeros = F.transform(days, lambda d: of_day(d, lambda c: F.lit(0).cast("bigint" if c == "total_runs" else "double")))
+    every = totals.groupBy("athlete_id").agg(known.alias("known")).select("athlete_id", F.inline(F.concat("known", zeros)))
+    return every.groupBy("athlete_id", "date_day").agg(*_sum_totals()).withColumn("is_rest_day", F.col("total_runs") == 0)
+
+
+def fct_daily_training_log(raw_activities: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START,
                            end=CALENDAR_END) -> DataFrame:
     """Dense daily log per athlete up to as_of; rest days are zeros."""
-    return fct_daily_training_log_from_fct(
-        fct_activities(raw_activities, gear_records), as_of, start, end)
+    return fct_daily_training_log_from_fct(dated_runs(raw_activities), as_of, start, end)
 
 
 def _sum_totals() -> list[F.Column]:
@@ -148,9 +140,8 @@ def weekly_from_daily(daily: DataFrame, week_key: str = "calendar") -> DataFrame
     )
 
 
-def fct_weekly_summary(raw_activities: DataFrame, gear_records: DataFrame,
-                       as_of=DEFAULT_AS_OF, week_key: str = "calendar") -> DataFrame:
-    return weekly_from_daily(fct_daily_training_log(raw_activities, gear_records, as_of), week_key)
+def fct_weekly_summary(raw_activities: DataFrame, as_of=DEFAULT_AS_OF, week_key: str = "calendar") -> DataFrame:
+    return weekly_from_daily(fct_daily_training_log(raw_activities, as_of), week_key)
 
 
 def monthly_from_daily(daily: DataFrame) -> DataFrame:
@@ -160,6 +151,5 @@ def monthly_from_daily(daily: DataFrame) -> DataFrame:
     return out.select("athlete_id", "year", "month", "month_start_date", *TOTAL_COLUMNS)
 
 
-def fct_monthly_volume(raw_activities: DataFrame, gear_records: DataFrame,
-                       as_of=DEFAULT_AS_OF) -> DataFrame:
-    return monthly_from_daily(fct_daily_training_log(raw_activities, gear_records, as_of))
+def fct_monthly_volume(raw_activities: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return monthly_from_daily(fct_daily_training_log(raw_activities, as_of))

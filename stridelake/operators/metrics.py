@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.marts import (
     DEFAULT_AS_OF,
-    fct_activities,
+    dated_runs,
     fct_daily_training_log,
     weekly_from_daily,
 )
@@ -34,9 +34,8 @@ def training_load_from_daily(daily: DataFrame, fitness_days: int = FITNESS_DAYS,
     ).withColumn("tsb", F.col("ctl") - F.col("atl"))
 
 
-def training_load(raw_activities: DataFrame, gear_records: DataFrame,
-                  as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training_load_from_daily(fct_daily_training_log(raw_activities, gear_records, as_of))
+def training_load(raw_activities: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return training_load_from_daily(fct_daily_training_log(raw_activities, as_of))
 
 
 def pace_trend_from_weekly(weekly: DataFrame) -> DataFrame:
@@ -51,10 +50,8 @@ def pace_trend_from_weekly(weekly: DataFrame) -> DataFrame:
     )
 
 
-def pace_trend(raw_activities: DataFrame, gear_records: DataFrame,
-               as_of=DEFAULT_AS_OF) -> DataFrame:
-    daily = fct_daily_training_log(raw_activities, gear_records, as_of)
-    return pace_trend_from_weekly(weekly_from_daily(daily))
+def pace_trend(raw_activities: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return pace_trend_from_weekly(weekly_from_daily(fct_daily_training_log(raw_activities, as_of)))
 
 
 def hr_zone_distribution_from(zones: DataFrame, fct: DataFrame) -> DataFrame:
@@ -73,7 +70,5 @@ def hr_zone_distribution_from(zones: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
-def hr_zone_distribution(raw_activities: DataFrame, gear_records: DataFrame,
-                         sensor_samples: DataFrame, bands: DataFrame | None = None) -> DataFrame:
-    return hr_zone_distribution_from(
-        stg_heartrate_zones(sensor_samples, bands), fct_activities(raw_activities, gear_records))
+def hr_zone_distribution(raw_activities: DataFrame, sensor_samples: DataFrame, bands: DataFrame | None = None) -> DataFrame:
+    return hr_zone_distribution_from(stg_heartrate_zones(sensor_samples, bands), dated_runs(raw_activities))

@@ -30,15 +30,18 @@ from pyspark.sql import functions as F
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits
 
 
-def row_number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+def row_number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "row_number",
+                      unique: bool = False) -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... per ``group`` value in ``order``.
 
+    With ``unique``, ``order`` is known to tell a group's rows apart, and copies are not counted.
+
     Rows that tie on ``order`` get distinct numbers in an unspecified order, as
     with ``row_number()``. Columns must be groupable (no maps). Needs a
     checkpoint directory (``spark.checkpoint.dir``).
     """
     cols = df.columns
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    copies = df.withColumn("_n", F.lit(1).cast("bigint")) if unique else df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     keyed = copies.select(*cols, F.xxhash64(*cols).alias("_h"),
                           F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_copy"))
     sort_key = [F.col(group).asc_nulls_first(), *order, F.col("_h").asc(), F.col("_copy").asc()]

@@ -150,22 +150,20 @@ def backfill_bronze(spark: SparkSession, raw: dict[str, DataFrame], activity_pay
     return read_written(spark, write_tables(tables, out_dir))
 
 
-def select_recent(activity_payloads: DataFrame, stream_payloads: DataFrame, gear_payloads: DataFrame,
-                  n: int = 5) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The landed documents a daily sync applies: documents of each athlete's n most
-    recent activities, their stream documents, and the gear documents they use."""
-    parsed = P.parse_activity_documents(activity_payloads)
-    docs = parsed.where(F.col("_reject_reason").isNull())
-    chosen = P.recent_activities(docs, n).select("activity_id")
-    chosen_files = docs.join(chosen, "activity_id", "left_semi").select("file_path")
-    acts = activity_payloads.join(chosen_files, "file_path", "left_semi")
-    streams = stream_payloads.join(chosen, "activity_id", "left_semi")
-    used = docs.join(chosen, "activity_id", "left_semi").where(F.col("gear_id").isNotNull()).select(
-        "gear_id").distinct()
-    gear_files = P.parse_gear_documents(gear_payloads).where(F.col("_reject_reason").isNull()).join(
-        used, "gear_id", "left_semi").select("file_path")
-    gear = gear_payloads.join(gear_files, "file_path", "left_semi")
-    return acts, streams, gear
+def recent_documents(activity_payloads: DataFrame, n: int = 5) -> DataFrame:
+    """``file_path, activity_id, gear_id`` of all documents of each athlete's n most recent activities."""
+    docs = P.normalize_activity_payloads(activity_payloads)
+    return docs.join(P.recent_activities(docs, n).select("activity_id"), "activity_id", "left_semi").select(
+        "file_path", "activity_id", "gear_id")
+
+
+def select_recent(chosen: DataFrame, activity_payloads: DataFrame, stream_payloads: DataFrame,
+                  gear_payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The landed documents a daily sync applies: the ``chosen`` ones, stream documents of
+    their activities and documents of the gear they use."""
+    gear_files = P.normalize_gear_payloads(gear_payloads).join(chosen, "gear_id", "left_semi").select("file_path")
+    return (activity_payloads.join(chosen, "file_path", "left_semi"), stream_payloads.join(chosen, "activity_id", "left_semi"),
+            gear_payloads.join(gear_files, "file_path", "left_semi"))
 
 
 def sync_recent_activities(spark: SparkSession, raw: dict[str, DataFrame], activity_payloads: DataFrame,
@@ -174,7 +172,8 @@ def sync_recent_activities(spark: SparkSession, raw: dict[str, DataFrame], activ
     """Daily sync: apply only the n most recent activities per athlete, with their
     streams, laps and gear; write the raw tables under ``out_dir``, with every landed
     document that cannot be loaded."""
-    acts, streams, gear = select_recent(activity_payloads, stream_payloads, gear_payloads, n)
+    chosen = spark.read.parquet(_write(recent_documents(activity_payloads, n), f"{out_dir}/recent_documents.parquet"))
+    acts, streams, gear = select_recent(chosen, activity_payloads, stream_payloads, gear_payloads)
     tables = apply_documents(raw, acts, streams, gear)
     tables["rejected_inputs"] = rejected_inputs(activity_payloads, stream_payloads, gear_payloads)
     return read_written(spark, write_tables(tables, out_dir))
@@ -318,6 +317,6 @@ def public(df: DataFrame) -> DataFrame:
 
 __all__ = [
     "VERSIONS", "apply_documents", "backfill_bronze", "init_bronze_tables", "load_device_records",
-    "load_export_csv", "load_gpx_tracks", "public", "rejected_inputs", "select_recent",
+    "load_export_csv", "load_gpx_tracks", "public", "rejected_inputs", "recent_documents", "select_recent",
     "sync_recent_activities", "upsert_activities", "upsert_gear", "upsert_laps", "upsert_stream_samples",
 ]

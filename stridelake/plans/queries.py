@@ -79,37 +79,30 @@ def fct_activities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fct_daily_training_log(spark: SparkSession, base_dir: str,
                            as_of=marts.DEFAULT_AS_OF) -> DataFrame:
-    return marts.fct_daily_training_log(_t(spark, base_dir, "run_activities"),
-                                        _t(spark, base_dir, "gear_records"), as_of)
+    return marts.fct_daily_training_log(_t(spark, base_dir, "run_activities"), as_of)
 
 
 def fct_weekly_summary(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF,
                        week_key: str = "calendar") -> DataFrame:
-    return marts.fct_weekly_summary(_t(spark, base_dir, "run_activities"),
-                                    _t(spark, base_dir, "gear_records"), as_of, week_key)
+    return marts.fct_weekly_summary(_t(spark, base_dir, "run_activities"), as_of, week_key)
 
 
 def fct_monthly_volume(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
-    return marts.fct_monthly_volume(_t(spark, base_dir, "run_activities"),
-                                    _t(spark, base_dir, "gear_records"), as_of)
+    return marts.fct_monthly_volume(_t(spark, base_dir, "run_activities"), as_of)
 
 
 # ---- metrics ---------------------------------------------------------------
 
 def training_load(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
-    return metrics.training_load(_t(spark, base_dir, "run_activities"),
-                                 _t(spark, base_dir, "gear_records"), as_of)
+    return metrics.training_load(_t(spark, base_dir, "run_activities"), as_of)
 
 
 def pace_trend(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
-    return metrics.pace_trend(_t(spark, base_dir, "run_activities"),
-                              _t(spark, base_dir, "gear_records"), as_of)
+    return metrics.pace_trend(_t(spark, base_dir, "run_activities"), as_of)
 
 
 def hr_zone_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.hr_zone_distribution(_t(spark, base_dir, "run_activities"),
-                                        _t(spark, base_dir, "gear_records"),
-                                        _t(spark, base_dir, "sensor_samples"))
+    return metrics.hr_zone_distribution(_t(spark, base_dir, "run_activities"), _t(spark, base_dir, "sensor_samples"))
 
 
 def _fct(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -577,5 +570,5 @@ def incremental_training_load(spark: SparkSession, base_dir: str, as_of=marts.DE
     state_dir, checkpoint = _stream_dirs(spark, "incremental_training_load")
     state = incremental.incremental_training_load(
         spark, _landed(base_dir, "activity_payloads"), _t(spark, base_dir, "run_activities"),
-        _t(spark, base_dir, "gear_records"), state_dir, checkpoint, as_of)
+        state_dir, checkpoint, as_of)
     return state.current()["training_load"]

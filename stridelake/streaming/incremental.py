@@ -24,8 +24,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -38,61 +40,78 @@ from stridelake.sources import schemas as S
 BUCKETS = 64
 
 
-def bucket_of(column: str, buckets: int = BUCKETS) -> Column:
+def bucket_of(column: str, buckets: int) -> Column:
     """Hash bucket of a key column (stable across runs and engines' partitioning)."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+class Folder(NamedTuple):
+    """Where a bucket's rows lie ('' if it has none), and how many buckets there were when they were written."""
+    path: str
+    buckets: int
+
+
 class BucketedState:
     """Committed versions of keyed tables, each hash-bucketed by one column.
 
-    A micro-batch reads and rewrites only the buckets its changes fall in; every
-    other bucket keeps the folder of the version that last wrote it (or stays in
-    the initial table). The number of buckets is a fixed bound, so the bucket
-    lists a batch collects to the driver never grow with the data.
+    The initial tables are laid out in buckets once. Then a micro-batch reads and
+    rewrites only the buckets its changes fall in; every other bucket keeps the folder
+    of the version that last wrote it.
+
+    The number of buckets is kept with the state, and a larger one given at a restart
+    splits them: every bucket becomes several, which share its folder until each is
+    rewritten. Bucket lists are as long as that number, never as the data.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, base: dict[str, tuple[DataFrame, str]],
-                 buckets: int = BUCKETS):
+                 buckets: int | None = None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.base = base
-        self.buckets = buckets
-
-    def manifest(self) -> dict[str, dict[int, str]]:
-        """table -> bucket -> folder ('' for a bucket that is now empty)."""
+        self.buckets = buckets or BUCKETS
+        committed = self._committed()
+        if committed:
+            kept = max(r["buckets"] for r in committed)
+            if buckets and buckets % kept:
+                raise ValueError(f"the state has {kept} buckets, which cannot be split into {buckets}")
+            self.buckets = buckets or kept
+        else:
+            folder, every = self.new_folder(-1), list(range(self.buckets))
+            self.commit(-1, folder, {name: self.write(folder, name, df, every) for name, (df, _) in base.items()}, {})
+
+    def _committed(self) -> list[Row]:
+        """Folders of the latest complete batch."""
         try:
             commits = self.spark.read.parquet(f"{self.state_dir}/commits")
         except AnalysisException:
-            return {}
-        last = commits.orderBy(F.col("batch_id").desc(), F.col("tag").desc()).select("batch_id", "tag").first()
-        if last is None:
-            return {}
-        rows = commits.where((F.col("batch_id") == last["batch_id"]) & (F.col("tag") == last["tag"])).collect()
-        out: dict[str, dict[int, str]] = {}
+            return []
+        last = commits.agg(F.max(F.struct("batch_id", "tag"))).first()[0]
+        return commits.where((F.col("batch_id") == last["batch_id"]) & (F.col("tag") == last["tag"])).collect() if last else []
+
+    def manifest(self) -> dict[str, dict[int, Folder]]:
+        """table -> bucket -> folder, with split buckets in the folder they came from."""
+        out: dict[str, dict[int, Folder]] = {name: {} for name in self.base}
+        rows = self._committed()
+        kept = max(r["buckets"] for r in rows)
         for r in rows:
-            out.setdefault(r["table_name"], {})[r["bucket"]] = r["path"]
+            for bucket in range(r["bucket"], self.buckets, kept):
+                out[r["table_name"]][bucket] = Folder(r["path"], r["written_buckets"])
         return out
 
     def table(self, name: str, buckets: list[int] | None = None,
-              manifest: dict[str, dict[int, str]] | None = None) -> DataFrame:
+              manifest: dict[str, dict[int, Folder]] | None = None) -> DataFrame:
         """The current rows of ``name`` (only the given buckets, if any)."""
         base, column = self.base[name]
-        man = (self.manifest() if manifest is None else manifest).get(name, {})
-        wanted = list(range(self.buckets)) if buckets is None else list(buckets)
-        from_base = [b for b in wanted if b not in man]
-        paths = [man[b] for b in wanted if man.get(b)]
-        parts = []
-        if from_base:
-            parts.append(base.where(bucket_of(column, self.buckets).isin(from_base)))
-        if paths:
-            parts.append(self.spark.read.parquet(*paths))
-        if not parts:
-            return base.limit(0)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
+        folders = (self.manifest() if manifest is None else manifest)[name]
+        wanted = {b: folders[b] for b in (range(self.buckets) if buckets is None else buckets) if folders[b].path}
+        own = [f.path for f in wanted.values() if f.buckets == self.buckets]
+        shared = [b for b, f in wanted.items() if f.buckets != self.buckets]
+        read = self.spark.read.option("mergeSchema", "true").parquet  # initial tables lack the merge's own columns
+        parts = [read(*own)] if own else []
+        if shared:
+            rows = read(*sorted({wanted[b].path for b in shared}))
+            parts.append(rows.where(bucket_of(column, self.buckets).isin(shared)))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else base.limit(0)
 
     def touched(self, changes: DataFrame, column: str) -> list[int]:
         """Buckets a set of changes falls in (at most ``buckets`` small ints)."""
@@ -102,32 +121,27 @@ class BucketedState:
     def new_folder(self, batch_id: int) -> str:
         return f"{self.state_dir}/tables/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
-    def write(self, folder: str, name: str, df: DataFrame, buckets: list[int]) -> dict[int, str]:
+    def write(self, folder: str, name: str, df: DataFrame, buckets: list[int]) -> dict[int, Folder]:
         """Write the rows of the given buckets, one folder per bucket."""
-        column = self.base[name][1]
-        path = f"{folder}/{name}"
-        df.withColumn("_bucket", bucket_of(column, self.buckets)).write.partitionBy("_bucket") \
-            .mode("errorifexists").parquet(path)
+        path, column = f"{folder}/{name}", self.base[name][1]
+        rows = df.withColumn("_bucket", bucket_of(column, self.buckets)).hint("rebalance", "_bucket")
+        rows.write.partitionBy("_bucket").mode("errorifexists").parquet(path)
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        out = {}
-        for b in buckets:
-            p = jvm.org.apache.hadoop.fs.Path(f"{path}/_bucket={b}")
-            out[b] = f"{path}/_bucket={b}" if p.getFileSystem(conf).exists(p) else ""
-        return out
-
-    def commit(self, batch_id: int, folder: str, written: dict[str, dict[int, str]],
-               previous: dict[str, dict[int, str]], rejects: DataFrame | None = None) -> None:
-        """Make a batch visible: one manifest row per (table, bucket) ever written."""
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        listed = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+        filled = {status.getPath().getName() for status in listed}
+        return {b: Folder(f"{path}/_bucket={b}" if f"_bucket={b}" in filled else "", self.buckets) for b in buckets}
+
+    def commit(self, batch_id: int, folder: str, written: dict[str, dict[int, Folder]],
+               previous: dict[str, dict[int, Folder]], rejects: DataFrame | None = None) -> None:
+        """Make a batch visible: one manifest row per table and bucket."""
         tag = folder.rsplit("/", 1)[-1]
         if rejects is not None:
             rejects.write.mode("errorifexists").parquet(f"{self.state_dir}/rejects/{tag}")
-        rows = []
-        for name in self.base:
-            merged = {**previous.get(name, {}), **written.get(name, {})}
-            rows.extend((int(batch_id), tag, name, int(b), p) for b, p in merged.items())
-        marker = self.spark.createDataFrame(
-            rows, "batch_id bigint, tag string, table_name string, bucket int, path string")
+        rows = [(int(batch_id), tag, self.buckets, name, bucket, *where) for name in self.base
+                for bucket, where in {**previous.get(name, {}), **written.get(name, {})}.items()]
+        marker = self.spark.createDataFrame(rows, "batch_id bigint, tag string, buckets int, table_name string, bucket int, path string, "
+                                                  "written_buckets int")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.state_dir}/commits/{tag}")
 
     def current(self) -> dict[str, DataFrame]:
@@ -160,11 +174,11 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 def incremental_activity_stream(spark: SparkSession, landing_dir: str, run_activities: DataFrame,
                                 lap_splits: DataFrame, state_dir: str, checkpoint_dir: str,
                                 file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                                available_now: bool = True) -> BucketedState:
+                                available_now: bool = True, buckets: int | None = None) -> BucketedState:
     """Merge streamed activity documents (and their splits) into run_activities
     and lap_splits. Returns the state; ``state.current()`` gives the tables."""
     state = BucketedState(spark, state_dir, {"run_activities": (run_activities, "activity_id"),
-                                             "lap_splits": (lap_splits, "activity_id")})
+                                             "lap_splits": (lap_splits, "activity_id")}, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         man = state.manifest()
@@ -188,10 +202,10 @@ def incremental_activity_stream(spark: SparkSession, landing_dir: str, run_activ
 def incremental_stream_samples(spark: SparkSession, landing_dir: str, sensor_samples: DataFrame,
                                state_dir: str, checkpoint_dir: str, file_glob: str | None = None,
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> BucketedState:
+                               available_now: bool = True, buckets: int | None = None) -> BucketedState:
     """Merge streamed sensor-stream documents into sensor_samples, rewriting only
     the activity buckets each micro-batch touches."""
-    state = BucketedState(spark, state_dir, {"sensor_samples": (sensor_samples, "activity_id")})
+    state = BucketedState(spark, state_dir, {"sensor_samples": (sensor_samples, "activity_id")}, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         man = state.manifest()
@@ -211,20 +225,19 @@ def incremental_stream_samples(spark: SparkSession, landing_dir: str, sensor_sam
 
 
 def incremental_training_load(spark: SparkSession, landing_dir: str, run_activities: DataFrame,
-                              gear_records: DataFrame, state_dir: str, checkpoint_dir: str,
+                              state_dir: str, checkpoint_dir: str,
                               as_of=marts.DEFAULT_AS_OF, file_glob: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> BucketedState:
+                              available_now: bool = True, buckets: int | None = None) -> BucketedState:
     """Keep run_activities and the training load current.
 
     Each micro-batch merges its documents into the activity buckets they touch,
     then rebuilds the load of the athletes whose activities changed (from all of
     their activities) and rewrites only those athletes' load buckets.
     """
-    gear = ingest.public(gear_records)
-    initial_load = metrics.training_load(ingest.public(run_activities), gear, as_of)
+    initial_load = metrics.training_load(ingest.public(run_activities), as_of)
     state = BucketedState(spark, state_dir, {"run_activities": (run_activities, "activity_id"),
-                                             "training_load": (initial_load, "athlete_id")})
+                                             "training_load": (initial_load, "athlete_id")}, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         man = state.manifest()
@@ -241,9 +254,9 @@ def incremental_training_load(spark: SparkSession, landing_dir: str, run_activit
                         .unionByName(before.join(changed_ids, "activity_id", "left_semi").select("athlete_id"))
                         .where(F.col("athlete_id").isNotNull()).distinct())
             # Written first and read back: the load below reads a cut lineage.
-            after_man = {**man, "run_activities": {**man.get("run_activities", {}), **written["run_activities"]}}
+            after_man = {**man, "run_activities": {**man["run_activities"], **written["run_activities"]}}
             acts = ingest.public(state.table("run_activities", manifest=after_man))
-            fresh = metrics.training_load(acts.join(athletes, "athlete_id", "left_semi"), gear, as_of)
+            fresh = metrics.training_load(acts.join(athletes, "athlete_id", "left_semi"), as_of)
             load_buckets = state.touched(athletes, "athlete_id")
             kept = state.table("training_load", load_buckets, man).join(athletes, "athlete_id", "left_anti")
             written["training_load"] = state.write(folder, "training_load", kept.unionByName(fresh), load_buckets)

@@ -63,9 +63,8 @@ def test_one_athlete_never_changes_another(spark):
     base = [marts_row(i, dt.date(2026, 6, 1) + dt.timedelta(days=i), athlete_id=1) for i in range(1, 20)]
     other = [marts_row(100 + i, dt.date(2026, 6, 3) + dt.timedelta(days=2 * i), athlete_id=2, distance=7000.0 + i)
              for i in range(8)]
-    g = gear(spark, [])
-    alone = metrics.training_load(activities(spark, base), g, as_of=dt.date(2026, 7, 31))
-    together = metrics.training_load(activities(spark, base + other), g, as_of=dt.date(2026, 7, 31))
+    alone = metrics.training_load(activities(spark, base), as_of=dt.date(2026, 7, 31))
+    together = metrics.training_load(activities(spark, base + other), as_of=dt.date(2026, 7, 31))
     a = sorted(tuple(r) for r in alone.collect())
     b = sorted(tuple(r) for r in together.where("athlete_id = 1").collect())
     assert a == b

@@ -60,7 +60,7 @@ def test_heart_rate_zones_credit_the_later_sample(spark):
 
 def test_training_load_and_ramp_after_one_run(spark):
     acts = activities(spark, [activity(1, D1, distance=42000.0, moving_time=12600)])
-    load = metrics.training_load(acts, gear(spark, []), as_of=dt.date(2026, 6, 30))
+    load = metrics.training_load(acts, as_of=dt.date(2026, 6, 30))
     rows = by_key(load, "date_day")
 
     def day(n):
@@ -79,7 +79,7 @@ def test_training_load_and_ramp_after_one_run(spark):
 def test_weekly_pace_is_distance_weighted_and_kpi_pace_is_a_mean(spark):
     monday = dt.date(2026, 6, 1)
     acts = activities(spark, [activity(1, monday, 10000.0, 3000), activity(2, monday + dt.timedelta(days=2), 5000.0, 1800)])
-    weekly = marts.fct_weekly_summary(acts, gear(spark, []), as_of=dt.date(2026, 6, 30))
+    weekly = marts.fct_weekly_summary(acts, as_of=dt.date(2026, 6, 30))
     week = [r for r in weekly.collect() if r.week_start_date == monday][0]
     assert week.avg_pace_min_per_km == pytest.approx(80 / 15)
     fct = marts.fct_activities(acts, gear(spark, []))
@@ -98,7 +98,7 @@ def test_rolling_pace_skips_empty_weeks(spark):
 def test_new_year_week_splits_by_calendar_year(spark):
     days = [dt.date(2026, 12, 28) + dt.timedelta(days=i) for i in range(7)]
     acts = activities(spark, [activity(i, d, 5000.0, 1500) for i, d in enumerate(days, start=1)])
-    daily = marts.fct_daily_training_log(acts, gear(spark, []), as_of=dt.date(2027, 1, 3))
+    daily = marts.fct_daily_training_log(acts, as_of=dt.date(2027, 1, 3))
     weekly = by_key(marts.weekly_from_daily(daily), "year", "week_number")
     assert weekly[(2026, 53)]["total_runs"] == 4
     assert weekly[(2027, 53)]["total_runs"] == 3
@@ -110,7 +110,7 @@ def test_new_year_week_splits_by_calendar_year(spark):
 def test_daily_log_fills_rest_days_and_respects_calendar(spark):
     acts = activities(spark, [activity(1, dt.date(2026, 4, 3)), activity(2, dt.date(2025, 1, 1)),
                               activity(3, dt.date(2026, 4, 3), athlete_id=2, hour=9)])
-    daily = marts.fct_daily_training_log(acts, gear(spark, []), as_of=dt.date(2026, 4, 5))
+    daily = marts.fct_daily_training_log(acts, as_of=dt.date(2026, 4, 5))
     rows = by_key(daily, "athlete_id", "date_day")
     assert len(rows) == 10
     assert rows[(1, dt.date(2026, 4, 3))]["total_runs"] == 1

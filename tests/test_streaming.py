@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_rows_match, spark_rows
@@ -38,10 +39,10 @@ def test_activity_stream_restarts_and_matches_backfill(spark, sf_dir):
     state_dir, checkpoint = os.path.join(work, "state"), os.path.join(work, "checkpoint")
     incremental.incremental_activity_stream(spark, landing, acts, laps, state_dir, checkpoint,
                                             max_files_per_trigger=1, file_glob="*.parquet")
-    # Older documents arrive after the newer ones; the stream resumes from its checkpoint.
+    # Older documents arrive after the newer ones; the stream resumes from its checkpoint, with more buckets.
     _land(later, landing + "/b", 2, start=10)
     state = incremental.incremental_activity_stream(spark, landing, acts, laps, state_dir, checkpoint,
-                                                    max_files_per_trigger=1, file_glob="*.parquet")
+                                                    max_files_per_trigger=1, file_glob="*.parquet", buckets=256)
     streamed = state.current()
     docs = payloads
     expected = ingest.apply_documents(
@@ -57,17 +58,34 @@ def test_activity_stream_restarts_and_matches_backfill(spark, sf_dir):
     assert VERSIONS in streamed["run_activities"].columns
 
 
+def test_buckets_split_and_keep_their_rows(spark, tmp_path):
+    numbers = spark.range(500).withColumn("value", F.lit(0))
+    open_state = lambda buckets=None: incremental.BucketedState(spark, str(tmp_path), {"numbers": (numbers, "id")}, buckets)
+    state = open_state(4)
+    for buckets in (None, 16):
+        state = open_state(buckets)
+        man, folder = state.manifest(), state.new_folder(1 if buckets else 0)
+        changed = state.table("numbers", [1, 3], man).withColumn("value", F.col("value") + 1)
+        state.commit(1 if buckets else 0, folder, {"numbers": state.write(folder, "numbers", changed, [1, 3])}, man)
+    assert open_state().buckets == 16
+    found = dict(map(tuple, state.current()["numbers"].collect()))
+    bucket = dict(map(tuple, numbers.select("id", incremental.bucket_of("id", 16)).collect()))
+    assert found == {i: (b % 4 in (1, 3)) + (b in (1, 3)) for i, b in bucket.items()}
+    with pytest.raises(ValueError, match="16 buckets"):
+        open_state(24)
+
+
 def test_training_load_stream_refreshes_touched_athletes(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="stream-load-")
     payloads = read_table(spark, sf_dir, "activity_payloads")
-    acts, gear = read_table(spark, sf_dir, "run_activities"), read_table(spark, sf_dir, "gear_records")
+    acts = read_table(spark, sf_dir, "run_activities")
     landing = os.path.join(work, "landing")
     _land(payloads, landing, 3)
-    state = incremental.incremental_training_load(spark, landing, acts, gear, os.path.join(work, "state"),
+    state = incremental.incremental_training_load(spark, landing, acts, os.path.join(work, "state"),
                                                   os.path.join(work, "checkpoint"), max_files_per_trigger=1,
                                                   file_glob="*.parquet")
     final = state.current()
-    expected = metrics.training_load(ingest.public(final["run_activities"]), gear)
+    expected = metrics.training_load(ingest.public(final["run_activities"]))
     assert_rows_match(spark_rows(final["training_load"]), spark_rows(expected), ["athlete_id", "date_day"])
 
 
