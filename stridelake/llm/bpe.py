@@ -21,7 +21,7 @@ from stridelake.session import new_run_folder
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORDS_PER_SHARD = 400_000
-CACHED_WORDS = 300_000  # words whose ids one worker keeps at hand; others are looked up again
+CACHED_WORDS = 1_000_000  # after so many new words, a worker forgets those that it last met before the previous time
 
 
 def tokenizer_path(name: str) -> str:
@@ -50,9 +50,10 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer_file = self.name = tokenizer_file
         self.cache: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def __getstate__(self):
-        return {**self.__dict__, "cache": {}}
+        return {**self.__dict__, "cache": {}, "earlier": {}}
 
     def _learn(self, words: list[bytes]) -> None:
         for at in range(0, len(words), 5000):
@@ -63,8 +64,11 @@ class WordEncoder:
         """Little-endian 32-bit ids of each text."""
         split = [(t or "").encode().split() for t in texts]  # of bytes, split() takes ASCII white space only
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        if new := set(chain.from_iterable(split)).difference(self.cache):
+            self.cache, self.earlier = {}, self.cache
+        new = set(chain.from_iterable(split)).difference(self.cache)
+        known = new.intersection(self.earlier)
+        self.cache.update((word, self.earlier[word]) for word in known)
+        if new := new - known:
             self._learn(list(new))
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 

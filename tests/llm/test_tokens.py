@@ -75,3 +75,13 @@ def test_empty_table(spark, tokenizer_file):
     assert bpe.encode(empty, tokenizer_file).count() == 0
     assert packing.pack_documents(empty, tokenizer_file).count() == 0
     assert os.path.isfile(tokenizer_file)
+
+
+def test_forgotten_words_are_encoded_again(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 3)
+    encoder, learned = bpe.WordEncoder(tokenizer_file), []
+    whole = bpe.WordEncoder._learn
+    monkeypatch.setattr(bpe.WordEncoder, "_learn", lambda self, words: learned.extend(words) or whole(self, words))
+    texts = ["the cat", "the dog sat", "the bird", "the tree fell down", "the cat"]
+    assert [encoder.encode([t])[0] for t in texts] == [b"".join(bpe._ids_of(tokenizer_file, t.split())) for t in texts]
+    assert learned.count(b"the") == 1 and learned.count(b"cat") == 2
