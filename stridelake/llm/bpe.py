@@ -47,6 +47,8 @@ def _ids_of(path: str, words: list[str]) -> list[bytes]:
 class WordEncoder:
     """Encodes texts word by word, each word when a worker first meets it."""
 
+    cached_words = CACHED_WORDS
+
     def __init__(self, tokenizer_file: str):
         self.tokenizer_file = self.name = tokenizer_file
         self.cache: dict[bytes, bytes] = {}
@@ -63,7 +65,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [(t or "").encode().split() for t in texts]  # of bytes, split() takes ASCII white space only
-        if len(self.cache) > CACHED_WORDS:
+        if len(self.cache) > self.cached_words:
             self.cache, self.earlier = {}, self.cache
         new = set(chain.from_iterable(split)).difference(self.cache)
         known = new.intersection(self.earlier)
@@ -77,9 +79,11 @@ class WordTable(WordEncoder):
     """Ids of every distinct word of a corpus, in sorted arrays of word hashes.
 
     Made by ``build_word_table``. Only the folder and the number of shards travel
-    with a task; workers map the arrays they need.
+    with a task; workers map the arrays they need, and keep fewer words at hand.
     """
 
+    cached_words = CACHED_WORDS // 8
+
     def __init__(self, folder: str, shards: int, tokenizer_file: str):
         super().__init__(tokenizer_file)
         self.folder, self.shards, self.name = folder, shards, folder
@@ -152,7 +156,7 @@ def build_word_table(docs: DataFrame, tokenizer_file: str, text_column: str = "t
         yield pa.record_batch({"written": pa.array([len(table)], pa.int64())})
 
     # Every shard lies in one partition; a word is looked up only in a shard that has words.
-    dealt = words.repartition(shards, F.pmod("key", F.lit(shards))).select("word", "key")
+    dealt = words.repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int")).select("word", "key")
     dealt.mapInArrow(write, "written long").agg(F.sum("written")).collect()
     return WordTable(folder, shards, tokenizer_file)
 

@@ -78,7 +78,7 @@ def test_empty_table(spark, tokenizer_file):
 
 
 def test_forgotten_words_are_encoded_again(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_WORDS", 3)
+    monkeypatch.setattr(bpe.WordEncoder, "cached_words", 3)
     encoder, learned = bpe.WordEncoder(tokenizer_file), []
     whole = bpe.WordEncoder._learn
     monkeypatch.setattr(bpe.WordEncoder, "_learn", lambda self, words: learned.extend(words) or whole(self, words))
