@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import activities, gear
+from helpers import activities
 from stridelake.operators import dashboard as D
-from stridelake.operators import marts, metrics
+from stridelake.operators import metrics
 from stridelake.plans import queries as Q
 from stridelake.sources import payloads as P
 
