@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridelake.llm.sampling import smallest_hashes
 from stridelake.session import new_run_folder
 
 # Kinds in the order in which spans that start together are listed.
@@ -13,34 +14,46 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 # Strings that the models judge: long runs of the characters that keys are made of.
-SHORTEST = 20
+SHORTEST = 12
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ALPHABETS = (LOWER + LOWER.upper() + DIGITS, LOWER + LOWER.upper() + DIGITS + "+/", LOWER + DIGITS, LOWER.upper() + DIGITS,
              DIGITS + "ABCDEF")
 
 PRINTABLE = 95  # characters from space to tilde; a transition is a pair of them
+BLOCK = 256  # matches gathered at a time
 SPANS = "array<struct<start:int,end:int,hit:string,value:string>>"
 
 
-def _located(text: Column, pattern: str, hits: Column, group: int) -> Column:
+def _located(text: Column, pattern: str, group: int) -> Column:
     """Start, end, whole hit and ``group`` of every match, in code points.
 
     The pieces between matches and the matches themselves alternate, so running
-    sums of their lengths are the positions.
+    sums of their lengths are the positions. They are gathered in blocks, as adding
+    to an array copies it.
     """
-    gaps = F.split(text, pattern, -1)
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    found = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
+    parts = F.arrays_zip(F.split(text, pattern, -1), found(0), found(group)).cast("array<struct<gap:string,hit:string,value:string>>")
 
-    def add(seen: Column, i: Column) -> Column:
-        start = seen["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(hits, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(hits, i).alias("hit"), F.get(values, i).alias("value"))
+    def add(seen: Column, part: Column) -> Column:
+        start = seen["at"] + F.length(part["gap"])
+        end = start + F.length(part["hit"])
+        span = F.struct(start.alias("start"), end.alias("end"), part["hit"].alias("hit"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(seen["spans"], span).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), first, add)["spans"]
-    return F.when(F.size(hits) > 0, walked).otherwise(F.array().cast(SPANS))
+    def add_block(seen: Column, block: Column) -> Column:
+        first = F.struct(seen["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(block, first, add, lambda own: F.struct(
+            own["at"].alias("at"), F.array_append(seen["blocks"], own["spans"]).alias("blocks")))
+
+    def walk(matches: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(matches) / BLOCK).cast("int")),
+                             lambda i: F.slice(matches, i * BLOCK + 1, BLOCK))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        return F.flatten(F.aggregate(blocks, first, add_block)["blocks"])
+
+    # As the argument of a function, the matches are found once per text, not once per block.
+    return F.get(F.transform(F.array(F.filter(parts, lambda p: p["hit"].isNotNull())), walk), F.lit(0))
 
 
 def find_matches(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -51,10 +64,7 @@ def find_matches(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     patterns = {"assign": (ASSIGN, 2), "access": (ACCESS, 0), "hex": (HEX, 0), "candidates": (CANDIDATE, 0)}
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("body"))
-    hits = texts.select("id", "body", *(
-        F.regexp_extract_all("body", F.lit(p), F.lit(0)).alias(f"{kind}_hits") for kind, (p, _) in patterns.items()))
-    spans = hits.select("id", *(
-        _located(F.col("body"), p, F.col(f"{kind}_hits"), group).alias(kind) for kind, (p, group) in patterns.items()))
+    spans = texts.select("id", *(_located(F.col("body"), p, group).alias(kind) for kind, (p, group) in patterns.items()))
     return spans.withColumn("assign", F.filter("assign", lambda s: F.length(s["value"]) >= 12))
 
 
@@ -105,15 +115,19 @@ def random_keys(spark: SparkSession, each: int = 500, length: int = 40) -> DataF
 
 def _names(words: Column) -> Column:
     """Slugs, identifiers and paths, each made of four words that follow one another."""
-    def name(i: Column) -> Column:
-        four = F.slice(words, i, 4)
+    def name(four: Column) -> Column:
         folder, number = F.array_join(F.slice(four, 1, 2), "/"), F.pmod(F.xxhash64(four), F.lit(3000))
         kinds = (F.lower(F.array_join(four, "-")), F.lower(F.array_join(four, "_")), F.upper(F.array_join(four, "_")),
                  F.array_join(F.transform(four, F.initcap), ""), F.array_join(four, "/"),
                  F.concat_ws("/", folder, number, F.array_join(F.slice(four, 3, 2), "-")))
-        return F.get(F.array(*kinds), F.pmod(F.xxhash64(four, i), F.lit(len(kinds))).cast("int"))
+        return F.get(F.array(*kinds), F.pmod(F.xxhash64(four, F.lit(1)), F.lit(len(kinds))).cast("int"))
+
+    def names(words: Column) -> Column:
+        fours = F.transform(F.sequence(F.lit(1), F.size(words) - 3, F.lit(4)), lambda i: F.slice(words, i, 4))
+        return F.when(F.size(words) >= 4, F.transform(fours, name))
 
-    return F.when(F.size(words) >= 4, F.transform(F.sequence(F.lit(1), F.size(words) - 3, F.lit(4)), name))
+    # As the argument of a function, the words are found once per text, not once per name.
+    return F.get(F.transform(F.array(words), names), F.lit(0))
 
 
 def training_samples(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_documents: int = 2000) -> DataFrame:
@@ -121,21 +135,22 @@ def training_samples(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Random strings are ``random_keys``: what the rules match is mostly hexadecimal and
     says little about other keys. Ordinary ones are the words of 6 to 19 characters in
-    ``sample_documents`` documents, those whose hashed ids are smallest, without what the
+    ``sample_documents`` documents, those with the smallest hashes, without what the
     rules match; names made of these words, as code and addresses have them; and rulers.
-    Every fourth string is held out.
+    Every fourth key and name is held out. Names take only words too short to be
+    candidates, so that keys in the texts do not pass for ordinary when the threshold is set.
     """
-    sample = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"))
-              .orderBy(F.xxhash64("id"), "id").limit(sample_documents))
+    sample = smallest_hashes(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body")), ["id", "body"], sample_documents)
     prose = F.regexp_replace("body", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
     words = sample.select(F.filter(F.regexp_extract_all(prose, F.lit(r"[A-Za-z0-9+/_=-]{2,}"), F.lit(0)),
                                    lambda w: F.length(w) < 20).alias("words"))
     rulers = F.transform(F.array(*map(F.lit, "=-_/+")), lambda c: F.repeat(c, F.lit(200)))
     ordinary = (words.select(F.explode(F.filter("words", lambda w: F.length(w) >= 6)).alias("value"))
-                .unionByName(words.select(F.explode(_names(F.col("words"))).alias("value")))
                 .unionByName(docs.sparkSession.range(1).select(F.explode(rulers).alias("value"))))
-    rows = random_keys(docs.sparkSession).withColumn("is_random", F.lit(True)).unionByName(ordinary.withColumn("is_random", F.lit(False)))
-    return rows.withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(4)) == 0)
+    names = words.select(F.explode(_names(F.filter("words", lambda w: F.length(w) < SHORTEST))).alias("value"))
+    tested = (random_keys(docs.sparkSession).withColumn("is_random", F.lit(True)).unionByName(names.withColumn("is_random", F.lit(False)))
+              .withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(4)) == 0))
+    return tested.unionByName(ordinary.select("value", F.lit(False).alias("is_random"), F.lit(False).alias("held_out")))
 
 
 def _score(text: Column, ratios: Column) -> Column:
@@ -162,14 +177,14 @@ def scan_secrets(matches: DataFrame, model: DataFrame, threshold: DataFrame) ->
     """``id, rule_spans, spans``: arrays of ``start, kind, end`` in order of start, then kind.
 
     ``spans`` adds the candidate strings whose mean log-likelihood ratio per
-    transition passes ``threshold`` and that touch no rule match. ``kind`` is an
-    index into ``KINDS``.
+    transition passes ``threshold``, unless a rule match covers them whole. ``kind`` is
+    an index into ``KINDS``.
     """
     listed = lambda spans, kind: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
     rules = F.array_sort(F.concat(*(listed(F.col(k), i) for i, k in enumerate(KINDS[:3]))))
-    apart = lambda s: ~F.exists("rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))
-    added = F.filter("candidates", lambda s: apart(s) & (_score(s["hit"], F.col("ratios")) > F.col("threshold")))
+    covered = lambda s: F.exists("rule_spans", lambda r: (r["start"] <= s["start"]) & (s["end"] <= r["end"]))
+    added = F.filter("candidates", lambda s: (_score(s["hit"], F.col("ratios")) > F.col("threshold")) & ~covered(s))
     return (matches.select("id", "candidates", rules.alias("rule_spans"), model.scalar().alias("ratios"), threshold.scalar().alias("threshold"))
             .select("id", "rule_spans", F.array_sort(F.concat("rule_spans", listed(added, 3))).alias("spans")))
 
