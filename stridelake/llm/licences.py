@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stridelake.llm.sampling import smallest_hashes
+from stridelake.llm.word_arrays import mix, text_slices, word_hashes
 
 UNKNOWN = "unknown"
-FEATURES = 1 << 12
+FEATURES = 1 << 14  # of single words, and as many of word pairs
 REACH = 24  # words of the longest notice; passages of twice as many overlap by it, so each notice lies whole in one
+ALONE = 5  # times that each notice by itself is shown to the classifier
+BLOCK = 1 << 16  # words whose weights are summed at a time
+
+_letter_or_digit = np.zeros(256, bool)
+_letter_or_digit[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_visible = np.ones(256, bool)
+_visible[[9, 10, 11, 12, 13, 32]] = False
 
 # Notices by which texts state their licence, by family.
 TEMPLATES = {
@@ -37,8 +51,29 @@ TEMPLATES = {
 }
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9.]+|\.(?![a-z0-9])"), lambda w: w != "")
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and words per part. Words hold letters, digits and the dots before these, as in ``2.0``."""
+    inside = _letter_or_digit[data]
+    inside[:-1] |= (data[:-1] == ord(".")) & inside[1:]
+    ends = offsets[offsets > 0] - 1
+    inside[ends[data[ends] == ord(".")]] = False  # what follows is another text
+    return word_hashes(data, offsets, inside)
+
+
+def _words_of(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return _words(data, np.array([0, len(data)]))[0]
+
+
+def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers of the words, and of the pairs that they form with the next one."""
+    pairs = mix(words[:-1] * np.uint64(3) + words[1:])
+    return (words % np.uint64(FEATURES)).astype(np.int64), (pairs % np.uint64(FEATURES)).astype(np.int64) + FEATURES
+
+
+def _vector(text: str) -> SparseVector:
+    at, counts = np.unique(np.concatenate(_features(_words_of(text))), return_counts=True)
+    return Vectors.sparse(2 * FEATURES, at, counts.astype(float))
 
 
 def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -47,85 +82,50 @@ def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     return docs.select(F.col(id_column).alias("id"), F.posexplode(lines).alias("paragraph", "body")).where(r"body rlike '\\S'")
 
 
-def passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, row, paragraph, words, first, rest``: what the classifier reads, at most ``2 * REACH`` words each.
-
-    Every line with words is one passage, or several that overlap if it is long. Where
-    the next line is not blank, the end of the line and what follows are one more, with
-    these parts as ``first`` and ``rest``: notices are often wrapped, as in comments.
-    ``row`` tells apart rows that repeat an id.
-    """
-    parts = "array<string>"
-    words = lambda line: F.when(line.rlike(r"\S"), _words(line)).otherwise(F.array(F.lit("\n")))
-
-    def of_line(lines: Column, own: Column, i: Column) -> Column:
-        size = F.size(own)
-        starts = F.when(size > 2 * REACH, F.sequence(F.lit(1), size - REACH, F.lit(REACH))).otherwise(F.array(F.lit(1)))
-        passage = lambda words, first, rest: F.struct(i.alias("paragraph"), words.alias("words"), first.alias("first"), rest.alias("rest"))
-        none = F.lit(None).cast(parts)
-        alone = F.transform(starts, lambda at: passage(F.slice(own, at, 2 * REACH), none, none))
-        first = F.slice(own, F.greatest(size - REACH + 1, F.lit(1)), F.lit(REACH))
-        ahead = F.flatten(F.transform(F.slice(lines, i + 2, F.lit(REACH)), lambda w: F.slice(w, 1, REACH)))
-        rest = F.slice(F.split(F.array_join(F.slice(ahead, 1, REACH), " "), " ?\n", 2), 1, 1)
-        rest = F.filter(F.split(F.get(rest, F.lit(0)), " "), lambda w: w != "")
-        wrapped = F.transform(F.array(rest), lambda r: passage(F.concat(first, r), first, r))
-        found = F.concat(alone, F.filter(wrapped, lambda x: F.size(x["rest"]) > 0))
-        return F.when((size > 0) & (F.get(own, F.lit(0)) != "\n"), found).otherwise(F.slice(found, 1, 0))
-
-    # As the argument of a function, the array of lines is made once per text, not once per line.
-    lines = F.array(F.transform(F.split(F.col(text_column), "\n"), words))
-    listed = F.flatten(F.flatten(F.transform(lines, lambda ls: F.transform(ls, lambda own, i: of_line(ls, own, i)))))
-    return docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.explode(listed).alias("p")).select("id", "row", "p.*")
-
-
 def training_set(prose: DataFrame, templates: dict[str, list[str]] = TEMPLATES, sample_paragraphs: int = 1000) -> DataFrame:
     """Labelled paragraphs, ``body, family, held_out``.
 
-    Every template stands alone and within paragraphs of the corpus, with up to ``REACH``
-    words in front and behind, as in the passages that are judged.
-    Paragraphs without words of the licence trade are unknown. Of the corpus, the
-    ``sample_paragraphs`` with the smallest hashes take part; every fourth row is held out.
+    Every template stands within paragraphs of the corpus, with up to ``REACH`` words in
+    front and behind, as in the passages that are judged, or alone. Paragraphs without
+    words of the licence trade are unknown, each by a passage of ``2 * REACH`` words. Of
+    ``prose``, the ``sample_paragraphs`` with the smallest hashes take part; every fourth
+    row is held out.
     """
     spark = prose.sparkSession
     notices = spark.createDataFrame([(f, t) for f, own in sorted(templates.items()) for t in own], "family string, notice string")
+    some = lambda seed, below: F.pmod(F.xxhash64("body", F.lit(seed)), F.lit(below)).cast("int")
+    words = F.split("body", r"\s+")
     sample = (prose.where(~F.lower("body").rlike("licen[cs]|copyright|rights reserved|redistribut|creative commons|cc0|cc by"))
-              .select(F.substring("body", 1, 400).alias("body")).distinct().orderBy(F.xxhash64("body")).limit(sample_paragraphs))
-    numbered = sample.select("body", F.pmod(F.xxhash64("body", F.lit(1)), F.lit(notices.count())).alias("n"))
+              .select("body").distinct().orderBy(F.xxhash64("body")).limit(sample_paragraphs)
+              .select("body", words.alias("words"), some(1, notices.count()).alias("n"), (some(2, 4) == 0).alias("held_out"),
+                      F.when(some(3, 4) > 0, some(4, REACH + 1)).otherwise(0).alias("before"),
+                      F.when(some(3, 4) > 0, some(5, REACH + 1)).otherwise(0).alias("after")))
+    start = F.pmod(F.xxhash64("body", F.lit(6)), F.greatest(F.size("words") - 2 * REACH, F.lit(0)) + 1).cast("int") + 1
+    unknown = sample.select(F.array_join(F.slice("words", start, 2 * REACH), " ").alias("body"), F.lit(UNKNOWN).alias("family"), "held_out")
     listed = notices.coalesce(1).select("*", F.monotonically_increasing_id().alias("n"))
-    some = lambda seed: F.pmod(F.xxhash64("body", F.lit(seed)), F.lit(REACH + 1)).cast("int")
-    prose_words = F.split("body", r"\s+")
-    beside = numbered.join(listed, "n").select(F.concat_ws(" ", F.slice(prose_words, F.lit(1), some(3)), "notice",
-                                                           F.slice(prose_words, some(3) + 1, some(4))).alias("body"), "family")
-    rows = (beside.unionByName(notices.select(F.col("notice").alias("body"), "family"))
-            .unionByName(sample.select("body", F.lit(UNKNOWN).alias("family"))))
-    return rows.withColumn("held_out", F.pmod(F.xxhash64("body", F.lit(2)), F.lit(4)) == 0)
+    beside = sample.join(listed, "n").select(F.concat_ws(" ", F.slice("words", F.lit(1), F.col("before")), "notice",
+                                                         F.slice("words", F.col("before") + 1, F.col("after"))).alias("body"), "family", "held_out")
+    alone = notices.select(F.col("notice").alias("body"), "family", F.lit(False).alias("held_out"))
+    return unknown.unionByName(beside).unionByName(alone.withColumn("_", F.explode(F.sequence(F.lit(1), F.lit(ALONE)))).drop("_"))
 
 
 class LicenceClassifier:
-    """Logistic regression over words and word pairs, with a temperature fitted on held-out rows.
+    """Logistic regression over counts of words and word pairs, with a temperature fitted on held-out rows.
 
     The temperature makes probabilities honest, so that ``unknown`` means what it says:
-    no family, or none that reaches ``least`` probability.
+    no family, or none that reaches a wanted probability.
     """
 
-    def __init__(self, model: PipelineModel, families: list[str], temperature: float):
-        self.model, self.families, self.temperature = model, families, temperature
-
-    @staticmethod
-    def features(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("words", _words(F.col("body")))
+    def __init__(self, families: list[str], weights: np.ndarray, intercepts: np.ndarray, temperature: float):
+        self.families, self.weights, self.intercepts, self.temperature = families, weights, intercepts, temperature
 
     @classmethod
     def fit(cls, rows: DataFrame) -> LicenceClassifier:
-        rows = cls.features(rows).coalesce(4).cache()
+        rows = rows.withColumn("features", F.udf(_vector, VectorUDT(), useArrow=False)("body")).coalesce(4).cache()
         labels = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
-        stages = [NGram(n=2, inputCol="words", outputCol="pairs"),
-                  HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="one"),
-                  HashingTF(numFeatures=FEATURES, binary=True, inputCol="pairs", outputCol="two"),
-                  VectorAssembler(inputCols=["one", "two"], outputCol="features"),
-                  LogisticRegression(maxIter=10, regParam=0.0005, family="multinomial", probabilityCol="unscaled")]
         labelled = labels.transform(rows)
-        model = Pipeline(stages=stages).fit(labelled.where(~F.col("held_out")))
+        model = (LogisticRegression(maxIter=20, regParam=0.0005, family="multinomial", probabilityCol="unscaled")
+                 .fit(labelled.where(~F.col("held_out"))))
         held = model.transform(labelled.where("held_out")).select("label", vector_to_array("rawPrediction").alias("raw"))
         scales = [0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0]
         loss = lambda t: F.avg(F.log(F.aggregate("raw", F.lit(0.0), lambda s, x: s + F.exp((x - F.array_max("raw")) / t)))
@@ -133,42 +133,117 @@ class LicenceClassifier:
         losses = held.agg(*(loss(t).alias(str(i)) for i, t in enumerate(scales))).first()
         rows.unpersist()
         best = min(range(len(scales)), key=lambda i: math.inf if losses[i] is None else losses[i])
-        return cls(model, labels.labels, scales[best])
-
-    def predict(self, rows: DataFrame, least: float = 0.5) -> DataFrame:
-        """Add ``family`` and its ``probability`` to rows with ``words``."""
-        raw, t = F.col("raw"), self.temperature
-        total = F.aggregate(raw, F.lit(0.0), lambda s, x: s + F.exp((x - F.array_max(raw)) / t))
-        scored = self.model.transform(rows).select(*rows.columns, vector_to_array("rawPrediction").alias("raw"))
-        named = scored.select(*rows.columns, (1 / total).alias("probability"),
-                              F.get(F.array(*map(F.lit, self.families)), F.array_position(raw, F.array_max(raw)).cast("int") - 1).alias("best"))
-        return named.withColumn("family", F.when(F.col("probability") >= least, F.col("best")).otherwise(UNKNOWN)).drop("best")
-
-
-def coverage(words: Column, family: Column, templates: dict[str, list[str]] = TEMPLATES) -> Column:
-    """Largest share of a family template's distinct words that a paragraph has."""
-    known = F.array(*(F.struct(F.lit(f).alias("family"), F.array_distinct(_words(F.lit(t))).alias("words"))
-                      for f, own in sorted(templates.items()) for t in own))
-    share = lambda t: F.size(F.array_intersect(words, t["words"])) / F.size(t["words"])
-    return F.array_max(F.transform(F.filter(known, lambda t: t["family"] == family), share))
-
-
-def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_coverage: float = 0.75) -> DataFrame:
+        return cls(labels.labels, model.coefficientMatrix.toArray().T.copy(), model.interceptVector.toArray(), scales[best])
+
+    def predict(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Best family, by number, and its probability for passages from ``starts``, in ascending order, to ``ends``.
+
+        A passage's score is a sum over its words and pairs, so running sums give it for
+        any passage, and each word is looked up once or twice however many overlap.
+        """
+        best, probability = np.zeros(len(starts), np.int64), np.zeros(len(starts))
+        one, two = _features(words)
+        for at in range(0, len(words), BLOCK):
+            lo, hi = np.searchsorted(starts, [at, at + BLOCK])
+            if lo == hi:
+                continue
+            to = int(ends[lo:hi].max())
+            sums = np.zeros((to - at + 1, len(self.families)))
+            np.cumsum(self.weights[one[at:to]], axis=0, out=sums[1:])
+            pairs = np.zeros_like(sums)
+            np.cumsum(self.weights[two[at : to - 1]], axis=0, out=pairs[1:-1])
+            first, last = starts[lo:hi] - at, ends[lo:hi] - at
+            raw = (sums[last] - sums[first] + pairs[last - 1] - pairs[first] + self.intercepts) / self.temperature
+            best[lo:hi] = raw.argmax(axis=1)
+            probability[lo:hi] = 1 / np.exp(raw - raw.max(axis=1, keepdims=True)).sum(axis=1)
+        return best, probability
+
+
+def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What the classifier reads of texts laid end to end, at most ``2 * REACH`` words each.
+
+    Returns the hashes of all words, then by passage its text, line, first word, end and
+    seam. Every line with words is one passage, or several that overlap if it is long.
+    Where the next line is not blank, the end of the line and what follows are one more,
+    which meet at the seam: notices are often wrapped, as in comments. Elsewhere it is -1.
+    """
+    breaks = np.flatnonzero(data == ord("\n"))
+    per_text = 1 + np.diff(np.searchsorted(breaks, offsets))
+    bounds = np.append(np.sort(np.concatenate([offsets[:-1], breaks + 1])), len(data))
+    text = np.repeat(np.arange(len(per_text)), per_text)
+    first_lines = np.cumsum(per_text) - per_text
+    words, counts = _words(data, bounds)
+    at = np.append(0, np.cumsum(counts))
+
+    seen = np.append(0, np.cumsum(_visible[data]))
+    stops = seen[bounds[1:]] == seen[bounds[:-1]]  # blank lines, and the first of each text
+    stops[first_lines] = True
+    stops = np.append(np.flatnonzero(stops), len(counts))
+
+    lines = np.flatnonzero(counts)
+    size = counts[lines]
+    several = np.where(size > 2 * REACH, (size - REACH - 1) // REACH + 1, 1)
+    long_lines = np.repeat(lines, several)
+    starts = at[long_lines] + REACH * (np.arange(len(long_lines)) - np.repeat(np.cumsum(several) - several, several))
+    ends = np.minimum(starts + 2 * REACH, at[long_lines + 1])
+
+    block_ends = at[stops[np.searchsorted(stops, lines, "right")]]
+    wrapped = lines[block_ends > at[lines + 1]]
+    seams = at[wrapped + 1]
+    line = np.concatenate([long_lines, wrapped])
+    starts = np.concatenate([starts, np.maximum(at[wrapped], seams - REACH)])
+    ends = np.concatenate([ends, np.minimum(block_ends[block_ends > at[lines + 1]], seams + REACH)])
+    seams = np.concatenate([np.full(len(long_lines), -1), seams])
+    order = np.argsort(starts, kind="stable")
+    return words, text[line][order], (line - first_lines[text[line]])[order], starts[order], ends[order], seams[order]
+
+
+def coverage(words: np.ndarray, templates: list[np.ndarray]) -> float:
+    """Largest share of a template's distinct words that a passage has."""
+    return max(float(np.isin(t, words).mean()) for t in templates)
+
+
+def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.5,
+                  least_coverage: float = 0.75, sample_documents: int = 1000) -> DataFrame:
     """``id, paragraph, family, probability, coverage, confirmed`` of every paragraph that states a licence.
 
-    The classifier learns from templates and a bounded sample of this corpus
-    (``training_set``), then reads all ``passages``; the best of a paragraph counts. A find
+    The classifier learns from templates and paragraphs of ``sample_documents`` documents
+    of this corpus (``training_set``), then reads all ``passages``; of those to which it
+    gives a family with a probability of ``least``, the best of a paragraph counts. A find
     is confirmed when the passage has ``least_coverage`` of the words of one of the
     family's templates. A notice wrapped over lines is reported, if confirmed, where it
     starts, unless one of its parts is enough. Null, empty and blank texts have no
     paragraphs; repeated rows are reported each; an empty table gives no rows; other
     columns are ignored.
     """
-    classifier = LicenceClassifier.fit(training_set(paragraphs(docs, id_column, text_column)))
-    found = classifier.predict(passages(docs, id_column, text_column)).where(F.col("family") != UNKNOWN)
-    share = lambda words: coverage(F.col(words), F.col("family"))
-    needed = (share("words") >= least_coverage) & (share("first") < least_coverage) & (share("rest") < least_coverage)
-    best = (found.where(F.col("first").isNull() | needed).withColumn("coverage", share("words"))
-            .groupBy("id", "row", "paragraph").agg(F.max(F.struct("coverage", "probability", "family")).alias("best")))
-    return best.select("id", "paragraph", "best.family", "best.probability", "best.coverage",
-                       (F.col("best.coverage") >= least_coverage).alias("confirmed"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    classifier = LicenceClassifier.fit(training_set(paragraphs(smallest_hashes(texts, ["id", "text"], sample_documents), "id", "text")))
+    known = {i: [np.unique(_words_of(t)) for t in TEMPLATES[f]] for i, f in enumerate(classifier.families) if f != UNKNOWN}
+    schema = T.StructType([texts.schema["id"], *T._parse_datatype_string(
+        "paragraph int, family string, probability double, coverage double, confirmed boolean").fields])
+
+    def found_in(data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[float, float, str]]:
+        words, text, line, starts, ends, seams = passages(data, offsets)
+        best, probability = classifier.predict(words, starts, ends)
+        found: dict[tuple[int, int], tuple[float, float, str]] = {}
+        for i in np.flatnonzero((probability >= least) & np.isin(best, list(known))):
+            share = lambda start, end: coverage(words[start:end], known[best[i]])
+            whole = share(starts[i], ends[i])
+            if seams[i] >= 0 and (whole < least_coverage or max(share(starts[i], seams[i]), share(seams[i], ends[i])) >= least_coverage):
+                continue
+            place = int(text[i]), int(line[i])
+            found[place] = max(found.get(place, (-1.0, 0.0, "")), (whole, float(probability[i]), classifier.families[best[i]]))
+        return found
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column(1)):
+                found = sorted(found_in(data, offsets).items())
+                rows = pa.array([first + text for (text, _), _ in found], pa.int64())
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(rows), pa.array([line for (_, line), _ in found], pa.int32()),
+                    pa.array([family for _, (_, _, family) in found], pa.string()), pa.array([p for _, (_, p, _) in found], pa.float64()),
+                    pa.array([share for _, (share, _, _) in found], pa.float64()),
+                    pa.array([share >= least_coverage for _, (share, _, _) in found], pa.bool_())], names=schema.names)
+
+    return texts.mapInArrow(scan, schema)

@@ -48,17 +48,17 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         at = to
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, A-Z lower-cased, and the number of words of each text.
 
-    Words are runs of bytes other than ASCII white space. Each byte adds its own
-    random value times a power of its position, so a word's hash is a difference of
-    running sums, moved to position 0.
+    Words are runs of bytes other than ASCII white space, or of the bytes marked by
+    ``inside``. Each byte adds its own random value times a power of its position, so
+    a word's hash is a difference of running sums, moved to position 0.
     """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    inside = ~_blank[data]
+    inside = ~_blank[data] if inside is None else inside
     edge = np.zeros(n + 1, bool)  # a text begins here
     edge[offsets] = True
     before, after = np.empty(n, bool), np.empty(n, bool)
