@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.functions import columns as C
 from stridelake.operators.marts import (
     DEFAULT_AS_OF,
     dated_runs,
@@ -72,3 +73,24 @@ def hr_zone_distribution_from(zones: DataFrame, fct: DataFrame) -> DataFrame:
 
 def hr_zone_distribution(raw_activities: DataFrame, sensor_samples: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     return hr_zone_distribution_from(stg_heartrate_zones(sensor_samples, bands), dated_runs(raw_activities))
+
+
+def expected_heartrate(runs: DataFrame, days: int = 90, least_runs: int = 10, least_spread: float = 0.01) -> DataFrame:
+    """The heart rate that each run's pace led to in the athlete's runs of the ``days`` before it.
+
+    A higher one than expected can be a sign of illness, heat or fatigue. The expected
+    value lies on the least-squares line of heart rate by pace over the earlier runs; runs
+    that start together don't count for each other. Runs with fewer than ``least_runs``
+    earlier ones, or whose earlier paces differ by no more than ``least_spread`` minutes,
+    have no row, nor have runs without a start or with a pace or heart rate that is not finite.
+    """
+    pace, rate = F.col("avg_pace_min_per_km"), F.col("average_heartrate")
+    finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+    earlier = (Window.partitionBy("athlete_id").orderBy(F.unix_micros("start_date"))
+               .rangeBetween(-days * 86_400_000_000, -1))
+    line = F.avg(rate).over(earlier) + F.regr_slope(rate, pace).over(earlier) * (pace - F.avg(pace).over(earlier))
+    return runs.where(F.col("start_date").isNotNull() & finite(pace) & finite(rate)).select(
+        "activity_id", "athlete_id", C.utc_day("start_date").alias("date_day"), "avg_pace_min_per_km", "average_heartrate",
+        line.alias("expected_heartrate"), F.count(F.lit(1)).over(earlier).alias("earlier_runs"),
+        (F.max(pace).over(earlier) - F.min(pace).over(earlier)).alias("spread"),
+    ).where((F.col("earlier_runs") >= least_runs) & (F.col("spread") > least_spread)).drop("spread")

@@ -101,6 +101,10 @@ def pace_trend(spark: SparkSession, base_dir: str, as_of=marts.DEFAULT_AS_OF) ->
     return metrics.pace_trend(_t(spark, base_dir, "run_activities"), as_of)
 
 
+def expected_heartrate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.expected_heartrate(stg_activities(spark, base_dir))
+
+
 def hr_zone_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.hr_zone_distribution(_t(spark, base_dir, "run_activities"), _t(spark, base_dir, "sensor_samples"))
 
