@@ -7,7 +7,7 @@ busiest athlete's window fits one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions import columns as C
@@ -75,6 +75,31 @@ def hr_zone_distribution(raw_activities: DataFrame, sensor_samples: DataFrame, b
     return hr_zone_distribution_from(stg_heartrate_zones(sensor_samples, bands), dated_runs(raw_activities))
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def _line_terms(pace: Column, rate: Column) -> dict[str, Column]:
+    """Aggregates that settle the least-squares line of heart rate by pace, and the range of paces."""
+    return {"runs": F.count(pace), "pace": F.avg(pace), "rate": F.avg(rate), "square": F.regr_sxx(rate, pace),
+            "product": F.regr_sxy(rate, pace), "low": F.min(pace), "high": F.max(pace)}
+
+
+def _terms_of_all(parts: Column) -> Column:
+    """Line terms of several sets of runs taken together; ``parts`` is an array of each set's own."""
+    def merge(a: Column, b: Column) -> Column:
+        runs, pace, rate = a["runs"] + b["runs"], b["pace"] - a["pace"], b["rate"] - a["rate"]
+        share = b["runs"] / runs
+        return F.when(b["runs"] == 0, a).when(a["runs"] == 0, b).otherwise(F.struct(
+            runs.alias("runs"), (a["pace"] + pace * share).alias("pace"), (a["rate"] + rate * share).alias("rate"),
+            (a["square"] + b["square"] + pace * pace * share * a["runs"]).alias("square"),
+            (a["product"] + b["product"] + pace * rate * share * a["runs"]).alias("product"),
+            F.least(a["low"], b["low"]).alias("low"), F.greatest(a["high"], b["high"]).alias("high")))
+
+    none = F.struct(F.lit(0).cast("long").alias("runs"), *(
+        F.lit(None).cast("double").alias(name) for name in ("pace", "rate", "square", "product", "low", "high")))
+    return F.aggregate(parts, none, merge)
+
+
 def expected_heartrate(runs: DataFrame, days: int = 90, least_runs: int = 10, least_spread: float = 0.01) -> DataFrame:
     """The heart rate that each run's pace led to in the athlete's runs of the ``days`` before it.
 
@@ -83,14 +108,35 @@ def expected_heartrate(runs: DataFrame, days: int = 90, least_runs: int = 10, le
     that start together don't count for each other. Runs with fewer than ``least_runs``
     earlier ones, or whose earlier paces differ by no more than ``least_spread`` minutes,
     have no row, nor have runs without a start or with a pace or heart rate that is not finite.
+
+    The earlier runs are those before it on its own day, those on the whole days between, and
+    those from its time of day on, ``days`` days before. Each part comes from running or daily
+    aggregates, so the work doesn't grow with the number of earlier runs.
     """
     pace, rate = F.col("avg_pace_min_per_km"), F.col("average_heartrate")
     finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
-    earlier = (Window.partitionBy("athlete_id").orderBy(F.unix_micros("start_date"))
-               .rangeBetween(-days * 86_400_000_000, -1))
-    line = F.avg(rate).over(earlier) + F.regr_slope(rate, pace).over(earlier) * (pace - F.avg(pace).over(earlier))
-    return runs.where(F.col("start_date").isNotNull() & finite(pace) & finite(rate)).select(
-        "activity_id", "athlete_id", C.utc_day("start_date").alias("date_day"), "avg_pace_min_per_km", "average_heartrate",
-        line.alias("expected_heartrate"), F.count(F.lit(1)).over(earlier).alias("earlier_runs"),
-        (F.max(pace).over(earlier) - F.min(pace).over(earlier)).alias("spread"),
-    ).where((F.col("earlier_runs") >= least_runs) & (F.col("spread") > least_spread)).drop("spread")
+    start = F.unix_micros("start_date")
+    usable = runs.where(F.col("start_date").isNotNull() & finite(pace) & finite(rate)).select(
+        "activity_id", "athlete_id", C.utc_day("start_date").alias("date_day"), pace, rate,
+        F.floor(start / F.lit(DAY_MICROS)).alias("day"), F.pmod(start, F.lit(DAY_MICROS)).alias("time"), F.lit(False).alias("old"))
+
+    between = Window.partitionBy("athlete_id").orderBy("day").rangeBetween(1 - days, -1)
+    daily = usable.groupBy("athlete_id", "day").agg(F.struct(*(c.alias(name) for name, c in _line_terms(pace, rate).items())).alias("terms"))
+    whole_days = daily.select(F.col("athlete_id").alias("_athlete"), F.col("day").alias("_day"),
+                              _terms_of_all(F.collect_list("terms").over(between)).alias("whole_days"))
+
+    def running(order: Column, last: int, old: bool) -> Column:
+        window = Window.partitionBy("athlete_id", "day").orderBy(order).rangeBetween(Window.unboundedPreceding, last)
+        chosen = F.col("old") == old
+        return F.struct(*(c.over(window).alias(name) for name, c in _line_terms(F.when(chosen, pace), F.when(chosen, rate)).items()))
+
+    met_again = usable.withColumn("day", F.col("day") + days).withColumn("old", F.lit(True))
+    cut_days = usable.unionByName(met_again).select(
+        "*", running(F.col("time").asc(), -1, False).alias("same_day"), running(F.col("time").desc(), 0, True).alias("first_day")).where(~F.col("old"))
+    found = cut_days.join(whole_days, F.col("athlete_id").eqNullSafe(F.col("_athlete")) & (F.col("day") == F.col("_day"))).withColumn(
+        "earlier", _terms_of_all(F.array("first_day", "whole_days", "same_day")))
+    earlier = F.col("earlier")
+    return found.where((earlier["runs"] >= least_runs) & (earlier["high"] - earlier["low"] > least_spread)).select(
+        "activity_id", "athlete_id", "date_day", pace, rate,
+        (earlier["rate"] + F.try_divide(earlier["product"], earlier["square"]) * (pace - earlier["pace"])).alias("expected_heartrate"),
+        earlier["runs"].alias("earlier_runs"))

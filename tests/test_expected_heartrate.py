@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from helpers import activities, activity, by_key
+from pyspark.sql import functions as F
 
 from stridelake.operators import metrics, staging
 
@@ -50,3 +51,13 @@ def test_edges(spark):
     assert found.keys() == {10, 210, 211}
     assert found[10]["expected_heartrate"] == pytest.approx(150.1)
     assert found[210]["earlier_runs"] == found[211]["earlier_runs"] == 10
+
+
+def test_many_runs_of_one_athlete_cost_no_more_than_few_each(spark):
+    """Half a million runs within 90 days: adding up each one's earlier runs anew would take hours."""
+    many = spark.range(500_000).select(
+        F.col("id").alias("activity_id"), F.lit(1).alias("athlete_id"), F.timestamp_seconds(F.col("id") * 15 + 1_780_000_000).alias("start_date"),
+        (F.lit(5.0) + F.col("id") % 7 / 10).alias("avg_pace_min_per_km"), (F.lit(180.0) - F.col("id") % 7).alias("average_heartrate"))
+    found = metrics.expected_heartrate(many)
+    off = F.abs(F.col("expected_heartrate") - F.col("average_heartrate")) > 1e-6
+    assert found.agg(F.count("*"), F.count_if(off), F.count_if(F.col("earlier_runs") != F.col("activity_id"))).first()[:] == (499_990, 0, 0)
