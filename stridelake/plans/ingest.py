@@ -49,17 +49,18 @@ def upsert_activities(run_activities: DataFrame, activity_docs: DataFrame,
 
 
 def upsert_stream_samples(sensor_samples: DataFrame, sample_rows: DataFrame,
-                          ingested_at: Column | None = None) -> DataFrame:
+                          ingested_at: Column | None = None, concerned: DataFrame | None = None) -> DataFrame:
     """Apply per-sample rows of stream documents by (activity_id, time_offset).
 
     Within one document the first position of a repeated time wins (negative
-    position in the order); across documents the later landed one wins.
+    position in the order); across documents the later landed one wins. ``concerned``:
+    a small stored table with the activities of all rows, if there is one.
     """
     return merge_changes(
         sensor_samples, sample_rows, ["activity_id", "time_offset"], S.SAMPLE_FIELDS,
         _order(-F.col("_pos")),
         forced={"athlete_id": F.col("athlete_id"), "source": F.lit("api")},
-        stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()))
+        stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()), concerned=concerned)
 
 
 def upsert_laps(lap_splits: DataFrame, lap_rows: DataFrame) -> DataFrame:
@@ -110,9 +111,11 @@ def _write(df: DataFrame, path: str) -> str:
 
 
 def apply_documents(raw: dict[str, DataFrame], activity_payloads: DataFrame, stream_payloads: DataFrame,
-                    gear_payloads: DataFrame, ingested_at: Column | None = None) -> dict[str, DataFrame]:
+                    gear_payloads: DataFrame, ingested_at: Column | None = None,
+                    streamed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Merge activity, lap, stream and gear documents into the four raw tables
-    (lazy; nothing is written)."""
+    (lazy; nothing is written). ``streamed``: a small stored table with the activities
+    of all stream documents, if there is one."""
     stamp = ingested_at if ingested_at is not None else load_time()
     parsed = P.parse_activity_documents(activity_payloads)
     docs = parsed.where(F.col("_reject_reason").isNull()).drop("_splits", "_reject_reason")
@@ -122,7 +125,7 @@ def apply_documents(raw: dict[str, DataFrame], activity_payloads: DataFrame, str
     return {
         "run_activities": upsert_activities(raw["run_activities"], docs, stamp),
         "lap_splits": upsert_laps(raw["lap_splits"], laps),
-        "sensor_samples": upsert_stream_samples(raw["sensor_samples"], samples, stamp),
+        "sensor_samples": upsert_stream_samples(raw["sensor_samples"], samples, stamp, streamed),
         "gear_records": upsert_gear(raw["gear_records"], gear),
         "rejected_inputs": rejected_inputs(activity_payloads, stream_payloads, gear_payloads),
     }
@@ -174,7 +177,7 @@ def sync_recent_activities(spark: SparkSession, raw: dict[str, DataFrame], activ
     document that cannot be loaded."""
     chosen = spark.read.parquet(_write(recent_documents(activity_payloads, n), f"{out_dir}/recent_documents.parquet"))
     acts, streams, gear = select_recent(chosen, activity_payloads, stream_payloads, gear_payloads)
-    tables = apply_documents(raw, acts, streams, gear)
+    tables = apply_documents(raw, acts, streams, gear, streamed=chosen)
     tables["rejected_inputs"] = rejected_inputs(activity_payloads, stream_payloads, gear_payloads)
     return read_written(spark, write_tables(tables, out_dir))
 
@@ -260,10 +263,12 @@ def device_sample_rows(device_records: DataFrame) -> DataFrame:
     )
 
 
-def overwrite_samples(sensor_samples: DataFrame, rows: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def overwrite_samples(sensor_samples: DataFrame, rows: DataFrame, ingested_at: Column | None = None,
+                      concerned: DataFrame | None = None) -> DataFrame:
     """New keys are inserted; existing keys get every sample column overwritten.
     Files apply by path, those with a greater ``_turn`` later. Within a file the lowest
-    index wins for a repeated offset."""
+    index wins for a repeated offset. ``concerned``: a small stored table with the activities
+    of all rows, if there is one."""
     if "_turn" not in rows.columns:
         rows = rows.withColumn("_turn", F.lit(0))
     fields = S.SAMPLE_FIELDS + ["source"]
@@ -274,7 +279,7 @@ def overwrite_samples(sensor_samples: DataFrame, rows: DataFrame, ingested_at: C
         change_order(F.timestamp_seconds("_turn"), F.col("file_path"), -F.col("_index")),
         forced={"athlete_id": F.col("athlete_id")},
         stamp=("ingested_at", ingested_at if ingested_at is not None else load_time()),
-        respect_versions=False)
+        respect_versions=False, concerned=concerned)
     return merged
 
 

@@ -57,6 +57,7 @@ def merge_changes(
     forced: dict[str, Column] | None = None,
     stamp: tuple[str, Column] | None = None,
     respect_versions: bool = True,
+    concerned: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``changes`` into ``stored`` by ``key``.
 
@@ -65,11 +66,16 @@ def merge_changes(
     names a column set to a fixed value on every touched row. With
     ``respect_versions=False`` changes always win over stored values (a plain
     overwrite); the best change per key is still chosen by ``order``.
+    ``concerned``, a small stored table, names in its column ``key[0]`` all values that
+    changes may have there; stored rows with others then stay out of the join and its shuffle.
     Returns the merged table with the stored table's columns plus ``_field_versions``.
     """
     forced = forced or {}
     all_fields = list(fields) + [f for f in forced if f not in fields]
     base = with_versions(stored, all_fields)
+    others = None
+    if concerned is not None:
+        base, others = (base.join(concerned.select(key[0]), key[0], how) for how in ("left_semi", "left_anti"))
     ch = changes.select(
         *[F.col(k) for k in key],
         order.alias("_ord"),
@@ -112,7 +118,11 @@ def merge_changes(
         if f not in stored_fields:
             raise ValueError(f"change field {f} is not a column of the stored table")
     versions = F.struct(*[version_cols[f] for f in all_fields]).cast(versions_type(all_fields))
-    return joined.select(*out_cols, versions.alias(VERSIONS))
+    merged = joined.select(*out_cols, versions.alias(VERSIONS))
+    if others is None:
+        return merged
+    unchanged = F.struct(*[stored_versions[f] for f in all_fields]).cast(versions_type(all_fields))
+    return merged.unionByName(others.select(*stored_fields, unchanged.alias(VERSIONS)))
 
 
 def without_versions(df: DataFrame) -> DataFrame:
