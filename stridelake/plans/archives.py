@@ -9,6 +9,7 @@ from stridelake.operators import marts
 from stridelake.plans import ingest, warehouse
 from stridelake.plans.versions import VersionedTables
 from stridelake.sources import fit
+from stridelake.sources.files import activity_id_from_path
 
 
 def import_archives(spark: SparkSession, raw: dict[str, DataFrame], export_files: DataFrame, track_files: DataFrame,
@@ -23,15 +24,16 @@ def import_archives(spark: SparkSession, raw: dict[str, DataFrame], export_files
     """
     tables = VersionedTables(spark, out_root)
     folder = tables.new_folder()
-    ingest.write_tables({"fit_messages": fit.decode_fit_messages(fit_files)}, folder)
-    messages = spark.read.parquet(f"{folder}/fit_messages.parquet")
+    named = [t.select(activity_id_from_path(F.col("file_path"), kind).alias("activity_id")) for t, kind in ((track_files, "gpx"), (fit_files, "fit"))]
+    ingest.write_tables({"fit_messages": fit.decode_fit_messages(fit_files), "recorded_activities": named[0].unionByName(named[1])}, folder)
+    messages, named = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("fit_messages", "recorded_activities"))
 
     listed, refused = ingest.export_rows_for_load(export_files, raw["gear_records"])
     device = ingest.device_sample_rows(fit.with_values(messages)).withColumn("_turn", F.lit(1))
     recorded = ingest.gpx_sample_rows(track_files).withColumn("_turn", F.lit(0)).unionByName(device)
     paths = ingest.write_tables({
         "run_activities": ingest.merge_export_rows(raw["run_activities"], listed),
-        "sensor_samples": ingest.overwrite_samples(raw["sensor_samples"], recorded),
+        "sensor_samples": ingest.overwrite_samples(raw["sensor_samples"], recorded, concerned=named),
         "rejected_inputs": refused.unionByName(ingest.rejected_inputs(track_files=track_files)).unionByName(ingest.fit_rejects(messages)),
         "archive_activities": listed.select("activity_id", "athlete_id", F.lit(True).alias("in_export"), F.lit(None).cast("int").alias("time_offset"))
         .unionByName(recorded.select("activity_id", "athlete_id", F.lit(False).alias("in_export"), "time_offset")).where(

@@ -6,9 +6,10 @@ import base64
 import datetime as dt
 
 from helpers import activities, activity, gear, laps, samples
+from pyspark.sql import functions as F
 from test_fit import sample_file
 
-from stridelake.plans import archives
+from stridelake.plans import archives, ingest
 from stridelake.plans.versions import VersionedTables
 from stridelake.session import new_run_folder
 
@@ -32,3 +33,17 @@ def test_every_activity_of_an_archive_is_accounted_for(spark):
     assert {(r["table_name"], r["file_path"], r["reason"]) for r in tables["rejected_inputs"].collect()} == {
         ("export_files", "a.csv#2", "missing_key"), ("track_files", "5.gpx", "unparsable"), ("fit_files", "6.fit", "cut_short")}
     assert {r["source"] for r in tables["sensor_samples"].where("activity_id = 3").collect()} == {"fit"}
+
+
+def test_samples_of_other_activities_stay_out_of_the_merge_s_shuffle(spark):
+    """Made-up samples of three activities, one of which changes; one has no activity."""
+    stored = samples(spark, [{"activity_id": a, "time_offset": t, "athlete_id": 1, "heartrate": 100.0} for a in (1, 2, None) for t in range(3)])
+    rows = samples(spark, [{"activity_id": a, "time_offset": 2, "athlete_id": 1, "heartrate": 150.0, "source": "fit"} for a in (2, 3)]).withColumns(
+        {"file_path": F.lit("f"), "_index": F.lit(0)})
+    path = new_run_folder(spark, "test-concerned")
+    rows.select("activity_id").write.parquet(path)
+    whole, parted = (ingest.overwrite_samples(stored, rows, F.lit(dt.datetime(2026, 5, 9)), concerned)
+                     for concerned in (None, spark.read.parquet(path)))
+    assert parted.schema.simpleString() == whole.schema.simpleString()
+    assert sorted(map(str, parted.collect())) == sorted(map(str, whole.collect())) and parted.count() == 10
+    assert "LeftAnti" in (plan := parted._jdf.queryExecution().executedPlan().toString()) and "BroadcastHashJoin" in plan
