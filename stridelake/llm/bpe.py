@@ -7,7 +7,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from stridelake.session import new_run_folder
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORDS_PER_SHARD = 400_000
-CACHED_WORDS = 1_000_000  # after so many new words, a worker forgets those that it last met before the previous time
+CACHED_WORDS = 500_000  # after so many new words, a worker forgets those that it last met before the previous time
 
 
 def tokenizer_path(name: str) -> str:
@@ -63,16 +63,20 @@ class WordEncoder:
             self.cache.update(zip(part, _ids_of(self.tokenizer_file, [w.decode() for w in part]), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [(t or "").encode().split() for t in texts]  # of bytes, split() takes ASCII white space only
+        """Little-endian 32-bit ids of each text; each distinct word of the texts is looked up once."""
+        split = pc.ascii_split_whitespace(pc.fill_null(pa.array(texts, pa.string()), ""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.cache) > self.cached_words:
             self.cache, self.earlier = {}, self.cache
-        new = set(chain.from_iterable(split)).difference(self.cache)
-        known = new.intersection(self.earlier)
-        self.cache.update((word, self.earlier[word]) for word in known)
-        if new := new - known:
-            self._learn(list(new))
-        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+        new = [w for w in distinct if w not in self.cache]
+        self.cache.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn([w for w in new if w not in self.earlier])
+        ids = pa.array([self.cache[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, starts, data = ids.buffers()  # the ids of all words in a row, so those of a text lie together
+        ends = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()].tolist()
+        joined = data.to_pybytes() if data else b""
+        return [joined[start:end] for start, end in pairwise(ends)]
 
 
 class WordTable(WordEncoder):
@@ -82,7 +86,7 @@ class WordTable(WordEncoder):
     with a task; workers map the arrays they need, and keep fewer words at hand.
     """
 
-    cached_words = CACHED_WORDS // 8
+    cached_words = CACHED_WORDS // 4
 
     def __init__(self, folder: str, shards: int, tokenizer_file: str):
         super().__init__(tokenizer_file)
