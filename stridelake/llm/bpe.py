@@ -20,6 +20,9 @@ from stridelake.llm import mapped_arrays
 from stridelake.session import new_run_folder
 
 BLANKS = r"[\x20\x09-\x0D]+"
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"  # what a tokenizer encodes one by one
+CLOSING_MARKS = r"([A-Za-z0-9])([!-/:-=?@\[-`{-~]+)(\s|$)"  # without >, which may end a special token
+WORDS_PER_LINE = 64
 WORDS_PER_SHARD = 400_000
 CACHED_WORDS = 500_000  # after so many new words, a worker forgets those that it last met before the previous time
 
@@ -39,9 +42,34 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def _word_ends(path: str) -> np.ndarray | None:
+    """Which ids end a run of letters, a digit or a run of marks; None for tokenizers that do not part texts into these."""
+    tokenizer = _tokenizer(path)
+    config = json.loads(tokenizer.to_str())
+    steps = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    suffix = config["model"].get("end_of_word_suffix")
+    marked = all(t["content"].endswith(">") for t in config["added_tokens"])
+    if not (suffix and marked and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["pattern"] == {"Regex": RUNS}):
+        return None
+    return np.array([tokenizer.id_to_token(i).endswith(suffix) for i in range(tokenizer.get_vocab_size())])
+
+
 def _ids_of(path: str, words: list[str]) -> list[bytes]:
-    encoded = _tokenizer(path).encode_batch_fast(words, add_special_tokens=False)
-    return [array("I", e.ids).tobytes() for e in encoded]
+    """Ids of each word. Words of letters alone are encoded a line at a time and parted where a run ends."""
+    tokenizer, ends_run = _tokenizer(path), _word_ends(path)
+    plain = [w for w in words if w.isalpha()] if ends_run is not None else []
+    lines = [plain[at : at + WORDS_PER_LINE] for at in range(0, len(plain), WORDS_PER_LINE)]
+    found: dict[str, bytes] = {}
+    for line, encoded in zip(lines, tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False), strict=True):
+        ids = np.array(encoded.ids, np.uint32)
+        ends = (4 * np.flatnonzero(ends_run[ids]) + 4).tolist()
+        if len(ends) == len(line):  # else a letter became several characters, which are not all letters
+            data = ids.tobytes()
+            found.update((w, data[start:end]) for w, (start, end) in zip(line, pairwise([0, *ends]), strict=True))
+    others = [w for w in words if w not in found]
+    found.update(zip(others, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
+    return [found[w] for w in words]
 
 
 class WordEncoder:
@@ -57,6 +85,10 @@ class WordEncoder:
     def __getstate__(self):
         return {**self.__dict__, "cache": {}, "earlier": {}}
 
+    def _parted(self, texts: pa.Array) -> pa.Array:
+        """Texts with a space before the marks that close a word, where that changes no id: fewer words are distinct."""
+        return texts if _word_ends(self.tokenizer_file) is None else pc.replace_substring_regex(texts, CLOSING_MARKS, r"\1 \2\3")
+
     def _learn(self, words: list[bytes]) -> None:
         for at in range(0, len(words), 5000):
             part = words[at : at + 5000]
@@ -64,7 +96,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; each distinct word of the texts is looked up once."""
-        split = pc.ascii_split_whitespace(pc.fill_null(pa.array(texts, pa.string()), ""))
+        whole = pc.fill_null(pa.array(texts, pa.string()), "")
+        split = pc.ascii_split_whitespace(self._parted(whole))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.cache) > self.cached_words:
@@ -96,6 +129,9 @@ class WordTable(WordEncoder):
     def __getstate__(self):
         return {**super().__getstate__(), "arrays": {}}
 
+    def _parted(self, texts: pa.Array) -> pa.Array:
+        return texts  # the table has whole words
+
     def _shard(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self.arrays:
             self.arrays[shard] = tuple(

@@ -85,3 +85,13 @@ def test_forgotten_words_are_encoded_again(tokenizer_file, monkeypatch):
     texts = ["the cat", "the dog sat", "the bird", "the tree fell down", "the cat"]
     assert [encoder.encode([t])[0] for t in texts] == [b"".join(bpe._ids_of(tokenizer_file, t.split())) for t in texts]
     assert learned.count(b"the") == 1 and learned.count(b"cat") == 2
+
+
+def test_closing_marks_make_no_new_words(tokenizer_file):
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file), bpe.WordEncoder(tokenizer_file)
+    texts = ["cat cat, cat. (cat) cat!?", "cat<|endoftext|> cat<|endoftext|>. cat> don't. it's, 'twas' x\u0301. 42% a1, É!",
+             "\u0958 \u0130 plain words beside letters that become several characters \u03a3. \u2167; _a_ a_b_ a.b. end..."]
+    for text in texts:
+        assert encoder.encode([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()], text
+        if text == texts[0]:
+            assert set(encoder.cache) == {b"cat", b"(cat", b",", b".", b")", b"!?"}
