@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from stridelake.llm.components import connected_components
+from stridelake.llm.components import connected_components, contract
 from stridelake.llm.near_duplicates import near_duplicate_classes
 
 
@@ -65,3 +65,9 @@ def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(201, 200), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "x long, y long")).collect()))
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 200: 200, 201: 200}
+
+
+def test_a_round_reads_its_links_four_times(spark):
+    links = contract(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+    assert links._jdf.queryExecution().analyzed().collectLeaves().size() == 4
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (3, 1)]
